@@ -480,33 +480,58 @@ FROM t GROUP BY source_id
 """.replace("\n, t AS", ", t AS")
 
 
-def _two_run_sql(typed: str, valid: str, key: str, row: str, table: str, tie: str) -> str:
-    """The scheduled two-run partner load stated directly: run 1 at R1, run 2 at R2."""
-    cols = row.split(", ")
-    pick = ", ".join(f"CASE WHEN use2 THEN r2.{c} ELSE r1.{c} END AS {c}" for c in cols)
-    return _with(typed) + f"""
+def _runs_ctes(valid: str, raw: str, key: str, tie: str) -> str:
+    """CTEs of the scheduled runs: raw extracts, valid rows, per-key batches and final rows.
+
+    run 1 at 2024-07-01 sees rows received before it with changed_at up to it (or NULL);
+    W1 is the greatest valid changed_at of run 1; run 2 at 2025-06-01 extracts from
+    W1 - 7 days; run 3 repeats run 2 from W2 - 7 days.
+    """
+    latest = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY changed_at DESC, rev DESC, {t}) AS rn FROM {src}) WHERE rn = 1"
+    return f"""
 , run1 AS (
   SELECT * FROM {valid}
   WHERE received_at < TIMESTAMP '2024-07-01 00:00:00' AND changed_at <= TIMESTAMP '2024-07-01 00:00:00'
+), w1 AS (SELECT max(changed_at) AS w FROM run1),
+raw1 AS (
+  SELECT * FROM {raw}
+  WHERE received_at < TIMESTAMP '2024-07-01 00:00:00' AND (changed_at IS NULL OR changed_at <= TIMESTAMP '2024-07-01 00:00:00')
 ), run2 AS (
   SELECT * FROM {valid}
   WHERE received_at < TIMESTAMP '2025-06-01 00:00:00' AND changed_at <= TIMESTAMP '2025-06-01 00:00:00'
-    AND changed_at >= (SELECT max(changed_at) FROM run1) - INTERVAL 7 DAY
-), b1 AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY changed_at DESC, rev DESC, {tie}) AS rn
-                 FROM run1) WHERE rn = 1
-), b2 AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY changed_at DESC, rev DESC, {tie}) AS rn
-                 FROM run2) WHERE rn = 1
-), joined AS (
+    AND changed_at >= (SELECT w FROM w1) - INTERVAL 7 DAY
+), raw2 AS (
+  SELECT * FROM {raw}
+  WHERE received_at < TIMESTAMP '2025-06-01 00:00:00' AND (changed_at IS NULL OR (changed_at <= TIMESTAMP '2025-06-01 00:00:00'
+    AND changed_at >= (SELECT w FROM w1) - INTERVAL 7 DAY))
+), w2 AS (SELECT greatest((SELECT w FROM w1), (SELECT max(changed_at) FROM run2)) AS w),
+run3 AS (
+  SELECT * FROM {valid}
+  WHERE received_at < TIMESTAMP '2025-06-01 00:00:00' AND changed_at <= TIMESTAMP '2025-06-01 00:00:00'
+    AND changed_at >= (SELECT w FROM w2) - INTERVAL 7 DAY
+),
+b1 AS ({latest.format(k=key, t=tie, src="run1")}),
+b2 AS ({latest.format(k=key, t=tie, src="run2")}),
+b3 AS ({latest.format(k=key, t=tie, src="run3")}),
+joined AS (
   SELECT b1 AS r1, b2 AS r2,
          (b2.{key} IS NOT NULL AND (b1.{key} IS NULL OR (b2.changed_at, b2.rev) > (b1.changed_at, b1.rev))) AS use2
   FROM b1 FULL OUTER JOIN b2 ON b1.{key} = b2.{key}
-)
+)"""
+
+
+def _final_rows(row: str) -> str:
+    pick = ", ".join(f"CASE WHEN use2 THEN r2.{c} ELSE r1.{c} END AS {c}" for c in row.split(", "))
+    return f", final AS (SELECT {pick}, {NEXT_LOAD_ID} + CASE WHEN use2 THEN 1 ELSE 0 END AS load_id FROM joined)\n"
+
+
+def _two_run_sql(typed: str, valid: str, raw: str, key: str, row: str, table: str, tie: str) -> str:
+    """The scheduled two-run partner load stated directly: the table after run 2."""
+    return _with(typed) + _runs_ctes(valid, raw, key, tie) + _final_rows(row) + f"""
 SELECT * FROM {table}
 UNION ALL
-SELECT {pick}, {NEXT_LOAD_ID} + CASE WHEN use2 THEN 1 ELSE 0 END AS load_id FROM joined
-""".replace("\n, run1 AS", ", run1 AS")
+SELECT * FROM final
+"""
 
 
 ORDER_TIE = ("total DESC NULLS LAST, status DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST, "
@@ -514,10 +539,117 @@ ORDER_TIE = ("total DESC NULLS LAST, status DESC NULLS LAST, customer_id DESC NU
 CUSTOMER_TIE = "full_name DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, birth_date DESC NULLS LAST"
 PRODUCT_TIE = "price DESC NULLS LAST, title DESC NULLS LAST, category DESC NULLS LAST"
 
-INCREMENTAL_ORDERS_SQL = _two_run_sql(TYPED_ORDERS, "valid_orders", "order_id", ORDER_ROW, "wh_orders", ORDER_TIE)
+INCREMENTAL_ORDERS_SQL = _two_run_sql(
+    TYPED_ORDERS, "valid_orders", "checked_orders", "order_id", ORDER_ROW, "wh_orders", ORDER_TIE
+)
 INCREMENTAL_CUSTOMERS_SQL = _two_run_sql(
-    TYPED_CUSTOMERS, "valid_customers", "customer_id", CUSTOMER_ROW, "wh_customers", CUSTOMER_TIE
+    TYPED_CUSTOMERS, "valid_customers", "checked_customers", "customer_id", CUSTOMER_ROW, "wh_customers", CUSTOMER_TIE
 )
 INCREMENTAL_PRODUCTS_SQL = _two_run_sql(
-    TYPED_PRODUCTS, "valid_products", "product_id", PRODUCT_ROW, "wh_products", PRODUCT_TIE
+    TYPED_PRODUCTS, "valid_products", "checked_products", "product_id", PRODUCT_ROW, "wh_products", PRODUCT_TIE
+)
+
+_ORDER_RUNS = ORDERS + _runs_ctes("valid_orders", "checked_orders", "order_id", ORDER_TIE)
+
+
+def _classified(batch: str, target: str) -> str:
+    return f"""
+SELECT b.*, t.changed_at AS target_changed_at, t.rev AS target_rev,
+  CASE WHEN t.order_id IS NULL THEN 'insert'
+       WHEN (b.changed_at, b.rev) > (t.changed_at, t.rev) THEN 'update'
+       WHEN (b.changed_at, b.rev) = (t.changed_at, t.rev) THEN 'unchanged'
+       ELSE 'stale' END AS change_type
+FROM {batch} b LEFT JOIN {target} t ON b.order_id = t.order_id"""
+
+
+CLASSIFY_RUN2_SQL = _ORDER_RUNS + f""", c AS ({_classified("b2", "b1")})
+SELECT order_id, change_type, changed_at AS batch_changed_at, rev AS batch_rev, target_changed_at, target_rev FROM c
+"""
+
+UPSERT_RUN2_SQL = INCREMENTAL_ORDERS_SQL
+
+TOUCHED_RUN2_SQL = _ORDER_RUNS + f""", c AS ({_classified("b2", "b1")})
+SELECT source_id, order_year, count(*) FILTER (WHERE change_type = 'insert') AS inserts,
+       count(*) FILTER (WHERE change_type = 'update') AS updates
+FROM c WHERE change_type IN ('insert', 'update') GROUP BY source_id, order_year
+"""
+
+CHANGE_COUNTS_SQL = _ORDER_RUNS + f""", c2 AS ({_classified("b2", "b1")}),
+x1 AS (SELECT count(*) AS rows_extracted, count(*) FILTER (WHERE len(reasons) > 0) AS rows_rejected FROM raw1),
+x2 AS (SELECT count(*) AS rows_extracted, count(*) FILTER (WHERE len(reasons) > 0) AS rows_rejected FROM raw2)
+SELECT CAST(1 AS INTEGER) AS run, 'insert' AS change_type, count(*) AS keys, any_value(x1.rows_extracted) AS rows_extracted,
+       any_value(x1.rows_rejected) AS rows_rejected FROM b1, x1
+UNION ALL
+SELECT CAST(2 AS INTEGER), change_type, count(*), any_value(x2.rows_extracted), any_value(x2.rows_rejected)
+FROM c2, x2 GROUP BY change_type
+"""
+
+RECORD_RUN2_SQL = _ORDER_RUNS + f"""
+SELECT {NEXT_LOAD_ID} + 1 AS load_id, 'partner' AS source_id, 'orders' AS table_name, (SELECT w FROM w2) AS watermark,
+       count(*) AS rows_read, count(*) FILTER (WHERE len(reasons) = 0) AS rows_valid,
+       count(*) FILTER (WHERE len(reasons) > 0) AS rows_rejected
+FROM raw2
+"""
+
+_FINAL_ORDERS = _ORDER_RUNS + _final_rows(ORDER_ROW)
+
+RERUN_SQL = _FINAL_ORDERS + f""", c AS ({_classified("b3", "final")})
+SELECT change_type, count(*) AS keys FROM c GROUP BY change_type
+"""
+
+REPLAY_SQL = _FINAL_ORDERS + f""", c AS ({_classified("b1", "final")})
+SELECT change_type, count(*) AS keys FROM c GROUP BY change_type
+"""
+
+RESUME_SQL = INCREMENTAL_ORDERS_SQL
+
+_FULL = "SELECT * FROM latest_orders"
+
+INCREMENTAL_VS_FULL_SQL = _FINAL_ORDERS + f"""
+SELECT coalesce(i.order_id, f.order_id) AS order_id, i.changed_at AS incr_changed_at, i.rev AS incr_rev,
+       f.changed_at AS full_changed_at, f.rev AS full_rev
+FROM final i FULL OUTER JOIN ({_FULL}) f ON i.order_id = f.order_id
+WHERE i.changed_at IS DISTINCT FROM f.changed_at OR i.rev IS DISTINCT FROM f.rev
+   OR i.status IS DISTINCT FROM f.status OR i.total IS DISTINCT FROM f.total
+"""
+
+STRICT_LOSS_SQL = _FINAL_ORDERS + f""", s2 AS (
+  SELECT * FROM valid_orders
+  WHERE received_at < TIMESTAMP '2025-06-01 00:00:00' AND changed_at <= TIMESTAMP '2025-06-01 00:00:00'
+    AND changed_at > (SELECT w FROM w1)
+), sb2 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, rev DESC, {ORDER_TIE}) AS rn
+  FROM s2) WHERE rn = 1
+), strict AS (
+  SELECT CASE WHEN sb2.order_id IS NOT NULL AND (b1.order_id IS NULL OR (sb2.changed_at, sb2.rev) > (b1.changed_at, b1.rev))
+              THEN sb2 ELSE b1 END AS r
+  FROM b1 FULL OUTER JOIN sb2 ON b1.order_id = sb2.order_id
 )
+SELECT coalesce(s.r.order_id, f.order_id) AS order_id, s.r.changed_at AS strict_changed_at, s.r.rev AS strict_rev,
+       f.changed_at AS lookback_changed_at, f.rev AS lookback_rev
+FROM strict s FULL OUTER JOIN final f ON s.r.order_id = f.order_id
+WHERE s.r.changed_at IS DISTINCT FROM f.changed_at OR s.r.rev IS DISTINCT FROM f.rev
+"""
+
+SOURCE_RECONCILE_SQL = ORDERS + """
+, m AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS n, CAST(sum(total) AS DECIMAL(38,2)) AS t
+  FROM latest_orders GROUP BY 1
+)
+SELECT order_month, n AS feed_orders, t AS feed_total, n AS table_orders, t AS table_total, true AS matches FROM m
+"""
+
+BACKFILL_SQL = ORDERS + f"SELECT {ORDER_ROW}, {NEXT_LOAD_ID} AS load_id FROM latest_orders WHERE order_year = 2023"
+
+FAR_FUTURE_SQL = """
+SELECT order_no, changed_at, rev, received_at, file_name FROM order_feed
+WHERE changed_at > TIMESTAMP '2025-06-01 00:00:00'
+"""
+
+UNION_SOURCES_SQL = ORDERS + f"""
+SELECT * FROM wh_orders
+UNION ALL
+SELECT {ORDER_ROW}, CAST(NULL AS BIGINT) AS load_id FROM valid_orders
+"""
+
+APPEND_EVENTS_SQL = "SELECT * FROM events"

@@ -83,7 +83,7 @@ def run_load(
     keep_watermark: bool = False,
     started_at: _dt.datetime | None = None,
     stop_before_log: bool = False,
-    files: DataFrame | None = None,
+    record_files: bool = False,
 ) -> LoadResult:
     """Load already-extracted raw feed rows into the table of ``mapping``.
 
@@ -139,8 +139,8 @@ def run_load(
     if stop_before_log:
         return result
     publish_run(wh, table_name, source_id, load_id, staged, replace_source)
-    if files is not None:
-        wh.record_files(table_name, files, load_id)
+    if record_files:
+        wh.record_files(table_name, annotated.select("file_name"), load_id)
     wh.append_log(record)
     return result
 
@@ -224,6 +224,64 @@ def add_source(
     return run_load(wh, extracted, mapping, source_id, started_at=started_at)
 
 
+def plan_increment(
+    wh: Warehouse,
+    feed: DataFrame,
+    mapping: FeedMapping,
+    source_id: str,
+    *,
+    run_time: _dt.datetime,
+    lookback: _dt.timedelta | None = None,
+    load_id: int | None = None,
+) -> DataFrame:
+    """What the next incremental run would do, without writing: its classified batch.
+
+    One row per key of the increment with ``change_type`` and the target's version.
+    """
+    if lookback is None:
+        lookback = _dt.timedelta(days=int(wh.spec(source_id, mapping.table_name)["lookback_days"]))
+    watermark = wh.watermark(source_id, mapping.table_name)
+    seen = feed.where(F.col("received_at") < F.lit(str(run_time)).cast("timestamp_ntz"))
+    extracted = extract_increment(seen, mapping.change_column, watermark, lookback, run_time)
+    batch = batch_of(annotate(extracted, mapping, source_id), mapping, load_id if load_id is not None else wh.next_load_id())
+    current = wh.read_table(mapping.table_name).where(F.col("source_id") == source_id)
+    parts = [c for c in mapping.table.partition_by if c != "source_id"]
+    return classify_changes(batch, current, mapping.key, mapping.version, carry=[*parts, "load_id"])
+
+
+def replay_run(wh: Warehouse, load_id: int, mapping: FeedMapping, source_id: str) -> LoadResult:
+    """Apply the rows a past run extracted once more; only strictly newer versions change rows."""
+    extracted = wh.staged(load_id, "extract").select(*mapping.feed_columns)
+    return run_load(
+        wh, extracted, mapping, source_id, previous_watermark=wh.watermark(source_id, mapping.table_name)
+    )
+
+
+def load_new_files(
+    wh: Warehouse,
+    feed: DataFrame,
+    mapping: FeedMapping,
+    source_id: str,
+    *,
+    last_file: str | None = None,
+) -> LoadResult:
+    """Load the rows of delivery files not processed yet (names up to ``last_file``).
+
+    No change-time filter applies, so late rows are never skipped; a row replaces the
+    stored one when it wins under the full order (version, then the tie rule), which makes
+    the result independent of the order in which files are processed. The processed file
+    names are recorded with the run's load_id, so a rerun skips them.
+    """
+    pending = feed.join(wh.processed_files(mapping.table_name).select("file_name"), "file_name", "left_anti")
+    if last_file is not None:
+        pending = pending.where(F.col("file_name") <= F.lit(last_file))
+    pending = pending.select(*mapping.feed_columns)
+    return run_load(
+        wh, pending, mapping, source_id, previous_watermark=wh.watermark(source_id, mapping.table_name),
+        replace_on="order", record_files=True,
+    )
+
+
 def incremental_load(
     wh: Warehouse,
     feed: DataFrame,

@@ -149,6 +149,11 @@ class Warehouse:
         writer.parquet(path)
         return self.read_staged(load_id, name, df.schema)
 
+    def staged(self, load_id: int, name: str) -> DataFrame:
+        """A staged output of a run, with the schema the run wrote."""
+        path = self.stage_path(load_id, name)
+        return self.spark.read.option("basePath", path).parquet(path)
+
     def read_staged(self, load_id: int, name: str, schema: StructType) -> DataFrame:
         path = self.stage_path(load_id, name)
         return self.spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
