@@ -8,9 +8,20 @@ are checked against the declared column names and types before the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+# Timestamp text accepted in CSV (space separator) and JSON (ISO 'T' separator) deliveries.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+ISO_TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
+# Quoted empty text in CSV is read as this marker first, so it is not taken for NULL.
+_EMPTY = "\u0000"
+
+
+def _unmark(name: str):
+    return F.when(F.col(name) == _EMPTY, F.lit("")).otherwise(F.col(name)).alias(name)
 
 
 class SchemaMismatch(ValueError):
@@ -51,6 +62,7 @@ def read_feed(
             _check(StructType([f for f in footer.fields if f.name in schema.fieldNames()]), schema, path)
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     if fmt == "csv":
+        # Quoted empty text stays empty; an unquoted empty field is NULL.
         return (
             spark.read.schema(schema)
             .option("header", "true")
@@ -59,17 +71,19 @@ def read_feed(
             .option("multiLine", "true")
             .option("escape", '"')
             .option("nullValue", "")
-            .option("emptyValue", "")
+            .option("emptyValue", _EMPTY)
             .option("timestampNTZFormat", TIMESTAMP_TEXT)
             .option("recursiveFileLookup", "true")
             .csv(path)
+            .select(*[_unmark(f.name) if f.dataType == StringType() else F.col(f.name) for f in schema.fields])
         )
     if fmt == "json":
         return (
             spark.read.schema(schema)
             .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", TIMESTAMP_TEXT)
+            .option("timestampNTZFormat", ISO_TIMESTAMP_TEXT)
             .option("recursiveFileLookup", "true")
             .json(path)
+            .select(*schema.fieldNames())
         )
     raise ValueError(f"unsupported feed format {fmt!r}")
