@@ -19,9 +19,13 @@ _INTEGER = "^[+-]?[0-9]+$"
 _DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
 
 
+# White space removed around values: blank, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip(c: Column) -> Column:
-    """Remove surrounding white space (any Unicode white space, not only blanks)."""
-    return F.regexp_replace(c, "^\\s+|\\s+$", "")
+    """Remove surrounding white space (the characters of WHITE_SPACE)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -18,35 +18,49 @@ ROW = "_row"
 REASONS = "reasons"
 
 
-def _missing(mapping: FeedMapping, t) -> Column:
-    src = F.col(t.source)
-    return is_blank(src) if t.blank_is_missing else src.isNull()
+_T = "__t_"
 
 
-def _typed_columns(mapping: FeedMapping, source_id: str) -> list[Column]:
-    """Target columns, in warehouse order, as expressions over the raw columns."""
-    values = {t.name: t.value() for t in mapping.targets}
+def _typed_values(mapping: FeedMapping) -> list[Column]:
+    """Each target value computed once, as its own column (step 1 of annotate/conform)."""
+    return [t.value().alias(_T + t.name) for t in mapping.targets]
+
+
+def _typed(name: str) -> Column:
+    return F.col(_T + name)
+
+
+def _row_columns(mapping: FeedMapping, source_id: str) -> list[Column]:
+    """Warehouse columns (without load_id) from the step-1 typed columns."""
+    values = {t.name: _typed(t.name) for t in mapping.targets}
+    derived = dict(mapping.derived)
     cols: list[Column] = []
     for name in mapping.row_columns:
         if name == "source_id":
             cols.append(F.lit(source_id).alias(name))
         elif name in values:
             cols.append(values[name].alias(name))
-        else:
-            derived = dict(mapping.derived)
-            if name not in derived:
-                raise ValueError(f"mapping for {mapping.table_name} gives no value for {name}")
+        elif name in derived:
             cols.append(derived[name](values).alias(name))
+        else:
+            raise ValueError(f"mapping for {mapping.table_name} gives no value for {name}")
     return cols
 
 
+def _missing(t) -> Column:
+    missing = F.col(t.source).isNull()
+    if t.blank_is_missing:
+        missing = missing | F.coalesce(F.length(_typed(t.name)) == 0, F.lit(True))
+    return missing
+
+
+def _did_not_convert(t) -> Column:
+    return F.col(t.source).isNotNull() & _typed(t.name).isNull()
+
+
 def _failed(mapping: FeedMapping) -> Column:
     """Target columns whose present source value failed to convert, in target order."""
-    flags = [
-        F.when(F.col(t.source).isNotNull() & t.value().isNull(), F.lit(t.name))
-        for t in mapping.targets
-        if t.convertible
-    ]
+    flags = [F.when(_did_not_convert(t), F.lit(t.name)) for t in mapping.targets if t.convertible]
     return F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
 
 
@@ -55,9 +69,9 @@ def _reasons(mapping: FeedMapping) -> Column:
     parts: list[Column] = []
     for t in mapping.targets:
         if t.required and t.source:
-            parts.append(F.when(_missing(mapping, t), F.lit(f"{t.name}:missing")))
+            parts.append(F.when(_missing(t), F.lit(f"{t.name}:missing")))
         if t.convertible:
-            parts.append(F.when(F.col(t.source).isNotNull() & t.value().isNull(), F.lit(f"{t.name}:invalid")))
+            parts.append(F.when(_did_not_convert(t), F.lit(f"{t.name}:invalid")))
     return F.array_compact(F.array(*parts))
 
 
@@ -65,12 +79,15 @@ def annotate(raw: DataFrame, mapping: FeedMapping, source_id: str = "partner") -
     """Raw columns + ``_row`` (typed warehouse row without load_id) + ``reasons``.
 
     Columns are matched by name, so reordered deliveries and extra columns are handled;
-    a missing required source column fails here with a clear message.
+    a missing required source column fails here with a clear message. The typed values
+    are computed in one projection and only referenced by the next, so every parse runs
+    once per row.
     """
     raw = _select_feed_columns(raw, mapping)
-    return raw.select(
-        *[F.col(c) for c in mapping.feed_columns],
-        F.struct(*_typed_columns(mapping, source_id)).alias(ROW),
+    typed = raw.select(*mapping.feed_columns, *_typed_values(mapping))
+    return typed.select(
+        *mapping.feed_columns,
+        F.struct(*_row_columns(mapping, source_id)).alias(ROW),
         _reasons(mapping).alias(REASONS),
     )
 
@@ -93,7 +110,8 @@ def _select_feed_columns(raw: DataFrame, mapping: FeedMapping) -> DataFrame:
 def conform(raw: DataFrame, mapping: FeedMapping, source_id: str = "partner") -> DataFrame:
     """One warehouse-shaped row per feed row plus ``failed``: columns whose value did not convert."""
     raw = _select_feed_columns(raw, mapping)
-    return raw.select(*_typed_columns(mapping, source_id), _failed(mapping).alias("failed"))
+    typed = raw.select(*mapping.feed_columns, *_typed_values(mapping))
+    return typed.select(*_row_columns(mapping, source_id), _failed(mapping).alias("failed"))
 
 
 def split_rejects(raw: DataFrame, mapping: FeedMapping) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quayside.operators.changes import ts_literal, upsert
 from quayside.operators.mapping import annotate
 from quayside.plans import loads as L
-from quayside.session import work_dir
+from quayside.session import spread, work_dir
 from quayside.sources.feeds import read_feed
 from quayside.sources.warehouse import Warehouse
 from quayside.specs import (
@@ -50,7 +50,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def feed(spark: SparkSession, tables_dir: str, mapping: FeedMapping) -> DataFrame:
     """The landing feed of a mapping, read under its declared schema."""
-    return read_feed(spark, f"{tables_dir.rstrip('/')}/{FEED_TABLES[mapping.table_name]}.parquet", mapping.feed_schema)
+    path = f"{tables_dir.rstrip('/')}/{FEED_TABLES[mapping.table_name]}.parquet"
+    return spread(read_feed(spark, path, mapping.feed_schema))
 
 
 def open_warehouse(spark: SparkSession, tables_dir: str, purpose: str, tables=("orders",)) -> Warehouse:

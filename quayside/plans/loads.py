@@ -46,8 +46,24 @@ class LoadResult:
     touched: list[tuple] = field(default_factory=list)
 
 
+# Raw columns kept for every staged row; the rest of the raw row is kept for rejects only.
+ALWAYS_KEPT = ("received_at", "file_name")
+
+
 def _stage_extract(wh: Warehouse, extracted: DataFrame, mapping: FeedMapping, source_id: str, load_id: int) -> DataFrame:
-    return wh.stage(annotate(extracted, mapping, source_id), load_id, "extract")
+    """Stage the extract once: typed rows of valid rows, raw rows and reasons of rejects.
+
+    Valid rows do not carry their raw text (which may hold long free-text columns) into
+    staging; rejected rows keep it for the quarantine.
+    """
+    ann = annotate(extracted, mapping, source_id)
+    valid = F.size(REASONS) == 0
+    slim = ann.select(
+        *[F.col(c) if c in ALWAYS_KEPT else F.when(~valid, F.col(c)).alias(c) for c in mapping.feed_columns],
+        F.when(valid, F.col(ROW)).alias(ROW),
+        F.col(REASONS),
+    )
+    return wh.stage(slim, load_id, "extract")
 
 
 def _extract_stats(annotated: DataFrame, mapping: FeedMapping) -> tuple[int, int, _dt.datetime | None]:
@@ -72,7 +88,7 @@ def _greater(a: _dt.datetime | None, b: _dt.datetime | None) -> _dt.datetime | N
 
 def run_load(
     wh: Warehouse,
-    extracted: DataFrame,
+    extracted: DataFrame | None,
     mapping: FeedMapping,
     source_id: str,
     *,
@@ -84,6 +100,7 @@ def run_load(
     started_at: _dt.datetime | None = None,
     stop_before_log: bool = False,
     record_files: bool = False,
+    staged_extract: DataFrame | None = None,
 ) -> LoadResult:
     """Load already-extracted raw feed rows into the table of ``mapping``.
 
@@ -97,7 +114,10 @@ def run_load(
     started_at = started_at or now()
     load_id = wh.next_load_id()
 
-    annotated = _stage_extract(wh, extracted, mapping, source_id, load_id)
+    if staged_extract is None:
+        annotated = _stage_extract(wh, extracted, mapping, source_id, load_id)
+    else:
+        annotated = staged_extract
     rows_read, rows_valid, max_valid = _extract_stats(annotated, mapping)
     wh.quarantine(
         table_name, load_id, rejected_rows(annotated, mapping).withColumn("load_id", F.lit(load_id).cast("bigint"))
@@ -251,9 +271,9 @@ def plan_increment(
 
 def replay_run(wh: Warehouse, load_id: int, mapping: FeedMapping, source_id: str) -> LoadResult:
     """Apply the rows a past run extracted once more; only strictly newer versions change rows."""
-    extracted = wh.staged(load_id, "extract").select(*mapping.feed_columns)
     return run_load(
-        wh, extracted, mapping, source_id, previous_watermark=wh.watermark(source_id, mapping.table_name)
+        wh, None, mapping, source_id, previous_watermark=wh.watermark(source_id, mapping.table_name),
+        staged_extract=wh.staged(load_id, "extract"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,6 +41,20 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/quayside/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is scanned by one task; the parsing that follows
+    is CPU-bound, so such an input is redistributed round-robin first. Inputs already
+    split into at least as many partitions (any large table) are returned unchanged, so
+    this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def local_session(cores: int = 8, app: str = "quayside") -> SparkSession:
     """A local session with the settings the library is tuned for (tests, examples)."""
     builder = (
