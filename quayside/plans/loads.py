@@ -147,6 +147,8 @@ def run_load(
     else:
         touched = _touched_partitions(classified, table.partition_by)
         staged = wh.stage(_new_contents(current, classified, table, touched), load_id, "table", table.partition_by)
+    emptied = sorted(set(touched) - set(_distinct_partitions(staged, table.partition_by)))
+    _stage_emptied(wh, load_id, table.partition_by, emptied)
 
     watermark = previous_watermark if keep_watermark else _greater(previous_watermark, max_valid)
     record = LoadRecord(
@@ -158,7 +160,7 @@ def run_load(
     )
     if stop_before_log:
         return result
-    publish_run(wh, table_name, source_id, load_id, staged, replace_source)
+    publish_run(wh, table_name, source_id, load_id, staged, replace_source, emptied)
     if record_files:
         wh.record_files(table_name, annotated.select("file_name"), load_id)
     wh.append_log(record)
@@ -166,12 +168,24 @@ def run_load(
 
 
 def publish_run(
-    wh: Warehouse, table_name: str, source_id: str, load_id: int, staged: DataFrame, replace_source: bool
+    wh: Warehouse, table_name: str, source_id: str, load_id: int, staged: DataFrame, replace_source: bool,
+    emptied: list[tuple] = (),
 ) -> None:
     if replace_source:
         wh.replace_source(table_name, source_id, staged)
     else:
-        wh.publish(table_name, staged)
+        wh.publish(table_name, staged, emptied)
+
+
+def _stage_emptied(wh: Warehouse, load_id: int, partition_by: tuple[str, ...], emptied: list[tuple]) -> None:
+    """Record the partitions a run leaves empty, so a republish clears them as well."""
+    schema = ", ".join(f"{c} string" for c in partition_by)
+    rows = [tuple(str(v) for v in values) for values in emptied]
+    wh.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(wh.stage_path(load_id, "emptied"))
+
+
+def _staged_emptied(wh: Warehouse, load_id: int) -> list[tuple]:
+    return [tuple(r) for r in wh.staged(load_id, "emptied").collect()]
 
 
 def resume_pending(wh: Warehouse) -> list[int]:
@@ -183,7 +197,7 @@ def resume_pending(wh: Warehouse) -> list[int]:
     done = []
     for record in wh.pending_runs():
         staged = wh.read_staged(record.load_id, "table", WAREHOUSE_TABLES[record.table_name].schema)
-        wh.publish(record.table_name, staged)
+        wh.publish(record.table_name, staged, _staged_emptied(wh, record.load_id))
         wh.append_log(record)
         done.append(record.load_id)
     return done

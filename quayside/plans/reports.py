@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.distinct import bounded_distinct
 from quayside.functions.order_stats import kth_smallest
 from quayside.functions.parsing import strip
 from quayside.operators.changes import extract_increment, ts_literal
@@ -283,23 +284,22 @@ def profile_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact NULL count and a HyperLogLog++ distinct estimate, in one pass."""
-    aggs = []
-    for c in df.columns:
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__nulls"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"{c}__distinct"))
-    wide = df.agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__nulls").alias("nulls"),
-                F.col(f"{c}__distinct").cast("double").alias("approx_distinct"),
-            )
-            for c in df.columns
-        ]
+    """Per column: exact NULL count and a distinct estimate within a few percent.
+
+    Cells are melted to (column, text) pairs and counted per column with
+    ``bounded_distinct``: a HyperLogLog++ sketch per column, exact for columns whose
+    estimate is small. Text compares exactly; other types compare by their text form,
+    which is one-to-one for the feed's timestamp and integer columns.
+    """
+    cells = _melt_to_text(df).select("column_name", "value")
+    nulls = F.count(F.when(F.col("value").isNull(), 1)).alias("nulls")
+    counted = bounded_distinct(cells, ["column_name"], "value", rsd=rsd, extra=[nulls])
+    order = {c: i for i, c in enumerate(df.columns)}
+    positions = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
+    return (
+        counted.select("column_name", "nulls", "approx_distinct")
+        .orderBy(positions[F.col("column_name")])
     )
-    return wide.select(F.inline(cells))
 
 
 def approx_distinct_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,10 +307,9 @@ def approx_distinct_by_column(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def daily_distinct_clients(order_feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return order_feed.groupBy(F.col("received_at").cast("date").alias("received_date")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("client_no", rsd).cast("double").alias("approx_clients"),
-    )
+    """Per arrival day: exact row count and distinct client numbers within a few percent."""
+    days = order_feed.select(F.col("received_at").cast("date").alias("received_date"), "client_no")
+    return bounded_distinct(days, ["received_date"], "client_no", "approx_clients", rsd)
 
 
 def approx_daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:

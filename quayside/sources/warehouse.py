@@ -119,10 +119,21 @@ class Warehouse:
             .parquet(path)
         )
 
-    def publish(self, table_name: str, staged: DataFrame) -> None:
-        """Replace the table partitions present in ``staged`` (which holds their full contents)."""
+    def publish(self, table_name: str, staged: DataFrame, emptied: list[tuple] = ()) -> None:
+        """Replace the table partitions present in ``staged`` (which holds their full contents).
+
+        ``emptied`` lists partitions the run rewrote to nothing (every key left them); they
+        are overwritten with an empty file, since dynamic overwrite only replaces
+        partitions that appear in the data.
+        """
         spec = WAREHOUSE_TABLES[table_name]
         self._write_partitioned(staged.select(*spec.columns), spec, self.table_path(table_name), "overwrite")
+        data_schema = StructType([f for f in spec.schema.fields if f.name not in spec.partition_by])
+        for values in emptied:
+            sub = "/".join(f"{c}={v}" for c, v in zip(spec.partition_by, values, strict=True))
+            self.spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(
+                f"{self.table_path(table_name)}/{sub}"
+            )
 
     def replace_source(self, table_name: str, source_id: str, staged: DataFrame) -> None:
         """Replace every partition of one source, including ones absent from ``staged``."""
