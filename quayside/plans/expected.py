@@ -659,3 +659,13 @@ SELECT * FROM t
 UNION ALL
 SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.event_id = b.event_id)
 """
+
+STREAM_QUARANTINE_SQL = ORDERS + f"SELECT {ORDER_RAW}, reasons FROM checked_orders WHERE len(reasons) > 0"
+
+STREAM_FILE_METRICS_SQL = ORDERS + """
+SELECT file_name, count(*) AS rows, count(*) FILTER (WHERE len(reasons) = 0) AS valid_rows,
+       count(*) FILTER (WHERE len(reasons) > 0) AS rejected_rows,
+       count(DISTINCT order_id) FILTER (WHERE len(reasons) = 0) AS distinct_orders,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM checked_orders GROUP BY file_name
+"""
