@@ -378,3 +378,17 @@ def file_based_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
     L.load_new_files(wh, src, ORDERS_MAPPING, PARTNER)
     L.load_new_files(wh, src, ORDERS_MAPPING, PARTNER)
     return _partner_rows(wh, "orders")
+
+
+# Daily schedule caught up by the catch-up job: every midnight between these dates.
+CATCHUP_FIRST_RUN = _dt.datetime(2023, 1, 2)
+CATCHUP_LAST_RUN = _dt.datetime(2025, 6, 1)
+
+
+def daily_catchup_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner order rows after the daily runs from CATCHUP_FIRST_RUN to CATCHUP_LAST_RUN."""
+    from quayside.plans.catchup import catch_up
+
+    wh = open_warehouse(spark, tables_dir, "catch-up")
+    catch_up(wh, feed(spark, tables_dir, ORDERS_MAPPING), ORDERS_MAPPING, PARTNER, CATCHUP_FIRST_RUN, CATCHUP_LAST_RUN)
+    return _partner_rows(wh, "orders")
