@@ -392,3 +392,18 @@ def daily_catchup_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = open_warehouse(spark, tables_dir, "catch-up")
     catch_up(wh, feed(spark, tables_dir, ORDERS_MAPPING), ORDERS_MAPPING, PARTNER, CATCHUP_FIRST_RUN, CATCHUP_LAST_RUN)
     return _partner_rows(wh, "orders")
+
+
+def catchup_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load-log rows of the daily catch-up: one per scheduled run."""
+    from quayside.plans.catchup import catch_up
+
+    wh = open_warehouse(spark, tables_dir, "catch-up-log")
+    result = catch_up(
+        wh, feed(spark, tables_dir, ORDERS_MAPPING), ORDERS_MAPPING, PARTNER, CATCHUP_FIRST_RUN, CATCHUP_LAST_RUN
+    )
+    return wh.load_log().where(F.col("load_id") >= result.first_load_id).select(
+        "load_id",
+        F.col("started_at").cast("date").alias("run_date"),
+        "watermark", "rows_read", "rows_valid", "rows_rejected",
+    )

@@ -41,3 +41,32 @@ def test_catch_up_equals_daily_runs(spark, data_root, scale):
     got_rows = jobs.daily_catchup_loads(spark, str(tables)).collect()
     got = {r.order_id: (pd.Timestamp(r.changed_at), r.rev, r.status, float(r.total)) for r in got_rows}
     assert got == want
+
+
+def replay_run_counts(checked: pd.DataFrame, first: dt.datetime, last: dt.datetime) -> list:
+    """Rows read, valid and rejected, and the watermark, of every daily run, run by run."""
+    out, mark = [], None
+    t = pd.Timestamp(first)
+    valid = checked.reasons.map(len) == 0
+    while t <= pd.Timestamp(last):
+        seen = checked[checked.received_at < t]
+        c = seen.changed_at
+        lower = (c >= mark - LOOKBACK) if mark is not None else True
+        ext = seen[c.isna() | ((c <= t) & lower)]
+        ok = ext[valid.loc[ext.index]]
+        if len(ok):
+            mark = ok.changed_at.max() if mark is None else max(mark, ok.changed_at.max())
+        out.append((t.date(), mark, len(ext), len(ok), len(ext) - len(ok)))
+        t += pd.Timedelta(days=1)
+    return out
+
+
+def test_catch_up_log_rows_equal_daily_runs(spark, data_root):
+    tables = data_root / "sf0.001"
+    checked = duck(tables).execute(X.ORDERS + "SELECT changed_at_t AS changed_at, received_at, reasons FROM checked_orders").df()
+    want = replay_run_counts(checked, jobs.CATCHUP_FIRST_RUN, jobs.CATCHUP_LAST_RUN)
+    got = [
+        (r.run_date, pd.Timestamp(r.watermark) if r.watermark else None, r.rows_read, r.rows_valid, r.rows_rejected)
+        for r in jobs.catchup_run_log(spark, str(tables)).orderBy("load_id").collect()
+    ]
+    assert got == want
