@@ -182,9 +182,9 @@ def catch_up(
     current = wh.read_table(mapping.table_name).where(F.col("source_id") == source_id)
     parts = [c for c in table.partition_by if c != "source_id"]
     classified = wh.stage(classify_changes(batch, current, mapping.key, mapping.version, carry=[*parts, "load_id"]), base, "batch")
-    touched = L._touched_partitions(classified, table.partition_by)
+    _, touched = L._change_summary(classified, table.partition_by)
     staged_table = wh.stage(L._new_contents(current, classified, table, touched), base, "table", table.partition_by)
-    emptied = sorted(set(touched) - set(L._distinct_partitions(staged_table, table.partition_by)))
+    emptied = sorted(set(touched) - set(L.staged_partitions(staged_table, table)))
 
     # 7. Log rows of every run, staged; publish; then append the log rows.
     log = per_run.select(

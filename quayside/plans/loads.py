@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ def run_load(
     table = mapping.table
     table_name = mapping.table_name
     started_at = started_at or now()
-    load_id = wh.next_load_id()
+    load_id = wh.log_state(source_id, table_name)[0]
 
     if staged_extract is None:
         annotated = _stage_extract(wh, extracted, mapping, source_id, load_id)
@@ -135,19 +136,18 @@ def run_load(
         load_id,
         "batch",
     )
-    changes = {r[CHANGE_TYPE]: int(r["n"]) for r in classified.groupBy(CHANGE_TYPE).agg(F.count(F.lit(1)).alias("n")).collect()}
+    changes, touched = _change_summary(classified, table.partition_by)
 
     if replace_source or only_partition:
         # Rows identical to the stored ones keep the load_id of the run that wrote them.
         new_rows = classified.withColumn(
             "load_id", F.when(F.col(CHANGE_TYPE) == "unchanged", F.col("target_load_id")).otherwise(F.col("load_id"))
         ).select(*table.columns)
-        touched = _distinct_partitions(new_rows, table.partition_by)
         staged = wh.stage(new_rows, load_id, "table", table.partition_by)
+        touched = staged_partitions(staged, table)
     else:
-        touched = _touched_partitions(classified, table.partition_by)
         staged = wh.stage(_new_contents(current, classified, table, touched), load_id, "table", table.partition_by)
-    emptied = sorted(set(touched) - set(_distinct_partitions(staged, table.partition_by)))
+    emptied = sorted(set(touched) - set(staged_partitions(staged, table)))
     _stage_emptied(wh, load_id, table.partition_by, emptied)
 
     watermark = previous_watermark if keep_watermark else _greater(previous_watermark, max_valid)
@@ -203,22 +203,46 @@ def resume_pending(wh: Warehouse) -> list[int]:
     return done
 
 
-def _distinct_partitions(df: DataFrame, partition_by: tuple[str, ...]) -> list[tuple]:
-    return [tuple(r) for r in df.select(*partition_by).distinct().collect()]
+def _change_summary(classified: DataFrame, partition_by: tuple[str, ...]) -> tuple[dict[str, int], list[tuple]]:
+    """Keys per change type and the partitions the run rewrites, from one small aggregation.
 
+    A partition is rewritten if it receives an inserted or updated row, or loses an
+    updated key that moved out of it (an order date moved to another year). The result
+    has one row per change type and partition pair, so it stays small.
+    """
+    old = {c: f"target_{c}" for c in partition_by if c != "source_id"}
+    rows = classified.groupBy(CHANGE_TYPE, *partition_by, *old.values()).agg(F.count(F.lit(1)).alias("n")).collect()
+    changes: dict[str, int] = {}
+    touched: set[tuple] = set()
+    for r in rows:
+        kind = r[CHANGE_TYPE]
+        changes[kind] = changes.get(kind, 0) + int(r["n"])
+        if kind in WRITES:
+            touched.add(tuple(r[c] for c in partition_by))
+        if kind == "update":
+            touched.add(tuple(r[old.get(c, c)] for c in partition_by))
+    return changes, sorted(touched, key=lambda t: tuple(str(v) for v in t))
+
+
+def staged_partitions(staged: DataFrame, table) -> list[tuple]:
+    """Partition values present in staged partitioned files, from the file listing alone."""
+    types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
+    found = set()
+    for path in staged.inputFiles():
+        parts = dict(seg.split("=", 1) for seg in path.split("/") if "=" in seg)
+        if all(c in parts for c in table.partition_by):
+            found.add(tuple(_typed_value(unquote(parts[c]), types[c]) for c in table.partition_by))
+    return sorted(found, key=lambda t: tuple(str(v) for v in t))
+
+
+def _typed_value(text: str, dtype: str):
+    if text == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    return int(text) if dtype in ("int", "bigint") else text
 
-def _touched_partitions(classified: DataFrame, partition_by: tuple[str, ...]) -> list[tuple]:
-    """Partitions of inserted/updated rows, plus the old partitions of updated rows.
 
-    A key whose partition value changes (an order date moved to another year) must also
-    be removed from its old partition, so that partition is rewritten as well.
-    """
-    writes = classified.where(F.col(CHANGE_TYPE).isin(*WRITES))
-    new_parts = writes.select(*partition_by)
-    old_parts = writes.where(F.col(CHANGE_TYPE) == "update").select(
-        *[F.col(c) if c == "source_id" else F.col(f"target_{c}").alias(c) for c in partition_by]
-    )
-    return _distinct_partitions(new_parts.unionByName(old_parts), partition_by)
+def _distinct_partitions(df: DataFrame, partition_by: tuple[str, ...]) -> list[tuple]:
+    return [tuple(r) for r in df.select(*partition_by).distinct().collect()]
 
 
 def partition_filter(partition_by: tuple[str, ...], touched: list[tuple]):

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,8 +94,6 @@ class Warehouse:
         _conform_to(source_specs, SOURCE_SPECS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             wh._path("source_specs")
         )
-        spark.createDataFrame([], LOAD_LOG_SCHEMA).coalesce(1).write.parquet(wh._path("staged_log"))
-        spark.createDataFrame([], PROCESSED_SCHEMA).coalesce(1).write.parquet(wh._path("processed_files"))
         return wh
 
     # ---------------------------------------------------------------- tables
@@ -196,6 +195,21 @@ class Warehouse:
             raise KeyError(f"no unique source spec for {source_id}/{table_name}")
         return rows[0].asDict()
 
+    def log_state(self, source_id: str, table_name: str) -> tuple[int, _dt.datetime | None, int]:
+        """(next load_id, current watermark, logged runs) of a source and table, in one scan."""
+        mine = (F.col("source_id") == source_id) & (F.col("table_name") == table_name)
+        logged = self.load_log().select("load_id", "source_id", "table_name", "watermark").unionByName(
+            self._staged_log().select("load_id", F.lit(None).cast("string").alias("source_id"),
+                                      F.lit(None).cast("string").alias("table_name"),
+                                      F.lit(None).cast("timestamp_ntz").alias("watermark"))
+        )
+        row = logged.agg(
+            F.max("load_id").alias("last"),
+            F.max(F.when(mine, F.col("watermark"))).alias("watermark"),
+            F.count(F.when(mine, 1)).alias("runs"),
+        ).first()
+        return (row["last"] or 0) + 1, row["watermark"], int(row["runs"])
+
     def next_load_id(self) -> int:
         """One more than the greatest load_id logged or staged, so retries never reuse an id."""
         logged = self.load_log().agg(F.max("load_id")).first()[0] or 0
@@ -226,7 +240,16 @@ class Warehouse:
         return self.spark.createDataFrame([tuple(asdict(record).values())], LOAD_LOG_SCHEMA).coalesce(1)
 
     def _staged_log(self) -> DataFrame:
-        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self._path("staged_log"))
+        return self._read_or_empty(self._path("staged_log"), LOAD_LOG_SCHEMA)
+
+    def _read_or_empty(self, path: str, schema) -> DataFrame:
+        """A bookkeeping table, or an empty one before its first write."""
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as exc:
+            if (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
+                return self.spark.createDataFrame([], schema)
+            raise
 
     def pending_runs(self) -> list[LoadRecord]:
         """Runs whose output is fully staged but whose log row was never written."""
@@ -236,7 +259,7 @@ class Warehouse:
     # ------------------------------------------------------- processed files
     def processed_files(self, table_name: str) -> DataFrame:
         """Delivery files already loaded into a table, with the load_id that loaded them."""
-        files = self.spark.read.schema(PROCESSED_SCHEMA).parquet(self._path("processed_files"))
+        files = self._read_or_empty(self._path("processed_files"), PROCESSED_SCHEMA)
         return files.where(F.col("table_name") == table_name).select("file_name", "load_id")
 
     def record_files(self, table_name: str, files: DataFrame, load_id: int) -> None:
