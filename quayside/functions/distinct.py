@@ -35,7 +35,7 @@ def bounded_distinct(
     )
     small = estimates.where(F.col("_est") < exact_below).select(*groups)
     exact = (
-        df.join(F.broadcast(small), groups, "left_semi")
+        df.join(small, groups, "left_semi")
         .where(F.col(value).isNotNull())
         .select(*groups, value)
         .distinct()

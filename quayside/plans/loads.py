@@ -30,6 +30,19 @@ from quayside.sources.warehouse import LoadRecord, Warehouse, now
 from quayside.specs import WAREHOUSE_TABLES, FeedMapping
 
 
+# Largest number of batch keys broadcast to prune the stored rows before joining. Below it,
+# the stored rows of the source are filtered map-side by a broadcast semi-join (no shuffle
+# of the table); above it, the join falls back to a shuffle on the key.
+BROADCAST_KEYS_LIMIT = 20_000_000
+
+
+def prune_to_keys(stored: DataFrame, batch: DataFrame, key, batch_rows: int) -> DataFrame:
+    """Stored rows whose key occurs in the batch, when the batch is small enough to broadcast."""
+    if batch_rows > BROADCAST_KEYS_LIMIT:
+        return stored
+    return stored.join(F.broadcast(batch.select(*key).distinct()), list(key), "left_semi")
+
+
 class SourceAlreadyLoaded(RuntimeError):
     """Adding a source that the load log already holds for the table."""
 
@@ -131,8 +144,9 @@ def run_load(
     current = wh.read_table(table_name).where(F.col("source_id") == source_id)
     order = mapping.version if replace_on == "version" else (*mapping.version, *mapping.tie_break)
     parts = [c for c in table.partition_by if c != "source_id"]
+    matching = prune_to_keys(current, batch, mapping.key, rows_valid)
     classified = wh.stage(
-        classify_changes(batch, current, mapping.key, order, carry=[*parts, "load_id"]),
+        classify_changes(batch, matching, mapping.key, order, carry=[*parts, "load_id"]),
         load_id,
         "batch",
     )
@@ -146,7 +160,9 @@ def run_load(
         staged = wh.stage(new_rows, load_id, "table", table.partition_by)
         touched = staged_partitions(staged, table)
     else:
-        staged = wh.stage(_new_contents(current, classified, table, touched), load_id, "table", table.partition_by)
+        staged = wh.stage(
+            _new_contents(current, classified, table, touched, rows_valid), load_id, "table", table.partition_by
+        )
     emptied = sorted(set(touched) - set(staged_partitions(staged, table)))
     _stage_emptied(wh, load_id, table.partition_by, emptied)
 
@@ -255,11 +271,16 @@ def partition_filter(partition_by: tuple[str, ...], touched: list[tuple]):
     return reduce(lambda a, b: a | b, conds)
 
 
-def _new_contents(current: DataFrame, classified: DataFrame, table, touched: list[tuple]) -> DataFrame:
+def _new_contents(
+    current: DataFrame, classified: DataFrame, table, touched: list[tuple], batch_rows: int | None = None
+) -> DataFrame:
     """Full new contents of the touched partitions: kept rows plus inserted/updated rows."""
     changes = classified.where(F.col(CHANGE_TYPE).isin(*WRITES)).select(*table.columns)
     in_touched = current.where(partition_filter(table.partition_by, touched))
-    kept = in_touched.join(changes.select(*table.key), list(table.key), "left_anti")
+    replaced = changes.select(*table.key)
+    if batch_rows is not None and batch_rows <= BROADCAST_KEYS_LIMIT:
+        replaced = F.broadcast(replaced)
+    kept = in_touched.join(replaced, list(table.key), "left_anti")
     return kept.unionByName(changes)
 
 
