@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import is_blank
 from quayside.specs import FeedMapping
 
 ROW = "_row"

@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.changes import CHANGE_TYPE, WRITES, classify_changes
+from quayside.operators.changes import classify_changes
 from quayside.operators.latest import latest_per_key
 from quayside.operators.mapping import REASONS, ROW, annotate
 from quayside.plans import loads as L
@@ -52,10 +52,6 @@ def _ts(value: _dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _days_from(start: _dt.datetime, col):
-    return F.datediff(col.cast("date"), F.lit(start.date()))
-
-
 def catch_up(
     wh: Warehouse,
     feed: DataFrame,

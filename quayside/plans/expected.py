@@ -669,3 +669,71 @@ SELECT file_name, count(*) AS rows, count(*) FILTER (WHERE len(reasons) = 0) AS
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM checked_orders GROUP BY file_name
 """
+
+def _order_tuple(alias: str) -> str:
+    """A row's full order (version, then tie columns) as a tuple; the optional done_date NULL lowest."""
+    cols = ("changed_at", "rev", "total", "status", "customer_id", "product_id", "order_date")
+    return "(" + ", ".join(f"{alias}.{c}" for c in cols) + f", coalesce({alias}.done_date, DATE '0001-01-01'))"
+
+
+FULL_RELOAD_SQL = _FINAL_ORDERS + f"""
+SELECT * FROM wh_orders
+UNION ALL
+SELECT l.*, CASE WHEN {_order_tuple('l')} = {_order_tuple('f')} THEN f.load_id ELSE {NEXT_LOAD_ID} + 2 END AS load_id
+FROM latest_orders l LEFT JOIN final f ON l.order_id = f.order_id
+"""
+
+FILE_BASED_SQL = ORDERS + f"""
+, f1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, rev DESC, {ORDER_TIE}) AS rn
+  FROM valid_orders WHERE file_name <= 'orders_20240630.csv') WHERE rn = 1
+), f2 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, rev DESC, {ORDER_TIE}) AS rn
+  FROM valid_orders WHERE file_name > 'orders_20240630.csv') WHERE rn = 1
+), j AS (
+  SELECT f1 AS r1, f2 AS r2,
+         (f2.order_id IS NOT NULL AND (f1.order_id IS NULL OR {_order_tuple('f2')} > {_order_tuple('f1')})) AS use2
+  FROM f1 FULL OUTER JOIN f2 ON f1.order_id = f2.order_id
+)
+SELECT {", ".join(f"CASE WHEN use2 THEN r2.{c} ELSE r1.{c} END AS {c}" for c in ORDER_ROW.split(", "))},
+       {NEXT_LOAD_ID} + CASE WHEN use2 THEN 1 ELSE 0 END AS load_id
+FROM j
+""".replace("\n, f1 AS", ", f1 AS")
+
+ADD_PARTNER_SQL = _with(TYPED_ORDERS, TYPED_CUSTOMERS, TYPED_PRODUCTS) + """
+SELECT 'customers' AS table_name, (SELECT count(*) FROM checked_customers) AS rows_read,
+       (SELECT count(*) FROM checked_customers WHERE len(reasons) > 0) AS rows_rejected,
+       (SELECT count(*) FROM latest_customers) AS keys_added,
+       (SELECT max(changed_at) FROM valid_customers) AS watermark, CAST(0 AS BIGINT) AS orphan_refs
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM checked_products),
+       (SELECT count(*) FROM checked_products WHERE len(reasons) > 0),
+       (SELECT count(*) FROM latest_products), (SELECT max(changed_at) FROM valid_products), 0
+UNION ALL
+SELECT 'orders', (SELECT count(*) FROM checked_orders),
+       (SELECT count(*) FROM checked_orders WHERE len(reasons) > 0),
+       (SELECT count(*) FROM latest_orders), (SELECT max(changed_at) FROM valid_orders),
+       (SELECT count(*) FROM latest_orders o
+        WHERE o.customer_id NOT IN (SELECT customer_id FROM latest_customers)
+           OR o.product_id NOT IN (SELECT product_id FROM latest_products))
+"""
+
+REGISTERED_SOURCES_SQL = _with(TYPED_ORDERS, TYPED_CUSTOMERS, TYPED_PRODUCTS) + """
+SELECT 'partner' AS source_id, 'customers' AS table_name, 'add' AS run_kind,
+       (SELECT count(*) FROM checked_customers) AS rows_read,
+       (SELECT count(*) FROM checked_customers WHERE len(reasons) = 0) AS rows_valid,
+       (SELECT count(*) FROM checked_customers WHERE len(reasons) > 0) AS rows_rejected,
+       (SELECT max(changed_at) FROM valid_customers) AS watermark
+UNION ALL
+SELECT 'partner', 'products', 'add', (SELECT count(*) FROM checked_products),
+       (SELECT count(*) FROM checked_products WHERE len(reasons) = 0),
+       (SELECT count(*) FROM checked_products WHERE len(reasons) > 0), (SELECT max(changed_at) FROM valid_products)
+UNION ALL
+SELECT 'partner', 'orders', 'add', (SELECT count(*) FROM checked_orders),
+       (SELECT count(*) FROM checked_orders WHERE len(reasons) = 0),
+       (SELECT count(*) FROM checked_orders WHERE len(reasons) > 0), (SELECT max(changed_at) FROM valid_orders)
+UNION ALL
+SELECT s.source_id, s.table_name, 'incremental', 0, 0, 0,
+       (SELECT max(watermark) FROM load_log l WHERE l.source_id = s.source_id AND l.table_name = s.table_name)
+FROM source_specs s WHERE s.enabled AND s.source_id <> 'partner'
+"""

@@ -24,7 +24,6 @@ from quayside.sources.warehouse import Warehouse
 from quayside.specs import (
     CUSTOMERS_MAPPING,
     FEED_TABLES,
-    MAPPINGS,
     ORDERS_MAPPING,
     PRODUCTS_MAPPING,
     WAREHOUSE_TABLES,
@@ -131,9 +130,6 @@ def full_reload_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read_table("orders")
 
 
-MAPPING_BY_TABLE = MAPPINGS
-
-
 # ------------------------------------------------------------- inspecting single runs
 
 

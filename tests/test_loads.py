@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.plans import loads as L
 from quayside.session import work_dir
 from quayside.sources.warehouse import Warehouse
-from quayside.specs import LOAD_LOG_SCHEMA, ORDER_FEED_SCHEMA, ORDERS_MAPPING, SOURCE_SPECS_SCHEMA, WH_ORDERS_SCHEMA
+from quayside.specs import LOAD_LOG_SCHEMA, ORDER_FEED_SCHEMA, ORDERS_MAPPING, SOURCE_SPECS_SCHEMA
 
 D = dt.datetime
 

@@ -61,6 +61,9 @@ CASES = {
     "customer_monthly_report_incremental": (marts.customer_monthly_report_incremental, X.CUSTOMER_MONTHLY_SQL),
     "append_new_events": (marts.append_new_events, X.APPEND_EVENTS_SQL),
     "union_sources": (marts.union_sources_orders, X.UNION_SOURCES_SQL),
+    "full_reload_orders": (jobs.full_reload_orders, X.FULL_RELOAD_SQL),
+    "file_based_increments": (jobs.file_based_increments, X.FILE_BASED_SQL),
+    "add_partner_source": (jobs.add_partner_source, X.ADD_PARTNER_SQL),
 }
 
 # Jobs that run whole loads take longest; they are checked on the smallest scale only.
