@@ -115,6 +115,7 @@ def run_load(
     stop_before_log: bool = False,
     record_files: bool = False,
     staged_extract: DataFrame | None = None,
+    load_id: int | None = None,
 ) -> LoadResult:
     """Load already-extracted raw feed rows into the table of ``mapping``.
 
@@ -126,7 +127,8 @@ def run_load(
     table = mapping.table
     table_name = mapping.table_name
     started_at = started_at or now()
-    load_id = wh.log_state(source_id, table_name)[0]
+    if load_id is None:
+        load_id = wh.log_state(source_id, table_name)[0]
 
     if staged_extract is None:
         annotated = _stage_extract(wh, extracted, mapping, source_id, load_id)
@@ -179,7 +181,8 @@ def run_load(
     publish_run(wh, table_name, source_id, load_id, staged, replace_source, emptied)
     if record_files:
         wh.record_files(table_name, annotated.select("file_name"), load_id)
-    wh.append_log(record)
+    if not wh.is_logged(load_id):
+        wh.append_log(record)
     return result
 
 

@@ -225,6 +225,9 @@ class Warehouse:
             .first()[0]
         )
 
+    def is_logged(self, load_id: int) -> bool:
+        return len(self.load_log().where(F.col("load_id") == load_id).limit(1).collect()) > 0
+
     def has_loaded(self, source_id: str, table_name: str) -> bool:
         log = self.load_log().where((F.col("source_id") == source_id) & (F.col("table_name") == table_name))
         return len(log.limit(1).collect()) > 0

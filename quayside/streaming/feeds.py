@@ -17,6 +17,7 @@ committed micro-batch and never reprocesses or skips a file.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +27,7 @@ from quayside.plans import loads as L
 from quayside.sources.warehouse import Warehouse
 from quayside.specs import FeedMapping
 
-MAX_FILES_PER_BATCH = 200
+MAX_FILES_PER_BATCH = 500
 
 
 def feed_stream(spark: SparkSession, landing: str, mapping: FeedMapping, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -63,12 +64,30 @@ def start_upsert_stream(
             wh, batch, mapping, source_id,
             previous_watermark=wh.watermark(source_id, mapping.table_name),
             replace_on="order",
+            load_id=_batch_load_id(wh, f"{checkpoint.rstrip('/')}-loads", batch_id),
         )
 
     stream = feed_stream(wh.spark, landing, mapping, max_files)
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+def _batch_load_id(wh: Warehouse, registry: str, batch_id: int) -> int:
+    """The load_id of a micro-batch: allocated once, then reused if the batch is replayed.
+
+    A replayed batch (its effects written but the checkpoint not yet committed) therefore
+    rewrites the same staging and quarantine folders and finds its log row present.
+    """
+    path = f"{registry}/batch_id={batch_id}"
+    try:
+        return int(wh.spark.read.parquet(path).first()["load_id"])
+    except AnalysisException as exc:
+        if not (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
+            raise
+    load_id = wh.next_load_id()
+    wh.spark.createDataFrame([(load_id,)], "load_id bigint").coalesce(1).write.mode("overwrite").parquet(path)
+    return load_id
+
+
 def start_quarantine_stream(
     spark: SparkSession,
     landing: str,

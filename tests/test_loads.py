@@ -164,3 +164,15 @@ def test_file_based_loads_skip_processed_files(spark):
     third = L.load_new_files(wh, src, ORDERS_MAPPING, "partner")
     assert third.rows_read == 0
     assert [r.rev for r in wh.read_table("orders").where("source_id = 'partner'").collect()] == [2]
+
+
+def test_a_run_repeated_with_its_load_id_is_logged_once(spark):
+    wh = make_warehouse(spark)
+    src = spark.createDataFrame([feed_row("1", D(2024, 3, 1)), feed_row(None, D(2024, 3, 1))], ORDER_FEED_SCHEMA)
+    first = L.run_load(wh, src, ORDERS_MAPPING, "partner", replace_on="order", load_id=500)
+    table = partner(wh)
+    again = L.run_load(wh, src, ORDERS_MAPPING, "partner", replace_on="order", load_id=500)
+    assert first.load_id == again.load_id == 500
+    assert wh.load_log().where("load_id = 500").count() == 1
+    assert wh.read_quarantine("orders").count() == 1
+    assert partner(wh) == table
