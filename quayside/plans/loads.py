@@ -30,10 +30,12 @@ from quayside.sources.warehouse import LoadRecord, Warehouse, now
 from quayside.specs import WAREHOUSE_TABLES, FeedMapping
 
 
-# Largest number of batch keys broadcast to prune the stored rows before joining. Below it,
-# the stored rows of the source are filtered map-side by a broadcast semi-join (no shuffle
-# of the table); above it, the join falls back to a shuffle on the key.
-BROADCAST_KEYS_LIMIT = 20_000_000
+# Largest number of batch keys broadcast to prune the stored rows before joining. Keys are
+# single bigints, so at the limit the broadcast hash relation is about 2M x 16 bytes = 32 MB,
+# built once on the Spark driver and held by every executor. Below it, the stored rows of
+# the source are filtered map-side by a broadcast semi-join (no shuffle of the table); above
+# it, the join falls back to a shuffle on the key.
+BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 def prune_to_keys(stored: DataFrame, batch: DataFrame, key, batch_rows: int) -> DataFrame:

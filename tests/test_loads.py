@@ -75,6 +75,24 @@ def test_incremental_runs_equal_a_full_load_when_late_rows_fit_the_lookback(spar
     assert inc.watermark("partner", "orders") >= w1
 
 
+def test_batches_over_the_broadcast_limit_load_the_same_through_the_shuffle_join(spark, monkeypatch):
+    rows = [feed_row("1", D(2024, 3, 1)), feed_row("2", D(2024, 3, 2)), feed_row("1", D(2024, 3, 3), rev=2),
+            feed_row("3", D(2024, 3, 4), rev=1), feed_row("2", D(2024, 3, 2))]
+    src = spark.createDataFrame(rows, ORDER_FEED_SCHEMA)
+
+    def two_runs():
+        wh = make_warehouse(spark)
+        L.incremental_load(wh, src.where("rev = 1"), ORDERS_MAPPING, "partner", run_time=D(2024, 4, 1))
+        second = L.incremental_load(wh, src, ORDERS_MAPPING, "partner", run_time=D(2024, 4, 2))
+        return partner(wh), dict(second.changes)
+
+    broadcast = two_runs()
+    monkeypatch.setattr(L, "BROADCAST_KEYS_LIMIT", 0)
+    stored = spark.createDataFrame([(1,)], "order_id long")
+    assert L.prune_to_keys(stored, stored, ("order_id",), 1) is stored
+    assert two_runs() == broadcast
+
+
 def test_rerun_and_replay_change_nothing(spark):
     rows = [feed_row("1", D(2024, 3, 1)), feed_row("1", D(2024, 3, 2), rev=2), feed_row("2", D(2024, 3, 3))]
     src = spark.createDataFrame(rows, ORDER_FEED_SCHEMA)
