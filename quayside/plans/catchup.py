@@ -48,6 +48,17 @@ class CatchUpResult:
     watermark: _dt.datetime | None
 
 
+# Largest schedule (runs, and calendar days between the first and last watermark) whose
+# per-run watermarks are broadcast to the rows. Both tables grow with the schedule, not the
+# data: at the limit they hold about 100k timestamps (a few MB). A longer schedule joins
+# them by a shuffle on the run or day instead.
+SCHEDULE_BROADCAST_LIMIT = 100_000
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= SCHEDULE_BROADCAST_LIMIT else df
+
+
 def _ts(value: _dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
@@ -108,7 +119,7 @@ def catch_up(
     #    still extract a row form a prefix; its length is found per row with a dense
     #    calendar of watermark days (size: the schedule's time span) holding the sorted
     #    watermarks of each day and the number of runs on earlier days.
-    at_first = staged.join(F.broadcast(marks.select(F.col("k").alias("k_min"), "w_prev")), "k_min")
+    at_first = staged.join(_small(marks.select(F.col("k").alias("k_min"), "w_prev"), n_runs), "k_min")
     extracted = at_first.where(
         F.col("_change").isNull() | F.col("w_prev").isNull() | (F.col("_change") >= F.col("w_prev") - lookback_iv)
     ).drop("w_prev")
@@ -131,7 +142,8 @@ def catch_up(
             "n_before",
             F.coalesce(F.sum(F.size("ws")).over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
-        lookup = extracted.join(F.broadcast(days), threshold.cast("date") == F.col("d"), "left")
+        days = _small(days, max(n_runs, (hi - lo).days + 1))
+        lookup = extracted.join(days, threshold.cast("date") == F.col("d"), "left")
         runs_ok = (
             F.when(F.col("_change").isNull(), F.lit(n_runs))
             .when(threshold.cast("date") > F.lit(hi), F.lit(n_runs))

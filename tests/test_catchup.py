@@ -5,6 +5,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
+from quayside.plans import catchup as C
 from quayside.plans import expected as X
 from quayside.plans import jobs
 from tests.conftest import duck
@@ -42,6 +43,17 @@ def test_catch_up_equals_daily_runs(spark, data_root, scale):
     assert got == want
 
 
+def test_catch_up_without_schedule_broadcast(spark, data_root, monkeypatch):
+    """A schedule above the broadcast limit joins its watermarks by a shuffle, same result."""
+    monkeypatch.setattr(C, "SCHEDULE_BROADCAST_LIMIT", 0)
+    tables = data_root / "odd"
+    rows = duck(tables).execute(X.ORDERS + "SELECT * FROM valid_orders").df()
+    want = replay_daily_runs(rows, jobs.CATCHUP_FIRST_RUN, jobs.CATCHUP_LAST_RUN)
+    got_rows = jobs.daily_catchup_loads(spark, str(tables)).collect()
+    got = {r.order_id: (pd.Timestamp(r.changed_at), r.rev, r.status, float(r.total)) for r in got_rows}
+    assert got == want
+
+
 def replay_run_counts(checked: pd.DataFrame, first: dt.datetime, last: dt.datetime) -> list:
     """Rows read, valid and rejected, and the watermark, of every daily run, run by run."""
     out, mark = [], None
