@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import byte_pairs, language_mixture, main_text
+from quayside.llm import abuse_grammar, byte_pairs, language_mixture, main_text, paragraph_sketch
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,26 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.extract_main_text(table(spark, tables_dir, "pages"), ["page_id", "url"])
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels outside fold 2 of 4."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").where(fold(4) != 2)
+    model = abuse_grammar.learn_toxicity(docs, labels, ["doc_id"])
+    scored = abuse_grammar.score_toxicity(docs, model, ["doc_id"])
+    return scored.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint against that of an edited version and that of the next document.
+
+    The edited version has the last third of its characters replaced by the beginning of the
+    next document, in descending order of id.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = paragraph_sketch.with_next(docs, "doc_id", "text").withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = F.floor(F.col("n_chars") / 3).cast("int")
+    edited = F.concat(F.left(F.col("text"), F.col("n_chars").cast("int") - cut), F.left(F.col("next_text"), cut))
+    found = paragraph_sketch.compare_fingerprints(pairs.withColumn("edited_text", edited), "text", {"edited": "edited_text", "next": "next_text"})
+    return found.select("doc_id", "n_chars", hex_digest(F.col("edited_text")).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
