@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import abuse_grammar, byte_pairs, language_mixture, main_text, paragraph_sketch
+from quayside.llm import (
+    abuse_grammar,
+    byte_pairs,
+    context_mixing,
+    language_mixture,
+    main_text,
+    paragraph_sketch,
+    repeated_bytes,
+    repeated_passages,
+)
+from quayside.llm.shared_windows import key_of
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +78,32 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited = F.concat(F.left(F.col("text"), F.col("n_chars").cast("int") - cut), F.left(F.col("next_text"), cut))
     found = paragraph_sketch.compare_fingerprints(pairs.withColumn("edited_text", edited), "text", {"edited": "edited_text", "next": "next_text"})
     return found.select("doc_id", "n_chars", hex_digest(F.col("edited_text")).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def _removed_units() -> Column:
+    return F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    found = repeated_passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return found.select(key_of(F.col("place")).alias("doc_id"), F.col("n_units").alias("n_words"), _removed_units().alias("n_removed"), hex_digest(F.col("kept")).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred earlier."""
+    found = repeated_bytes.remove_repeated_bytes(table(spark, tables_dir, "documents"))
+    return found.select(
+        key_of(F.col("place")).alias("doc_id"),
+        F.col("n_units").alias("n_bytes"),
+        _removed_units().alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        hex_digest(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from those outside fold 2 of 7."""
+    docs = table(spark, tables_dir, "documents")
+    scored = context_mixing.score_texts(docs, docs.where(F.coalesce(fold(7) != 2, F.lit(True))))
+    return scored.withColumn("held_out", F.coalesce(fold(7) == 2, F.lit(False)))
