@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.words import extended_schema
+
 #: Symbols that words are read as.
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 
@@ -212,5 +214,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keys: list[str], text:
             yield pa.record_batch([*(batch.column(n) for n in names), pa.array(scores, pa.float64())], names=[*names, "score"])
 
     rows = docs.select(*[F.col(k) for k in keys], F.col(text).alias("scored_text"))
-    types = dict(rows.dtypes)
-    return rows.mapInArrow(score, ", ".join([*(f"`{k}` {types[k]}" for k in keys), "score double"]))
+    return rows.mapInArrow(score, extended_schema(rows, ["scored_text"], "score double"))

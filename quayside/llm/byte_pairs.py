@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.words import list_column
+from quayside.llm.words import extended_schema, list_column
 
 #: Splits a text into pre-tokens; merges never cross them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,15 +154,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                lists = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in part.column("text")]
+                lists = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in part.column("encoded_text")]
                 first = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
                 ids = list_column(np.concatenate(lists), first, pa.int32())
-                names = [n for n in part.schema.names if n != "text"]
+                names = [n for n in part.schema.names if n != "encoded_text"]
                 yield pa.record_batch([*(part.column(n) for n in names), ids], names=[*names, "token_ids"])
 
-    rows = docs.select(*[F.col(k) for k in keys], F.col(text).alias("text"))
-    types = dict(rows.dtypes)
-    return rows.mapInArrow(encode, ", ".join([*(f"`{k}` {types[k]}" for k in keys), "token_ids array<int>"]))
+    rows = docs.select(*[F.col(k) for k in keys], F.col(text).alias("encoded_text"))
+    return rows.mapInArrow(encode, extended_schema(rows, ["encoded_text"], "token_ids array<int>"))
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -178,7 +177,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 decoded = [b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids]
                 yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, ", ".join([*(f"`{k}` {kind}" for k, kind in encoded.dtypes), "decoded binary"]))
+    return encoded.mapInArrow(decode, extended_schema(encoded, [], "decoded binary"))
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> str:

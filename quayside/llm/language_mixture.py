@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.words import LOWER, blocks
+from quayside.llm.words import LOWER, blocks, extended_schema
 
 BUCKETS = 2048
 UNDETERMINED = "und"
@@ -122,12 +122,12 @@ def _identifier(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], It
         for batch in batches:
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
             letters = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
-            for first, last, data, offsets in blocks(batch.column("text")) if model.languages else ():
+            for first, last, data, offsets in blocks(batch.column("identified_text")) if model.languages else ():
                 share = mixture(trigram_counts(data, offsets), model.probabilities)
                 best[first:last], score[first:last] = share.argmax(axis=1), share.max(axis=1)
             best[~letters], score[~letters] = len(names) - 1, 0
-            kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name not in ("text", "has_letter")]
-            fields = [name for name in batch.schema.names if name not in ("text", "has_letter")]
+            kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name not in ("identified_text", "has_letter")]
+            fields = [name for name in batch.schema.names if name not in ("identified_text", "has_letter")]
             yield pa.record_batch([*kept, pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1))], names=[*fields, "lang_pred", "score"])
 
     return identify
@@ -139,6 +139,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keys: list[str], t
     `lang_pred` is `und`, with score 0, for a text that is NULL or has no letter, and for every
     text when the model knows no language. Repeated rows are predicted one by one.
     """
-    rows = docs.select(*[F.col(k) for k in keys], F.col(text).alias("text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    types = dict(rows.dtypes)
-    return rows.mapInArrow(_identifier(model), ", ".join([*(f"`{k}` {types[k]}" for k in keys), "lang_pred string", "score double"]))
+    rows = docs.select(*[F.col(k) for k in keys], F.col(text).alias("identified_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    return rows.mapInArrow(_identifier(model), extended_schema(rows, ["identified_text", "has_letter"], "lang_pred string, score double"))

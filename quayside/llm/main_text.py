@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.words import extended_schema
+
 #: Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never article text.
@@ -184,5 +186,4 @@ def extract_main_text(pages: DataFrame, keys: list[str], html: str = "html") ->
             yield pa.record_batch([*(batch.column(n) for n in names), pa.array(texts, pa.string())], names=[*names, "text"])
 
     rows = pages.select(*[F.col(k) for k in keys], F.col(html).alias("page_html"))
-    types = dict(rows.dtypes)
-    return rows.mapInArrow(extract, ", ".join([*(f"`{k}` {types[k]}" for k in keys), "text string"]))
+    return rows.mapInArrow(extract, extended_schema(rows, ["page_html"], "text string"))

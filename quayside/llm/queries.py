@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from quayside.llm import (
     abuse_grammar,
+    benchmark_overlap,
     byte_pairs,
     context_mixing,
     language_mixture,
     main_text,
+    near_duplicates,
     paragraph_sketch,
     repeated_bytes,
     repeated_passages,
 )
-from quayside.llm.shared_windows import key_of
+from quayside.llm.shared_windows import key_of, keyed_texts
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -107,3 +109,19 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     scored = context_mixing.score_texts(docs, docs.where(F.coalesce(fold(7) != 2, F.lit(True))))
     return scored.withColumn("held_out", F.coalesce(fold(7) == 2, F.lit(False)))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and the one document kept of each."""
+    texts = keyed_texts(table(spark, tables_dir, "documents"), "doc_id", "text")
+    found = near_duplicates.near_duplicate_groups(texts, size=4)
+    return found.select(key_of(F.col("place")).alias("doc_id"), "n_shingles", key_of(F.col("component")).alias("component_id"), (F.col("place") == F.col("component")).alias("kept"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document: which item, where, and how many words are equal."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = benchmark_overlap.find_overlaps(docs, table(spark, tables_dir, "benchmark"))
+    return found.select("carried.doc_id", F.explode("overlaps").alias("o")).select(
+        "doc_id", "o.item_id", F.col("o.start").alias("first_word"), (F.col("o.end") - F.col("o.start")).alias("n_words"), F.col("o.equal").alias("n_equal")
+    )

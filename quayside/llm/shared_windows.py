@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.words import BYTE_VALUES, blocks, column_bytes, prefix_sums, run_hashes, split_words
+from quayside.llm.words import BYTE_VALUES, blocks, column_bytes, extended_schema, prefix_sums, run_hashes, split_words
 
 #: What a text is told about one of its tiles.
 ALONE, COPIED, COMPARED = 0, 1, 2
@@ -213,7 +213,7 @@ def without_repeats(texts: DataFrame, units: Units, first_stays: bool, compare:
                 )
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _whole_buckets(batches):
+        for part in whole_buckets(batches, "minimiser"):
             column = {n: part.column(n).to_numpy() for n in ("minimiser", "place", "twin", "start")}
             copied = part.column("copied").to_numpy(zero_copy_only=False)
             tile, window = compare(part.column("packed").to_pylist(), copied, column["place"], column["start"]).T
@@ -256,8 +256,7 @@ def without_repeats(texts: DataFrame, units: Units, first_stays: bool, compare:
             )
 
     joined = texts.join(told, ["place", "twin"], "left")
-    columns = [f"`{name}` {kind}" for name, kind in joined.dtypes if name not in ("found", "text")]
-    return joined.mapInArrow(cut, ", ".join([*columns, "kept binary", "n_units long", "removed array<struct<start:int,end:int>>"]))
+    return joined.mapInArrow(cut, extended_schema(joined, ["found", "text"], "kept binary, n_units long, removed array<struct<start:int,end:int>>"))
 
 
 def _covered(n: int, length: int, start: np.ndarray, windows: np.ndarray, kind: np.ndarray, first_stays: bool) -> list[dict[str, int]]:
@@ -283,8 +282,8 @@ def _covered(n: int, length: int, start: np.ndarray, windows: np.ndarray, kind:
     return out
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
-    """Regroups rows sorted by minimiser so that none of its buckets is split."""
+def whole_buckets(batches: Iterator[pa.RecordBatch], by: str, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Regroups rows that are sorted by a column so that equal values stay together."""
     held: list[pa.RecordBatch] = []
     count = 0
     for batch in batches:
@@ -293,8 +292,8 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Ite
         if count < rows:
             continue
         together = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        key = together.column("minimiser").to_numpy()
-        cut = int(np.searchsorted(key == key[-1], True))
+        key = together.column(by).to_numpy()
+        cut = int(np.argmax(key == key[-1]))
         if cut:
             yield together.slice(0, cut)
             together = together.slice(cut)

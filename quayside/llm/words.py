@@ -15,6 +15,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 
@@ -134,3 +136,8 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 def list_column(values: np.ndarray, first: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column whose row i holds values[first[i]:first[i + 1]]."""
     return pa.LargeListArray.from_arrays(pa.array(first, pa.int64()), pa.array(values, kind)).cast(pa.list_(kind))
+
+
+def extended_schema(rows: DataFrame, without: list[str], added: str) -> StructType:
+    """The columns of `rows` but for some, followed by those of a DDL string."""
+    return StructType([*(field for field in rows.schema.fields if field.name not in without), *StructType.fromDDL(added).fields])
