@@ -1,53 +1,17 @@
-"""Distinct counts with a bounded relative error at every group size.
-
-HyperLogLog++ (``approx_count_distinct``) has a small relative error on large groups but
-can miss by one on groups of a few dozen values, which is a large relative error there.
-``bounded_distinct`` takes the sketch estimate for every group and replaces it with an
-exact count where the estimate is below ``exact_below``. Exact counting is cheap exactly
-there: those groups hold few distinct values, and only their rows take part (a left-semi
-join against the small set of such groups).
-"""
+"""Distinct counts estimated from one sketch per group, in one pass."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RSD = 0.01
-EXACT_BELOW = 5000
+SKETCH_BITS = 14
+
 
+def estimated_distinct(value: Column) -> Column:
+    """Aggregate: distinct non-NULL values within about one percent, exact for small groups.
 
-def bounded_distinct(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    name: str = "approx_distinct",
-    rsd: float = RSD,
-    exact_below: int = EXACT_BELOW,
-    extra: Sequence = (),
-) -> DataFrame:
-    """Per group: row count ``rows``, any ``extra`` aggregates, and an estimate of distinct non-NULL ``value``s."""
-    groups = list(groups)
-    estimates = df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("rows"), *extra, F.approx_count_distinct(value, rsd).alias("_est")
-    )
-    small = estimates.where(F.col("_est") < exact_below).select(*groups)
-    exact = (
-        df.join(small, groups, "left_semi")
-        .where(F.col(value).isNotNull())
-        .select(*groups, value)
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimates.join(exact, groups, "left").select(
-        *groups,
-        "rows",
-        *[c for c in estimates.columns if c not in (*groups, "rows", "_est")],
-        F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_est"))
-        .cast("double")
-        .alias(name),
-    )
+    The prefix makes empty text count, which the sketch would otherwise skip.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("x"), value.cast("string")), SKETCH_BITS)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")

@@ -116,6 +116,7 @@ def run_load(
     started_at: _dt.datetime | None = None,
     stop_before_log: bool = False,
     record_files: bool = False,
+    append_only: bool = False,
     staged_extract: DataFrame | None = None,
     load_id: int | None = None,
 ) -> LoadResult:
@@ -125,6 +126,7 @@ def run_load(
     ``'order'`` also lets the tie rule decide between equal versions (used where arrival
     order must not matter). ``replace_source`` rebuilds all partitions of the source from
     the batch; ``only_partition`` restricts the batch to one partition (a backfill).
+    ``append_only`` adds rows with new keys and never changes a stored one.
     """
     table = mapping.table
     table_name = mapping.table_name
@@ -149,11 +151,11 @@ def run_load(
     order = mapping.version if replace_on == "version" else (*mapping.version, *mapping.tie_break)
     parts = [c for c in table.partition_by if c != "source_id"]
     matching = prune_to_keys(current, batch, mapping.key, rows_valid)
-    classified = wh.stage(
-        classify_changes(batch, matching, mapping.key, order, carry=[*parts, "load_id"]),
-        load_id,
-        "batch",
-    )
+    classified = classify_changes(batch, matching, mapping.key, order, carry=[*parts, "load_id"])
+    if append_only:
+        known = F.when(F.col(CHANGE_TYPE) == "update", "unchanged").otherwise(F.col(CHANGE_TYPE))
+        classified = classified.withColumn(CHANGE_TYPE, known)
+    classified = wh.stage(classified, load_id, "batch")
     changes, touched = _change_summary(classified, table.partition_by)
 
     if replace_source or only_partition:
@@ -163,6 +165,9 @@ def run_load(
         ).select(*table.columns)
         staged = wh.stage(new_rows, load_id, "table", table.partition_by)
         touched = staged_partitions(staged, table)
+        if only_partition:  # rewritten even if the feed has no row left for it
+            requested = {"source_id": source_id, **only_partition}
+            touched = sorted({*touched, tuple(requested[c] for c in table.partition_by)}, key=str)
     else:
         staged = wh.stage(
             _new_contents(current, classified, table, touched, rows_valid), load_id, "table", table.partition_by
@@ -174,6 +179,9 @@ def run_load(
     record = LoadRecord(
         load_id, source_id, table_name, watermark, rows_read, rows_valid, rows_read - rows_valid, started_at, now()
     )
+    wh.spark.createDataFrame([(replace_source, record_files)], "replace_source boolean, record_files boolean").coalesce(
+        1
+    ).write.mode("overwrite").parquet(wh.stage_path(load_id, "run"))
     wh.stage_log(record)
     result = LoadResult(
         load_id, source_id, table_name, rows_read, rows_valid, rows_read - rows_valid, watermark, changes, touched
@@ -182,7 +190,7 @@ def run_load(
         return result
     publish_run(wh, table_name, source_id, load_id, staged, replace_source, emptied)
     if record_files:
-        wh.record_files(table_name, annotated.select("file_name"), load_id)
+        wh.record_files(source_id, table_name, annotated.select("file_name"), load_id)
     if not wh.is_logged(load_id):
         wh.append_log(record)
     return result
@@ -214,11 +222,20 @@ def resume_pending(wh: Warehouse) -> list[int]:
 
     The staged output is published again rather than recomputed from a target that the
     stopped run may have half rewritten; dynamic partition overwrite makes this idempotent.
+    A full reload again replaces all partitions of its source, a file-based run again records
+    its files, and a run followed by a logged later one is left alone (see ``pending_runs``).
     """
     done = []
     for record in wh.pending_runs():
         staged = wh.read_staged(record.load_id, "table", WAREHOUSE_TABLES[record.table_name].schema)
-        wh.publish(record.table_name, staged, _staged_emptied(wh, record.load_id))
+        run = wh.staged(record.load_id, "run").first()
+        publish_run(
+            wh, record.table_name, record.source_id, record.load_id, staged, run["replace_source"],
+            _staged_emptied(wh, record.load_id),
+        )
+        if run["record_files"]:
+            files = wh.staged(record.load_id, "extract").select("file_name")
+            wh.record_files(record.source_id, record.table_name, files, record.load_id)
         wh.append_log(record)
         done.append(record.load_id)
     return done
@@ -262,10 +279,6 @@ def _typed_value(text: str, dtype: str):
     return int(text) if dtype in ("int", "bigint") else text
 
 
-def _distinct_partitions(df: DataFrame, partition_by: tuple[str, ...]) -> list[tuple]:
-    return [tuple(r) for r in df.select(*partition_by).distinct().collect()]
-
-
 def partition_filter(partition_by: tuple[str, ...], touched: list[tuple]):
     if not touched:
         return F.lit(False)
@@ -300,12 +313,13 @@ def add_source(
     *,
     upper: _dt.datetime | str | None = None,
     started_at: _dt.datetime | None = None,
+    append_only: bool = False,
 ) -> LoadResult:
     """Bring a new source's rows into an existing table; other sources' rows stay as they are."""
     if wh.has_loaded(source_id, mapping.table_name):
         raise SourceAlreadyLoaded(f"{source_id} is already loaded into {mapping.table_name}")
     extracted = extract_increment(feed, mapping.change_column, None, upper=upper)
-    return run_load(wh, extracted, mapping, source_id, started_at=started_at)
+    return run_load(wh, extracted, mapping, source_id, started_at=started_at, append_only=append_only)
 
 
 def plan_increment(
@@ -356,7 +370,7 @@ def load_new_files(
     the result independent of the order in which files are processed. The processed file
     names are recorded with the run's load_id, so a rerun skips them.
     """
-    pending = feed.join(wh.processed_files(mapping.table_name).select("file_name"), "file_name", "left_anti")
+    pending = feed.join(wh.processed_files(source_id, mapping.table_name).select("file_name"), "file_name", "left_anti")
     if last_file is not None:
         pending = pending.where(F.col("file_name") <= F.lit(last_file))
     pending = pending.select(*mapping.feed_columns)
@@ -377,13 +391,15 @@ def incremental_load(
     arrival_column: str | None = "received_at",
     strict_after_watermark: bool = False,
     stop_before_log: bool = False,
+    append_only: bool = False,
 ) -> LoadResult:
     """Load what is new since the last run: ``W - lookback <= change <= run_time`` or NULL.
 
     ``W`` is the logged watermark of the source and table (none: load everything up to
     ``run_time``). With ``arrival_column`` only rows that had arrived before ``run_time``
     are visible, as they would be for a run at that time. The lookback defaults to the
-    source spec's.
+    source spec's. A watermark later than the start of the run that logged it came from a
+    change time in the future; the extract then starts from that run's start.
     """
     if lookback is None:
         lookback = _dt.timedelta(days=int(wh.spec(source_id, mapping.table_name)["lookback_days"]))
@@ -399,18 +415,22 @@ def incremental_load(
                & (F.col(col) <= F.lit(str(run_time)).cast("timestamp_ntz")))
         )
     else:
-        extracted = extract_increment(seen, col, watermark, lookback, run_time)
+        started = wh.last_started(source_id, mapping.table_name) if watermark is not None else None
+        since = watermark if started is None else min(watermark, started)
+        extracted = extract_increment(seen, col, since, lookback, run_time)
     return run_load(
         wh, extracted, mapping, source_id, previous_watermark=watermark, started_at=run_time,
-        stop_before_log=stop_before_log,
+        stop_before_log=stop_before_log, append_only=append_only,
     )
 
 
-def full_reload(wh: Warehouse, feed: DataFrame, mapping: FeedMapping, source_id: str) -> LoadResult:
+def full_reload(
+    wh: Warehouse, feed: DataFrame, mapping: FeedMapping, source_id: str, *, stop_before_log: bool = False
+) -> LoadResult:
     """Rebuild every partition of the source from the whole feed."""
     return run_load(
         wh, feed, mapping, source_id, previous_watermark=wh.watermark(source_id, mapping.table_name),
-        replace_on="order", replace_source=True,
+        replace_on="order", replace_source=True, stop_before_log=stop_before_log,
     )
 
 

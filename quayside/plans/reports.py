@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.distinct import bounded_distinct
+from quayside.functions.distinct import estimated_distinct
 from quayside.functions.order_stats import kth_smallest
 from quayside.functions.parsing import strip
 from quayside.operators.changes import extract_increment, ts_literal
@@ -203,8 +203,15 @@ def change_time_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_time_tie_list(feed(spark, tables_dir, ORDERS_MAPPING))
 
 
+def _micros(time):
+    """Microseconds since 1970 of a timestamp without zone, whatever the session's time zone is."""
+    day = F.unix_date(time.cast("date")).cast("bigint") * 86_400
+    seconds = F.date_part(F.lit("SECOND"), time) * 1_000_000
+    return (day + F.hour(time) * 3_600 + F.minute(time) * 60) * 1_000_000 + seconds.cast("bigint")
+
+
 def _seconds_between(start: str, end: str):
-    return F.expr(f"timestampdiff(SECOND, {start}, {end})").cast("bigint")
+    return F.floor((_micros(F.col(end)) - _micros(F.col(start))) / 1_000_000).cast("bigint")
 
 
 def late_rows(order_feed: DataFrame, lookback: _dt.timedelta = PARTNER_LOOKBACK) -> DataFrame:
@@ -283,33 +290,28 @@ def profile_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_profile(feed(spark, tables_dir, ORDERS_MAPPING))
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profile(df: DataFrame) -> DataFrame:
     """Per column: exact NULL count and a distinct estimate within a few percent.
 
-    Cells are melted to (column, text) pairs and counted per column with
-    ``bounded_distinct``: a HyperLogLog++ sketch per column, exact for columns whose
-    estimate is small. Text compares exactly; other types compare by their text form,
-    which is one-to-one for the feed's timestamp and integer columns.
+    One aggregation holds a sketch per column. Text compares exactly; other types compare by
+    their text form, which is one-to-one for the feed's timestamp and integer columns.
     """
-    cells = _melt_to_text(df).select("column_name", "value")
-    nulls = F.count(F.when(F.col("value").isNull(), 1)).alias("nulls")
-    counted = bounded_distinct(cells, ["column_name"], "value", rsd=rsd, extra=[nulls])
-    order = {c: i for i, c in enumerate(df.columns)}
-    positions = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
-    return (
-        counted.select("column_name", "nulls", "approx_distinct")
-        .orderBy(positions[F.col("column_name")])
-    )
+    profile = [
+        F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("nulls"), estimated_distinct(F.col(c)).alias("approx_distinct"))
+        for c in df.columns
+    ]
+    return df.agg(F.array(*profile).alias("columns")).select(F.inline("columns"))
 
 
 def approx_distinct_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_profile(feed(spark, tables_dir, ORDERS_MAPPING))
 
 
-def daily_distinct_clients(order_feed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_distinct_clients(order_feed: DataFrame) -> DataFrame:
     """Per arrival day: exact row count and distinct client numbers within a few percent."""
-    days = order_feed.select(F.col("received_at").cast("date").alias("received_date"), "client_no")
-    return bounded_distinct(days, ["received_date"], "client_no", "approx_clients", rsd)
+    return order_feed.groupBy(F.col("received_at").cast("date").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("rows"), estimated_distinct(F.col("client_no")).alias("approx_clients")
+    )
 
 
 def approx_daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,7 +494,9 @@ def monthly_customer_report(wh_orders: DataFrame, wh_products: DataFrame) -> Dat
         .agg(F.min(F.struct((-F.col("n")).alias("neg"), "category")).alias("_top"))
         .select(*group, F.col("_top.category").alias("top_category"))
     )
-    avg = F.when(F.col("_live") > 0, F.round(F.col("spent") / F.col("_live"), 2)).cast("decimal(38,2)")
+    # Whole cents divided with a remainder: a decimal quotient would be rounded twice.
+    cents = F.expr("(2 * cast(abs(spent) * 100 as decimal(30,0)) + _live) div (2 * _live) * cast(sign(spent) as bigint)")
+    avg = F.when(F.col("_live") > 0, cents.cast("decimal(30,0)") * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(38,2)")
     return base.join(favourite, group, "left").select(
         *group, "orders", "spent", avg.alias("avg_order"), "done", "open", "cancelled", "top_category"
     )
@@ -555,7 +559,7 @@ def log_audit(load_log: DataFrame) -> DataFrame:
 
 
 def _whole_hours(start, end):
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    micros = _micros(end) - _micros(start)
     return ((micros - F.pmod(micros, F.lit(3_600_000_000))) / 3_600_000_000).cast("bigint")
 
 

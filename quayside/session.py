@@ -23,7 +23,7 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is set only if none is configured."""
+    """The session's checkpoint folder; a fresh local one is set only in local mode without any."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -32,6 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
     return sc.getCheckpointDir()
 

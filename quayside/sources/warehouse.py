@@ -36,7 +36,7 @@ from quayside.specs import (
 )
 
 
-PROCESSED_SCHEMA = "table_name string, file_name string, load_id bigint"
+PROCESSED_SCHEMA = "source_id string, table_name string, file_name string, load_id bigint"
 
 
 @dataclass(frozen=True)
@@ -225,6 +225,11 @@ class Warehouse:
             .first()[0]
         )
 
+    def last_started(self, source_id: str, table_name: str) -> _dt.datetime | None:
+        """When the latest logged run of a source and table started."""
+        mine = (F.col("source_id") == source_id) & (F.col("table_name") == table_name)
+        return self.load_log().where(mine).agg(F.max("started_at")).first()[0]
+
     def is_logged(self, load_id: int) -> bool:
         return len(self.load_log().where(F.col("load_id") == load_id).limit(1).collect()) > 0
 
@@ -255,20 +260,31 @@ class Warehouse:
             raise
 
     def pending_runs(self) -> list[LoadRecord]:
-        """Runs whose output is fully staged but whose log row was never written."""
-        pending = self._staged_log().join(self.load_log().select("load_id"), "load_id", "left_anti")
+        """Runs whose output is fully staged but was never logged, and that no later run replaced.
+
+        A later run of the same table started from the same watermark, so it has loaded what
+        the stopped run would have; publishing the older staged partitions would undo it.
+        """
+        latest = self.load_log().groupBy("table_name").agg(F.max("load_id").alias("latest"))
+        pending = (
+            self._staged_log()
+            .join(latest, "table_name", "left")
+            .where(F.col("latest").isNull() | (F.col("load_id") > F.col("latest")))
+            .drop("latest")
+            .select(*LOAD_LOG_SCHEMA.fieldNames())
+        )
         return [LoadRecord(**r.asDict()) for r in pending.orderBy("load_id").collect()]
 
     # ------------------------------------------------------- processed files
-    def processed_files(self, table_name: str) -> DataFrame:
-        """Delivery files already loaded into a table, with the load_id that loaded them."""
+    def processed_files(self, source_id: str, table_name: str) -> DataFrame:
+        """Delivery files of a source already loaded into a table, with the load_id that loaded them."""
         files = self._read_or_empty(self._path("processed_files"), PROCESSED_SCHEMA)
-        return files.where(F.col("table_name") == table_name).select("file_name", "load_id")
+        return files.where((F.col("source_id") == source_id) & (F.col("table_name") == table_name)).select("file_name", "load_id")
 
-    def record_files(self, table_name: str, files: DataFrame, load_id: int) -> None:
+    def record_files(self, source_id: str, table_name: str, files: DataFrame, load_id: int) -> None:
         (
             files.select("file_name").distinct()
-            .select(F.lit(table_name).alias("table_name"), "file_name", F.lit(load_id).cast("bigint").alias("load_id"))
+            .select(F.lit(source_id).alias("source_id"), F.lit(table_name).alias("table_name"), "file_name", F.lit(load_id).cast("bigint").alias("load_id"))
             .write.mode("append").parquet(self._path("processed_files"))
         )
 
