@@ -21,6 +21,8 @@ STORED_WIDTH = 8
 #: A paragraph is a line; in longer lines, one ends with the first sentence after so many characters.
 PARAGRAPH_CHARS = 120
 ROUNDS = 40
+#: Digests of both texts per group when larger tables are built.
+GROUP_DIGESTS = 10
 
 _PARAGRAPH = rf"[^\n]{{1,{PARAGRAPH_CHARS}}}(?:[^\n.!?]*[.!?]*)"
 
@@ -30,6 +32,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _with_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """`withColumns` whose values are computed once per row, however often later columns use them."""
+    return rows.select(*(c for c in rows.columns if c not in columns), F.inline(F.array(F.struct(*(v.alias(k) for k, v in columns.items())))))
+
+
 def _check(digest: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(digest, F.lit(7)), 32)
 
@@ -99,35 +106,44 @@ def differing(left: Column, right: Column, width: Column) -> Column:
             return F.when(table == 0, x["at0"]).when(table == 1, x["at1"]).otherwise(x["at2"]) == i - table * width
 
         left_over = _let(placed, lambda p: F.transform(state["cells"], lambda cell, i: _let(F.filter(p, lambda x: here(x, i)), lambda own: without(cell, own))))
-        return F.struct(left_over.alias("cells"), F.concat(state["found"], single).alias("found"))
+        return F.struct(left_over.alias("cells"), F.concat(state["found"], single).alias("found"), F.lit(False).alias("stuck"))
 
     def peel(state: Column, _: Column) -> Column:
         single = F.array_distinct(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["digest"]) == c["check"])))
-        return _let(single, lambda s: F.when(F.size(s) == 0, state).otherwise(take_out(state, s)))
+        stuck = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("stuck"))
+        return F.when(state["stuck"], state).otherwise(_let(single, lambda s: F.when(F.size(s) == 0, stuck).otherwise(take_out(state, s))))
 
-    peeled = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(cells.alias("cells"), no_digests.alias("found")), peel)
+    peeled = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(cells.alias("cells"), no_digests.alias("found"), F.lit(False).alias("stuck")), peel)
     return _let(
         peeled,
         lambda p: F.when(~F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["digest"] != 0)), F.transform(p["found"], lambda c: c["digest"])),
     )
 
 
-def likeness(left: Column, right: Column, left_cells: Column, right_cells: Column) -> Column:
-    """Common paragraphs as a share of all paragraphs of two texts, from their fingerprints.
+def add_likeness(rows: DataFrame, name: str, left: str, right: str, left_cells: str, right_cells: str) -> DataFrame:
+    """Adds `name`: common paragraphs as a share of all paragraphs of two texts, from their fingerprints.
 
-    `left` and `right` are the paragraph digests, from which larger tables are built if the
-    stored fingerprints differ in too many paragraphs. Two texts without paragraphs are alike.
+    `left` and `right` name the paragraph digests, from which larger tables are built if the
+    stored fingerprints differ in too many paragraphs. Digests are then dealt into groups with
+    tables of their own, so that work grows in proportion to the texts. Should even the second,
+    larger attempt fail, the digests are compared directly. Two texts without paragraphs are alike.
     """
     total = F.size(left) + F.size(right)
+    rows = rows.withColumn("_of", F.greatest(F.ceil(total / GROUP_DIGESTS), F.lit(1)).cast("long"))
+    rows = _with_once(rows, {"_apart": F.size(differing(F.col(left_cells), F.col(right_cells), F.lit(STORED_WIDTH).cast("long")))})
+    for factor in (2, 5):
+        rows = rows.withColumn("_width", (F.ceil(total * factor / F.col("_of") / 3) + 5).cast("long"))
 
-    def retry(factor: int) -> Column:
-        width = (F.ceil(total * factor / 3) + 5).cast("long")
-        return _let(width, lambda w: F.size(differing(sketch(left, w), sketch(right, w), w)))
+        def apart_in(group: Column) -> Column:
+            own = [F.filter(side, lambda d: F.pmod(d, F.col("_of")) == group) for side in (left, right)]
+            width = F.col("_width")
+            return F.size(differing(sketch(own[0], width), sketch(own[1], width), width))
 
-    apart = F.size(differing(left_cells, right_cells, F.lit(STORED_WIDTH).cast("long")))
-    exact = F.size(F.array_except(left, right)) + F.size(F.array_except(right, left))
-    found = _let(apart, lambda a: F.when(a >= 0, a).otherwise(_let(retry(2), lambda b: F.when(b >= 0, b).otherwise(_let(retry(5), lambda c: F.when(c >= 0, c).otherwise(exact))))))
-    return F.when(total == 0, 1.0).otherwise(_let(found, lambda d: (total - d) / (total + d)))
+        groups = F.when(F.col("_apart").isNull(), F.transform(F.sequence(F.lit(0).cast("long"), F.col("_of") - 1), apart_in))
+        rows = _with_once(rows, {"_apart": F.coalesce("_apart", F.aggregate(groups, F.lit(0), lambda a, n: a + n))})
+    apart = F.coalesce("_apart", F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)))
+    likeness = F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart))
+    return rows.withColumn(name, likeness).drop("_of", "_apart", "_width")
 
 
 def with_next(docs: DataFrame, order: str, text: str, rows_per_group: int = 2000, most_groups: int = 10_000) -> DataFrame:
@@ -164,8 +180,9 @@ def compare_fingerprints(versions: DataFrame, text: str, others: dict[str, str])
     """
     width = F.lit(STORED_WIDTH).cast("long")
     prefixes = {"": text, **{f"{p}_": c for p, c in others.items()}}
-    rows = versions.withColumns({f"_{p}digests": paragraph_digests(F.col(c)) for p, c in prefixes.items()})
-    rows = rows.withColumns({f"_{p}cells": sketch(F.col(f"_{p}digests"), width) for p in prefixes})
-    rows = rows.withColumns({f"near_{p}": likeness(F.col("_digests"), F.col(f"_{p}_digests"), F.col("_cells"), F.col(f"_{p}_cells")) for p in others})
+    rows = _with_once(versions, {f"_{p}digests": paragraph_digests(F.col(c)) for p, c in prefixes.items()})
+    rows = _with_once(rows, {f"_{p}cells": sketch(F.col(f"_{p}digests"), width) for p in prefixes})
+    for p in others:
+        rows = add_likeness(rows, f"near_{p}", "_digests", f"_{p}_digests", "_cells", f"_{p}_cells")
     rows = rows.withColumns({f"{p}fingerprint": fingerprint_text(F.col(f"_{p}cells")) for p in prefixes})
     return rows.drop(*(f"_{p}{part}" for p in prefixes for part in ("digests", "cells")))
