@@ -25,7 +25,7 @@ from quayside.llm.words import blocks, mix, shingles, split_words
 from quayside.session import checkpoint_dir
 
 SLOTS, BAND = 64, 3
-#: A bucket is compared in blocks of so many signatures, sorted so that similar ones are near.
+#: Signatures of a bucket that are compared with each other at a time.
 BUCKET_BLOCK = 1024
 #: Share of equal slots from which a pair is compared in full; four deviations below 0.8.
 LIKELY = 0.6
@@ -95,29 +95,49 @@ def _describe(size: int):
 
 
 def _pairs(first_round: bool):
-    """Likely pairs of whole buckets: the best predecessor of each node, or all in different groups."""
+    """Likely pairs of whole buckets: the best predecessor of each node, or all in different groups.
 
-    def bucket_pairs(node: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        order = np.lexsort((place, *signature[:, :8].T)) if len(node) > BUCKET_BLOCK else np.argsort(place)
+    A large bucket is compared block by block. The first round looks for predecessors among
+    neighbours in the order of some slots, other ones in every bucket; a node that finds none
+    there is paired with itself, so that the second round, which compares all blocks, sees it.
+    """
+
+    def likely(later: np.ndarray, node: np.ndarray, other: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray) -> np.ndarray:
+        """Equal slots of the nodes `later` (rows) and their predecessors in `other`; 0 for unlikely pairs."""
+        alike = np.zeros((len(later), len(other)), np.uint8)
+        for i in range(SLOTS):
+            alike += signature[later, i, None] == signature[None, other, i]
+        size, less = n[later, None], n[None, other]
+        when, before = place[later, None], place[None, other]
+        earlier = (when > before) | ((when == before) & (node[later, None] > node[None, other]))
+        fits = (alike >= LIKELY * SLOTS) & (np.minimum(size, less) * 10 >= np.maximum(size, less) * 8)
+        alike[~(fits & earlier & (group[later, None] != group[None, other]))] = 0
+        return alike
+
+    def first_pairs(band: int, node: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        large = len(node) > BUCKET_BLOCK
+        order = np.lexsort((place, *np.roll(signature, band % SLOTS, axis=1)[:, :8].T)) if large else np.argsort(place)
         for at in range(0, len(order), BUCKET_BLOCK):
-            # The first node of each block also meets the next block's, which ties the blocks together.
+            # The last node of each block also meets the next block's, which ties the blocks together.
             here = order[max(0, at - 1) : at + BUCKET_BLOCK]
-            s = signature[here]
-            alike = np.zeros((len(here), len(here)), np.int16)
-            for i in range(SLOTS):
-                alike += s[:, i, None] == s[None, :, i]
-            size, when, of = n[here], place[here], group[here]
-            fits = (alike >= LIKELY * SLOTS) & (np.minimum(size[:, None], size) * 10 >= np.maximum(size[:, None], size) * 8)
-            earlier = (when[:, None] > when) | ((when[:, None] == when) & (node[here][:, None] > node[here]))
-            fits &= earlier & (of[:, None] != of)
-            if first_round:
-                alike[~fits] = 0
-                best = alike.argmax(axis=1)
-                a = np.flatnonzero(alike.max(axis=1) > 0)
-                b = best[a]
-            else:
-                a, b = np.nonzero(fits)
-            yield node[here[a]], node[here[b]], alike[a, b]
+            alike = likely(here, node, here, place, group, n, signature)
+            best, most = alike.argmax(axis=1), alike.max(axis=1)
+            a = np.flatnonzero((most > 0) | large)
+            yield node[here[a]], node[here[np.where(most > 0, best, np.arange(len(here)))[a]]], most[a]
+
+    def other_pairs(band: int, node: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        order = np.lexsort((n, group))
+        parts = [order[at : at + BUCKET_BLOCK] for at in range(0, len(order), BUCKET_BLOCK)]
+        spans = [(group[x[0]], group[x[-1]], n[x].min(), n[x].max()) for x in parts]
+        for later, (first, last, least, most) in zip(parts, spans, strict=True):
+            for other, (other_first, other_last, other_least, other_most) in zip(parts, spans, strict=True):
+                if first == last == other_first == other_last or most * 10 < other_least * 8 or other_most * 10 < least * 8:
+                    continue
+                alike = likely(later, node, other, place, group, n, signature)
+                a, b = np.nonzero(alike)
+                yield node[later[a]], node[other[b]], alike[a, b]
+
+    bucket_pairs = first_pairs if first_round else other_pairs
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_buckets(batches, "band"):
@@ -125,7 +145,7 @@ def _pairs(first_round: bool):
             signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
             edges = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1], [True]]))
             many = np.flatnonzero(np.diff(edges) > 1)
-            found = [x for i in many for x in bucket_pairs(*(v[edges[i] : edges[i + 1]] for v in (node, place, group, n, signature)))]
+            found = [x for i in many for x in bucket_pairs(int(band[edges[i]]), *(v[edges[i] : edges[i + 1]] for v in (node, place, group, n, signature)))]
             if found:
                 a, b, alike = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pa.record_batch([pa.array(a), pa.array(b), pa.array(alike.astype(np.int32))], names=["a", "b", "alike"])
@@ -201,7 +221,7 @@ def near_duplicate_groups(texts: DataFrame, size: int = 5, percent: int = 80) ->
         left, right = bodies.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), bodies.select(F.col("digest").alias("b"), F.col("text").alias("text_b"))
         return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_confirm(size, percent), "a long, b long")
 
-    links = confirmed(best).checkpoint()
+    links = confirmed(best.where("a <> b")).checkpoint()
     roots = connected(links)
     grouped = candidates.join(roots, candidates["digest"] == roots["node"], "left").withColumn("root", F.coalesce("root", "digest"))
     more = confirmed(likely(grouped, False).select("a", "b").distinct()).checkpoint()

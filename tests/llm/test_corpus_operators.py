@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -93,6 +95,21 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
     assert group[10] == 3 and group[11] == 5
 
 
+def test_large_buckets_lose_no_likely_pair_between_groups():
+    rng = np.random.default_rng(3)
+    n = 2 * near_duplicates.BUCKET_BLOCK + 100
+    signature = rng.integers(0, 256, (n, near_duplicates.SLOTS), np.uint8)
+    twins = rng.permutation(n)[:200].reshape(100, 2)
+    signature[twins[:, 0], :50] = signature[twins[:, 1], :50]
+    columns = {"band": np.ones(n, np.int64), "digest": np.arange(n), "place": np.arange(n), "root": np.where(np.arange(n) % 3, -1, np.arange(n)), "n": np.full(n, 80)}
+    rows = pa.record_batch([*(pa.array(c) for c in columns.values()), pa.array([s.tobytes() for s in signature], pa.binary())], names=[*columns, "signature"])
+    found = {(r["a"], r["b"]) for batch in near_duplicates._pairs(False)(iter([rows])) for r in batch.to_pylist()}
+    root = columns["root"]
+    assert found == {(max(a, b), min(a, b)) for a, b in twins.tolist() if root[a] != root[b]}
+    first = {r["a"] for batch in near_duplicates._pairs(True)(iter([rows])) for r in batch.to_pylist()}
+    assert first == set(range(n))
+
+
 def test_repeated_rows_and_null_keys_have_a_defined_result(spark):
     text = " ".join(words(1, 50))
     rows = spark.createDataFrame([(1, text), (1, text), (None, "alone"), (None, None)], "doc_id long, text string")
