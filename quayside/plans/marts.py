@@ -107,17 +107,26 @@ def union_sources_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_sources(WH_ORDERS_SCHEMA, table(spark, tables_dir, "wh_orders"), partner)
 
 
-def delivery_anomalies(order_feed: DataFrame, weeks: int = 8, threshold: float = 3.0) -> DataFrame:
+def delivery_anomalies(order_feed: DataFrame, load_log: DataFrame, weeks: int = 8, threshold: float = 3.0) -> DataFrame:
     """Delivery days whose volume or reject rate departs from the same weekday's recent past.
 
     The baseline of a day is the mean and standard deviation over the previous ``weeks``
     deliveries on the same weekday; a day is flagged when it lies more than ``threshold``
-    deviations away. The windows run over one row per day, never over feed rows.
+    deviations away. Days between the first and last delivery on which order loads ran, but
+    nothing was delivered, count as deliveries of 0 rows without a reject rate; such a day is
+    flagged if every delivery of its baseline had rows. The windows run over one row per day,
+    never over feed rows.
     """
     ann = annotate(order_feed, ORDERS_MAPPING).select(F.col("received_at").cast("date").alias("received_date"), "reasons")
-    daily = ann.groupBy("received_date").agg(
+    delivered = ann.groupBy("received_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.size("reasons") > 0, 1)).alias("rejected")
-    ).withColumn("reject_rate", (F.col("rejected") / F.col("rows")).cast("double"))
+    )
+    span = order_feed.agg(F.min("received_at").cast("date").alias("first"), F.max("received_at").cast("date").alias("last")).first()
+    runs = load_log.where(F.col("table_name") == "orders").select(F.col("started_at").cast("date").alias("received_date"))
+    expected = runs.where(F.col("received_date").between(F.lit(span["first"]), F.lit(span["last"]))).distinct()
+    daily = delivered.join(expected, "received_date", "full").select(
+        "received_date", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("rejected", F.lit(0)).alias("rejected")
+    ).withColumn("reject_rate", F.when(F.col("rows") > 0, F.col("rejected") / F.col("rows")))
     w = Window.partitionBy(F.dayofweek("received_date")).orderBy("received_date").rowsBetween(-weeks, -1)
     out = daily.select(
         "received_date", "rows", "rejected", "reject_rate",
@@ -126,17 +135,22 @@ def delivery_anomalies(order_feed: DataFrame, weeks: int = 8, threshold: float =
         F.avg("reject_rate").over(w).alias("baseline_reject_rate"),
         F.stddev_samp("reject_rate").over(w).alias("_sd_rate"),
         F.count(F.lit(1)).over(w).alias("_history"),
+        F.min("rows").over(w).alias("_least_rows"),
     )
 
     def off(value: str, mean: str, sd: str):
-        return (F.col("_history") >= 3) & (F.abs(F.col(value) - F.col(mean)) > threshold * F.greatest(F.col(sd), F.lit(1e-9)))
+        far = F.abs(F.col(value) - F.col(mean)) > threshold * F.greatest(F.col(sd), F.lit(1e-9))
+        return (F.col("_history") >= 3) & F.coalesce(far, F.lit(False))
+
+    missing = (F.col("_history") >= 3) & (F.col("rows") == 0) & (F.col("_least_rows") > 0)
 
     return out.select(
         "received_date", "rows", "rejected", "reject_rate", "baseline_rows", "baseline_reject_rate",
-        off("rows", "baseline_rows", "_sd_rows").alias("volume_anomaly"),
+        (off("rows", "baseline_rows", "_sd_rows") | missing).alias("volume_anomaly"),
         off("reject_rate", "baseline_reject_rate", "_sd_rate").alias("reject_anomaly"),
     ).where(F.col("volume_anomaly") | F.col("reject_anomaly"))
 
 
 def load_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivery_anomalies(feed(spark, tables_dir, ORDERS_MAPPING))
+    """Flagged delivery days of the partner order feed, against the days on which order loads ran."""
+    return delivery_anomalies(feed(spark, tables_dir, ORDERS_MAPPING), table(spark, tables_dir, "load_log"))

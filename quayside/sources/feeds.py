@@ -24,6 +24,13 @@ def _unmark(name: str):
     return F.when(F.col(name) == _EMPTY, F.lit("")).otherwise(F.col(name)).alias(name)
 
 
+def _sent_text(name: str):
+    """A text column of a JSON line, failing if the value sent was not text."""
+    sent = F.schema_of_variant(F.variant_get("sent", f"$.{name}", "variant"))
+    wrong = F.raise_error(F.concat(F.lit(f"{name}: expected text, found "), sent))
+    return F.when(F.coalesce(sent, F.lit("VOID")).isin("STRING", "VOID"), F.col(f"row.{name}")).otherwise(wrong).alias(name)
+
+
 class SchemaMismatch(ValueError):
     """A delivery whose columns or types differ from the declared schema."""
 
@@ -50,12 +57,14 @@ def read_feed(
 ) -> DataFrame:
     """Read ``path`` in ``fmt`` with ``schema``; the result has exactly the declared columns.
 
-    With ``strict`` Parquet footers must match the schema exactly; without it, extra
-    columns are allowed (they are ignored) but a declared column must still be present.
+    With ``strict`` the merged Parquet footers of all files must match the schema exactly;
+    without it, extra columns are allowed (they are ignored) but a declared column must
+    still be present. In JSON lines a text column must hold text: numbers, booleans, lists
+    and objects there fail the run.
     """
     fmt = fmt.lower()
     if fmt == "parquet":
-        footer = spark.read.parquet(path).schema
+        footer = spark.read.option("mergeSchema", str(strict)).parquet(path).schema
         if strict:
             _check(footer, schema, path)
         else:
@@ -78,12 +87,8 @@ def read_feed(
             .select(*[_unmark(f.name) if f.dataType == StringType() else F.col(f.name) for f in schema.fields])
         )
     if fmt == "json":
-        return (
-            spark.read.schema(schema)
-            .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", ISO_TIMESTAMP_TEXT)
-            .option("recursiveFileLookup", "true")
-            .json(path)
-            .select(*schema.fieldNames())
-        )
+        lines = spark.read.option("recursiveFileLookup", "true").text(path).where(F.btrim("value") != "")
+        options = {"mode": "FAILFAST", "timestampNTZFormat": ISO_TIMESTAMP_TEXT}
+        parsed = lines.select(F.from_json("value", schema, options).alias("row"), F.parse_json("value").alias("sent"))
+        return parsed.select(*[_sent_text(f.name) if f.dataType == StringType() else F.col(f"row.{f.name}") for f in schema.fields])
     raise ValueError(f"unsupported feed format {fmt!r}")

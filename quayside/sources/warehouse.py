@@ -174,8 +174,25 @@ class Warehouse:
         rejects.drop("load_id").write.mode("overwrite").parquet(self._path("quarantine", table_name, f"load_id={load_id}"))
 
     def read_quarantine(self, table_name: str) -> DataFrame:
-        path = self._path("quarantine", table_name)
-        return self.spark.read.option("basePath", path).parquet(path)
+        """Rejected rows with their reasons, one row for each run (``load_id``) that extracted them.
+
+        A catch-up stores each reject once with its first and last run; it is expanded here.
+        """
+        found = []
+        for kind in ("quarantine", "quarantine_ranges"):
+            path = self._path(kind, table_name)
+            try:
+                found.append(self.spark.read.option("basePath", path).parquet(path))
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue
+            if kind == "quarantine_ranges":
+                runs = F.explode(F.sequence("first_load_id", "last_load_id"))
+                found[-1] = found[-1].withColumn("load_id", runs).drop("first_load_id", "last_load_id", "first_load_id_base")
+        if not found:
+            raise FileNotFoundError(f"nothing was quarantined for {table_name}")
+        return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
     # --------------------------------------------------------------- load log
     def load_log(self) -> DataFrame:
