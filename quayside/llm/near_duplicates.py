@@ -7,8 +7,13 @@ that agree in a band of slots meet in a bucket, where whole signatures tell like
 and full shingle sets confirm them.
 
 Equal sets are one node from the start. First each node is compared with its most similar
-predecessor only, which joins most of a group of copies with one pair per copy; then pairs
-that still lie in different groups are compared. So no group is ever expanded into all pairs.
+predecessor only, which joins most of a group of copies with one pair per copy. Then the most
+similar pair between any two groups of a bucket is compared, and last all likely pairs that
+still lie in different groups. So no group is ever expanded into all pairs.
+
+The last comparison stays small by an exact bound: each set keeps the parity of its shingle
+hashes in every position of a bitmap, and two sets differ in at least as many shingles as
+their bitmaps in bits. Pairs that differ in too many bits cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ SLOTS, BAND = 64, 3
 BUCKET_BLOCK = 1024
 #: Share of equal slots from which a pair is compared in full; four deviations below 0.8.
 LIKELY = 0.6
+#: Bits of a set's parity bitmap.
+PARITY_BITS = 1024
+#: Which likely pairs of a bucket are compared, in this order.
+NEAREST, BETWEEN_GROUPS, ALL = range(3)
 
 
 def signatures(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
@@ -67,6 +76,15 @@ def _distinct(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
+def parities(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each row and bitmap position, whether an odd number of the row's distinct hashes fall there."""
+    at, count = np.unique(row * PARITY_BITS + (hashes % np.uint64(PARITY_BITS)).astype(np.int64), return_counts=True)
+    odd = at[count % 2 == 1]
+    bits = np.zeros(rows * PARITY_BITS // 8, np.uint8)
+    np.bitwise_or.at(bits, odd // 8, (1 << odd % 8).astype(np.uint8))
+    return bits.reshape(rows, PARITY_BITS // 8)
+
+
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,20 +104,22 @@ def _describe(size: int):
                         pa.array(count),
                         pa.array(digest.view(np.int64)),
                         pa.array([s.tobytes() for s in short], pa.binary()),
+                        pa.array([s.tobytes() for s in parities(flat, row, last - top)], pa.binary()),
                         pa.array(list(keys), pa.list_(pa.int64())),
                     ],
-                    names=["place", "twin", "n", "digest", "signature", "bands"],
+                    names=["place", "twin", "n", "digest", "signature", "parity", "bands"],
                 )
 
     return describe
 
 
-def _pairs(first_round: bool):
-    """Likely pairs of whole buckets: the best predecessor of each node, or all in different groups.
+def _pairs(which: int, percent: int):
+    """Likely pairs of whole buckets: the best predecessor of each node, the best pair between
+    any two groups, or all pairs in different groups.
 
-    A large bucket is compared block by block. The first round looks for predecessors among
+    A large bucket is compared block by block. NEAREST looks for predecessors among
     neighbours in the order of some slots, other ones in every bucket; a node that finds none
-    there is paired with itself, so that the second round, which compares all blocks, sees it.
+    there is paired with itself, so that the later rounds, which compare all blocks, see it.
     """
 
     def likely(later: np.ndarray, node: np.ndarray, other: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray) -> np.ndarray:
@@ -114,7 +134,7 @@ def _pairs(first_round: bool):
         alike[~(fits & earlier & (group[later, None] != group[None, other]))] = 0
         return alike
 
-    def first_pairs(band: int, node: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def nearest_pairs(band: int, node: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray, parity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         large = len(node) > BUCKET_BLOCK
         order = np.lexsort((place, *np.roll(signature, band % SLOTS, axis=1)[:, :8].T)) if large else np.argsort(place)
         for at in range(0, len(order), BUCKET_BLOCK):
@@ -125,7 +145,7 @@ def _pairs(first_round: bool):
             a = np.flatnonzero((most > 0) | large)
             yield node[here[a]], node[here[np.where(most > 0, best, np.arange(len(here)))[a]]], most[a]
 
-    def other_pairs(band: int, node: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def group_pairs(band: int, node: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray, parity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         order = np.lexsort((n, group))
         parts = [order[at : at + BUCKET_BLOCK] for at in range(0, len(order), BUCKET_BLOCK)]
         spans = [(group[x[0]], group[x[-1]], n[x].min(), n[x].max()) for x in parts]
@@ -135,17 +155,27 @@ def _pairs(first_round: bool):
                     continue
                 alike = likely(later, node, other, place, group, n, signature)
                 a, b = np.nonzero(alike)
-                yield node[later[a]], node[other[b]], alike[a, b]
-
-    bucket_pairs = first_pairs if first_round else other_pairs
+                alike, a, b = alike[a, b], later[a], other[b]
+                apart = sum((np.bitwise_count(word[a] ^ word[b]).astype(np.int64) for word in parity.T), np.zeros(len(a), np.int64))
+                possible = apart * (100 + percent) <= (n[a] + n[b]) * (100 - percent)
+                alike, a, b = alike[possible], a[possible], b[possible]
+                if which == BETWEEN_GROUPS and len(a):
+                    low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+                    best = np.lexsort((-alike.astype(np.int64), high, low))
+                    opens = np.concatenate([[True], (low[best][1:] != low[best][:-1]) | (high[best][1:] != high[best][:-1])])
+                    alike, a, b = alike[best[opens]], a[best[opens]], b[best[opens]]
+                yield node[a], node[b], alike
+
+    bucket_pairs = nearest_pairs if which == NEAREST else group_pairs
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_buckets(batches, "band"):
             band, node, place, group, n = (part.column(c).to_numpy() for c in ("band", "digest", "place", "root", "n"))
             signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
+            parity = np.frombuffer(b"".join(part.column("parity").to_pylist()), np.uint64).reshape(len(part), 0 if which == NEAREST else PARITY_BITS // 64)
             edges = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1], [True]]))
             many = np.flatnonzero(np.diff(edges) > 1)
-            found = [x for i in many for x in bucket_pairs(int(band[edges[i]]), *(v[edges[i] : edges[i + 1]] for v in (node, place, group, n, signature)))]
+            found = [x for i in many for x in bucket_pairs(int(band[edges[i]]), *(v[edges[i] : edges[i + 1]] for v in (node, place, group, n, signature, parity)))]
             if found:
                 a, b, alike = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pa.record_batch([pa.array(a), pa.array(b), pa.array(alike.astype(np.int32))], names=["a", "b", "alike"])
@@ -200,19 +230,20 @@ def near_duplicate_groups(texts: DataFrame, size: int = 5, percent: int = 80) ->
     linked with nothing.
     """
     checkpoint_dir(texts.sparkSession)
-    described = texts.select("place", "twin", "text").mapInArrow(_describe(size), "place long, twin long, n long, digest long, signature binary, bands array<long>").checkpoint()
+    described = texts.select("place", "twin", "text").mapInArrow(_describe(size), "place long, twin long, n long, digest long, signature binary, parity binary, bands array<long>").checkpoint()
     nodes = (
         described.where("n > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("place", "twin")).alias("at"), F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
-        .select("digest", "at.place", "at.twin", "n", "signature", "bands")
+        .agg(F.min(F.struct("place", "twin")).alias("at"), F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("parity").alias("parity"), F.first("bands").alias("bands"))
+        .select("digest", "at.place", "at.twin", "n", "signature", "parity", "bands")
     )
 
-    def likely(grouped: DataFrame, first_round: bool) -> DataFrame:
-        rows = grouped.select("digest", "place", "root", "n", "signature", F.explode("bands").alias("band"))
-        return rows.repartition("band").sortWithinPartitions("band").mapInArrow(_pairs(first_round), "a long, b long, alike int")
+    def likely(grouped: DataFrame, which: int) -> DataFrame:
+        parity = F.lit(b"").alias("parity") if which == NEAREST else "parity"
+        rows = grouped.select("digest", "place", "root", "n", "signature", parity, F.explode("bands").alias("band"))
+        return rows.repartition("band").sortWithinPartitions("band").mapInArrow(_pairs(which, percent), "a long, b long, alike int")
 
-    best = likely(nodes.withColumn("root", F.col("digest")), True).groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b")).checkpoint()
+    best = likely(nodes.withColumn("root", F.col("digest")), NEAREST).groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b")).checkpoint()
     used = best.select(F.col("a").alias("digest")).unionByName(best.select(F.col("b").alias("digest"))).distinct()
     candidates = nodes.join(used, "digest").checkpoint()
     bodies = texts.select("place", "twin", "text").join(candidates.select("place", "twin", "digest"), ["place", "twin"]).select("digest", "text").dropDuplicates(["digest"]).checkpoint()
@@ -223,10 +254,15 @@ def near_duplicate_groups(texts: DataFrame, size: int = 5, percent: int = 80) ->
 
     links = confirmed(best.where("a <> b")).checkpoint()
     roots = connected(links)
-    grouped = candidates.join(roots, candidates["digest"] == roots["node"], "left").withColumn("root", F.coalesce("root", "digest"))
-    more = confirmed(likely(grouped, False).select("a", "b").distinct()).checkpoint()
-    if not more.isEmpty():
-        roots = connected(links.unionByName(more))
+    for which in (BETWEEN_GROUPS, ALL):
+        grouped = candidates.join(roots, F.col("digest") == F.col("node"), "left").withColumn("root", F.coalesce("root", "digest"))
+        pairs = likely(grouped, which).select("a", "b").distinct().checkpoint()
+        if pairs.isEmpty():
+            break
+        more = confirmed(pairs).checkpoint()
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots = connected(links)
     members = nodes.select("digest", F.struct("place", "twin").alias("at")).join(roots, F.col("digest") == F.col("node"), "left").withColumn("root", F.coalesce("root", "digest"))
     smallest = members.groupBy("root").agg(F.min("at").alias("component"))
     found = described.select("place", "twin", "n", "digest").join(members.join(smallest, "root").select("digest", "component"), "digest", "left")

@@ -102,12 +102,31 @@ def test_large_buckets_lose_no_likely_pair_between_groups():
     twins = rng.permutation(n)[:200].reshape(100, 2)
     signature[twins[:, 0], :50] = signature[twins[:, 1], :50]
     columns = {"band": np.ones(n, np.int64), "digest": np.arange(n), "place": np.arange(n), "root": np.where(np.arange(n) % 3, -1, np.arange(n)), "n": np.full(n, 80)}
-    rows = pa.record_batch([*(pa.array(c) for c in columns.values()), pa.array([s.tobytes() for s in signature], pa.binary())], names=[*columns, "signature"])
-    found = {(r["a"], r["b"]) for batch in near_duplicates._pairs(False)(iter([rows])) for r in batch.to_pylist()}
+    binaries = [pa.array([s.tobytes() for s in signature], pa.binary()), pa.array([bytes(near_duplicates.PARITY_BITS // 8)] * n)]
+    rows = pa.record_batch([*(pa.array(c) for c in columns.values()), *binaries], names=[*columns, "signature", "parity"])
+
+    def pairs(which):
+        return {(r["a"], r["b"]) for batch in near_duplicates._pairs(which, 80)(iter([rows])) for r in batch.to_pylist()}
+
     root = columns["root"]
-    assert found == {(max(a, b), min(a, b)) for a, b in twins.tolist() if root[a] != root[b]}
-    first = {r["a"] for batch in near_duplicates._pairs(True)(iter([rows])) for r in batch.to_pylist()}
-    assert first == set(range(n))
+    expected = {(max(a, b), min(a, b)) for a, b in twins.tolist() if root[a] != root[b]}
+    assert pairs(near_duplicates.ALL) == expected
+    between = pairs(near_duplicates.BETWEEN_GROUPS)
+    assert between <= expected
+    assert {frozenset(root[[a, b]].tolist()) for a, b in between} == {frozenset(root[[a, b]].tolist()) for a, b in expected}
+    rows = rows.set_column(rows.schema.get_field_index("parity"), "parity", pa.array([b""] * n))
+    assert {a for a, _ in pairs(near_duplicates.NEAREST)} == set(range(n))
+
+
+def test_parity_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    for size in (0, 1, 40, 600, 3000):
+        own = [np.unique(np.concatenate([common[:size], rng.integers(0, 2**63, extra).astype(np.uint64)])) for extra in (1, size // 9 + 1)]
+        bits = near_duplicates.parities(np.concatenate(own), np.repeat([0, 1], [len(x) for x in own]), 2)
+        apart = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
+        assert apart <= len(np.setxor1d(*own))
+        assert apart >= 0.8 * len(np.setxor1d(*own)) or size > 600
 
 
 def test_repeated_rows_and_null_keys_have_a_defined_result(spark):
