@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from quayside.llm.words import extended_schema, list_column
 
 #: Splits a text into pre-tokens; merges never cross them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens remembered per task; the memory is emptied when full. Longer ones are not remembered.
-REMEMBERED, REMEMBERED_BYTES = 200_000, 64
+#: Pre-tokens remembered per Python worker; the memory is emptied when full. Longer ones are not remembered.
+REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,15 +35,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions by merge rank; the smallest rank, and in it the leftmost position, comes first."""
+    """Positions by merge rank; the smallest rank, and in it the leftmost position, comes first.
+
+    Bit r of the lower level tells whether rank r has positions, a bit of `top` whether any of
+    the `SPAN` ranks below it has.
+    """
+
+    SPAN = 256
 
     def __init__(self, size: int) -> None:
-        self.levels: list[list[int]] = []
-        while True:
-            size = (size + 63) // 64
-            self.levels.append([0] * size)
-            if size == 1:
-                break
+        self.top = 0
+        self.filled = [0] * (size // self.SPAN + 1)
         self.buckets: dict[int, list[int]] = {}
 
     def push(self, rank: int, position: int) -> None:
@@ -52,58 +54,66 @@ class RankQueue:
             heappush(bucket, position)
             return
         self.buckets[rank] = [position]
-        for level in self.levels:
-            rank, bit = rank >> 6, rank & 63
-            filled = level[rank]
-            level[rank] = filled | 1 << bit
-            if filled:
-                break
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.buckets:
-            return None
-        rank = 0
-        for level in reversed(self.levels):
-            word = level[rank]
-            rank = rank << 6 | (word & -word).bit_length() - 1
+        self.filled[rank >> 8] |= 1 << (rank & 255)
+        self.top |= 1 << (rank >> 8)
+
+    def pop(self) -> tuple[int, int]:
+        """The next rank and position; the queue must hold one."""
+        high = (self.top & -self.top).bit_length() - 1
+        word = self.filled[high]
+        lowest = word & -word
+        rank = high << 8 | lowest.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            index = rank
-            for level in self.levels:
-                index, bit = index >> 6, index & 63
-                level[index] &= ~(1 << bit)
-                if level[index]:
-                    break
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        self.filled[high] = word = word ^ lowest
+        if not word:
+            self.top ^= 1 << high
+        return rank, bucket[0]
+
 
+class BytePairEncoder(dict):
+    """Encodes texts by a rank table; as a dict, it holds the ids of pre-tokens met before.
 
-class BytePairEncoder:
-    """Encodes texts by a rank table, remembering common pre-tokens."""
+    Ids are kept as the bytes of an int32 array, so that a text's ids are one joined string.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        super().__init__()
         self.ranks = ranks
+        self.pattern = pattern
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values()) + 1)
-        self.known: dict[str, tuple[int, ...]] = {}
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def __reduce__(self) -> tuple:
+        return BytePairEncoder, (self.ranks, self.pattern)
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self.merge(piece.encode())).tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+    def merge(self, piece: bytes) -> list[int]:
         """The ranks of one pre-token's tokens."""
-        ranks, queue = self.ranks, self.queue
-        if piece in ranks:
-            return (ranks[piece],)
-        size = len(piece)
+        rank_of = self.ranks.get
+        rank = rank_of(piece)
+        if rank is not None:
+            return [rank]
+        queue, size = self.queue, len(piece)
+        push, pop = queue.push, queue.pop
         after = list(range(1, size + 1))  # start of the next token
         before = list(range(-1, size - 1))
-        pair = [-1] * size  # rank of the pair that starts here, -1 if none
-        for i in range(size - 1):
-            rank = ranks.get(piece[i : i + 2])
-            if rank is not None:
-                pair[i] = rank
-                queue.push(rank, i)
-        while (top := queue.pop()) is not None:
-            rank, i = top
+        pair = [rank_of(piece[i : i + 2], -1) for i in range(size)]  # rank of the pair that starts here, -1 if none
+        pair[-1] = -1
+        for i, rank in enumerate(pair):
+            if rank >= 0:
+                push(rank, i)
+        while queue.top:
+            rank, i = pop()
             if pair[i] != rank:
                 continue  # a merge has changed this pair since it was queued
             gone = after[i]
@@ -111,50 +121,41 @@ class BytePairEncoder:
             after[i] = end = after[gone]
             if end < size:
                 before[end] = i
-            for start in (before[i], i):
-                if start < 0:
-                    continue
-                middle = after[start]
-                rank = ranks.get(piece[start : after[middle]]) if middle < size else None
-                pair[start] = -1 if rank is None else rank
-                if rank is not None:
-                    queue.push(rank, start)
+                pair[i] = rank = rank_of(piece[i : after[end]], -1)
+                if rank >= 0:
+                    push(rank, i)
+            else:
+                pair[i] = -1
+            start = before[i]
+            if start >= 0:
+                pair[start] = rank = rank_of(piece[start:end], -1)
+                if rank >= 0:
+                    push(rank, start)
         out, i = [], 0
         while i < size:
-            out.append(ranks[piece[i : after[i]]])
+            out.append(self.ranks[piece[i : after[i]]])
             i = after[i]
-        return tuple(out)
-
-    def pieces(self, text: str) -> Iterator[tuple[int, ...]]:
-        known = self.known
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.merge(piece.encode())
-                if len(piece) <= REMEMBERED_BYTES:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = ids
-            yield ids
+        return out
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(self.pieces(text)))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The `keys` columns of every row and `token_ids`; a NULL or empty text has no ids.
 
     The rank table must hold every single byte. It reaches the executors as one broadcast,
-    whose size is that of the vocabulary.
+    whose size is that of the vocabulary. A Python worker keeps the encoder, and the
+    pre-tokens it remembers, from one task to the next.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks, pattern))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(shared.value, pattern)
+        encoder = shared.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                lists = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in part.column("encoded_text")]
+                lists = [encoder.encode(t.as_py() or "") for t in part.column("encoded_text")]
                 first = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
                 ids = list_column(np.concatenate(lists), first, pa.int32())
                 names = [n for n in part.schema.names if n != "encoded_text"]
