@@ -159,7 +159,10 @@ def with_next(docs: DataFrame, order: str, text: str, rows_per_group: int = 2000
     cuts = docs.agg(F.percentile_approx(key, [i / groups for i in range(1, groups)], 10 * groups + 1000)).first()[0] if groups > 1 else None
     cuts = sorted({int(c) for c in cuts or []})
     step = max(1, round(len(cuts) ** 0.5))
-    longs = lambda values: F.array(*[F.lit(v).cast("long") for v in values]) if values else F.array().cast("array<bigint>")
+
+    def longs(values: list[int]) -> Column:
+        return F.array(*[F.lit(v) for v in values]).cast("array<bigint>")
+
     coarse = F.size(F.filter(longs(cuts[step - 1 :: step]), lambda c: c < key))
     group = F.when(key.isNull(), -1).otherwise(coarse * step + F.size(F.filter(F.slice(longs(cuts), coarse * step + 1, F.lit(step)), lambda c: c < key)))
     keyed = docs.withColumn("_group", group.cast("int"))
