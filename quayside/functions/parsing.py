@@ -32,11 +32,6 @@ def blank_to_null(c: Column) -> Column:
     return F.when(F.length(c) > 0, c)
 
 
-def is_blank(c: Column) -> Column:
-    """True for NULL or text that is empty after stripping white space."""
-    return c.isNull() | (F.length(strip(c)) == 0)
-
-
 def to_bigint(c: Column) -> Column:
     """Signed decimal digits (leading zeros allowed, white space around ignored) within 64 bits."""
     s = strip(c)
