@@ -118,8 +118,9 @@ def _pairs(which: int, percent: int):
     any two groups, or all pairs in different groups.
 
     A large bucket is compared block by block. NEAREST looks for predecessors among
-    neighbours in the order of some slots, other ones in every bucket; a node that finds none
-    there is paired with itself, so that the later rounds, which compare all blocks, see it.
+    neighbours in the order of some slots, other ones in every bucket. A node without one that
+    is itself a likely predecessor, or lies in a large bucket, is paired with itself, so that
+    the later rounds, which compare all blocks, see it.
     """
 
     def likely(later: np.ndarray, node: np.ndarray, other: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray) -> np.ndarray:
@@ -142,7 +143,7 @@ def _pairs(which: int, percent: int):
             here = order[max(0, at - 1) : at + BUCKET_BLOCK]
             alike = likely(here, node, here, place, group, n, signature)
             best, most = alike.argmax(axis=1), alike.max(axis=1)
-            a = np.flatnonzero((most > 0) | large)
+            a = np.flatnonzero((most > 0) | (alike.max(axis=0) > 0) | large)
             yield node[here[a]], node[here[np.where(most > 0, best, np.arange(len(here)))[a]]], most[a]
 
     def group_pairs(band: int, node: np.ndarray, place: np.ndarray, group: np.ndarray, n: np.ndarray, signature: np.ndarray, parity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -95,6 +95,16 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
     assert group[10] == 3 and group[11] == 5
 
 
+def test_a_late_document_links_all_its_predecessors(spark):
+    rows = []
+    for i in range(12):
+        text = words(200 + i, 121, [f"{a}{b}" for a in "bdfgklmnprst" for b in "aeiou"])
+        rows += [(3 * i + k, " ".join(text[:n])) for k, n in enumerate((88, 121, 103))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(keyed_texts(documents, "doc_id", "text"), size=4).collect()
+    assert {r["place"]: r["component"] for r in found} == {k: k - k % 3 for k, _ in rows}
+
+
 def test_large_buckets_lose_no_likely_pair_between_groups():
     rng = np.random.default_rng(3)
     n = 2 * near_duplicates.BUCKET_BLOCK + 100
