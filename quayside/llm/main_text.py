@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from quayside.llm.words import extended_schema
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never article text.
 FURNITURE = frozenset(
-    "script style noscript template head title nav footer aside form button select option textarea input label iframe object svg canvas audio video dialog menu".split()
+    "script style noscript template head title nav footer aside button select option textarea input label iframe object svg canvas audio video dialog menu".split()
 )
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
@@ -33,37 +34,56 @@ BLOCKS = frozenset(
 ENDS_PARAGRAPH = BLOCKS - {"br", "body", "html"}
 #: Opening one of these closes an open one of the named elements, up to the enclosing list or table.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
-#: Words of class, id or role attributes that name page furniture.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|respond|cookies?|consent|disqus|footer|menu|nav|navbar|navigation|newsletter|notices?|outbrain|pager|pagination|popup|modal|promo\w*|related|recommended|replies|reactions|share|sharing|sidebar|social|sponsor\w*|subscribe|subscription|taboola|toolbar|widgets?|complementary|contentinfo|search)(?=$|[\s_-])",
-    re.I,
-)
+#: Parts of class, id, role or aria-label values that name page furniture, and parts that say nothing by themselves.
+FURNITURE_NAMES = r"(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|commentlist|respond|cookies?|consent|disqus|footer|menu|nav|navbar|navigation|newsletter|notices?|outbrain|pager|pagination|popup|modal|promo[^\W_]*|related|recommended|replies|reactions|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|subscription|taboola|toolbar|widgets?|complementary|contentinfo|search)"
+PLAIN_NAMES = r"(?:area|articles|bar|block|bottom|box|buttons?|container|form|icons?|inner|left|links?|list|outer|posts?|primary|right|secondary|section|site|stories|top|wrap|wrapper|\d+)"
+#: A whole name that means furniture: `related-posts` does, `related-work` and `content-sidebar-wrap` do not.
+FURNITURE_NAME = re.compile(rf"(?:{PLAIN_NAMES}[\s_-]+)*{FURNITURE_NAMES}(?:[\s_-]+(?:{FURNITURE_NAMES}|{PLAIN_NAMES}))*", re.I)
+#: Names of readers' replies, which may be longer than the article and consist of <article> elements.
+REPLIES = re.compile(r"comment|respond|disqus|replies|reactions", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WHITE = re.compile(r"\s+")
 
 
 class Element:
     """A DOM element with the counts of its whole subtree."""
 
-    __slots__ = ("tag", "parent", "children", "hidden", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "hidden", "doubtful", "chars", "link_chars", "tags", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool) -> None:
         self.tag, self.parent, self.hidden = tag, parent, hidden
+        self.doubtful = False
         self.children: list[Element | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], parent: Element) -> bool:
-    if tag in FURNITURE or (tag == "header" and not _inside(parent, {"article", "main"})):
+def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element is never article text, whatever it contains."""
+    if tag in FURNITURE:
         return True
     if tag in ("html", "body", "article", "main"):
         return False
+    return any(name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and value and re.search(r"display\s*:\s*none", value)) for name, value in attrs)
+
+
+def _furniture_name(tag: str, attrs: list[tuple[str, str | None]], parent: Element) -> str:
+    """The name that makes an element look like furniture, or an empty string.
+
+    Ids of headings, and of sections within an article, often repeat their title.
+    """
+    if tag == "form" or (tag == "header" and not _inside(parent, {"article", "main"})):
+        return tag
+    if tag in ("html", "body", "article", "main"):
+        return ""
     for name, value in attrs:
-        if name in ("class", "id", "role", "aria-label") and value and FURNITURE_NAMES.search(value):
-            return True
-        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and value and re.search(r"display\s*:\s*none", value)):
-            return True
-    return False
+        if value and name in ("class", "id", "role", "aria-label"):
+            for word in [value.strip()] if name == "aria-label" else value.split():
+                if FURNITURE_NAME.fullmatch(word):
+                    title = name == "id" and (tag in HEADINGS or (tag == "section" and not REPLIES.search(word) and _inside(parent, {"article", "main"})))
+                    if not title:
+                        return word
+    return ""
 
 
 def _inside(element: Element | None, tags: set[str]) -> bool:
@@ -80,6 +100,9 @@ class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None, False)
+        self.doubtful: list[Element] = []
+        self.replies: set[Element] = set()
+        self.mains: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -88,7 +111,14 @@ class _TreeBuilder(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in CLOSES:
             self._close(*CLOSES[tag], outermost=True)
-        element = Element(tag, self.open, self.open.hidden or _is_furniture(tag, attrs, self.open))
+        element = Element(tag, self.open, self.open.hidden or _is_hidden(tag, attrs))
+        if not element.hidden and (name := _furniture_name(tag, attrs, self.open)):
+            element.doubtful = True
+            self.doubtful.append(element)
+            if REPLIES.search(name):
+                self.replies.add(element)
+        if tag == "main" and not element.hidden:
+            self.mains.append(element)
         self.open.children.append(element)
         if tag not in VOID:
             self.open = element
@@ -112,6 +142,68 @@ class _TreeBuilder(HTMLParser):
             self.open = found.parent
 
 
+@dataclass
+class _Text:
+    """Characters outside links below an element, those of them in <article> or <main>, and the doubtful elements there."""
+
+    chars: int = 0
+    article_chars: int = 0
+    doubtful: list[tuple[Element, bool]] = field(default_factory=list)
+
+
+def _visible(element: Element, within: bool = False) -> _Text:
+    """The text below an element without that of doubtful elements, which come with whether an article holds them."""
+    found, stack = _Text(), [(element, within)]
+    while stack:
+        at, inside = stack.pop()
+        inside |= at.tag in ("article", "main")
+        for child in at.children:
+            if isinstance(child, str):
+                n = len(WHITE.sub(" ", child).strip())
+                found.chars += n
+                found.article_chars += n * inside
+            elif child.doubtful:
+                found.doubtful.append((child, inside))
+            elif not child.hidden and child.tag != "a":
+                stack.append((child, inside))
+    return found
+
+
+def _hide_furniture(page: _TreeBuilder) -> None:
+    """Hides the elements that are named like furniture, but for those around the article.
+
+    An element stays if it holds <main>; if it holds an <article> and no other is to be seen;
+    or if it has more text than the rest of the article, or of a page without one. Replies
+    only stay if there is no other text.
+    """
+
+    def whole(element: Element) -> tuple[bool, int]:
+        """Whether an element has an article with text, and all its characters, without replies."""
+        found = _visible(element)
+        inner = [whole(x) for x, _ in found.doubtful if x not in page.replies]
+        return found.article_chars > 0 or element.tag in ("article", "main") or any(a for a, _ in inner), found.chars + sum(n for _, n in inner)
+
+    for element in page.mains:
+        while element is not None:
+            element.doubtful = False
+            element = element.parent
+    shown = not page.doubtful
+    while not shown:
+        now = _visible(page.root)
+        rest = now.article_chars or now.chars
+        others = [(*whole(x), x) for x, inside in now.doubtful if x not in page.replies and (inside or not now.article_chars)]
+        holds, most, largest = max(others, key=lambda x: x[:2], default=(False, 0, page.root))
+        if most > rest or (holds and not now.article_chars):
+            largest.doubtful = False
+        elif not now.chars and any(x in page.replies for x, _ in now.doubtful):
+            for x, _ in now.doubtful:
+                x.doubtful = x not in page.replies
+        else:
+            shown = True
+    for element in page.doubtful:
+        element.hidden |= element.doubtful
+
+
 def _measure(root: Element) -> list[Element]:
     """Counts characters and tags bottom-up and sets densities; returns elements in page order."""
     order, stack = [], [root]
@@ -163,6 +255,7 @@ def main_text(html: str) -> str:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    _hide_furniture(builder)
     order = _measure(builder.root)
     best = max(order, key=lambda e: e.total)
     if best.total <= 0:

@@ -227,6 +227,17 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text("") == "" and main_text.main_text("<p>") == ""
 
 
+def test_elements_around_the_article_are_never_furniture():
+    text = "A long enough sentence about harbours and ships, without markup."
+    article = f"<article><h2 id=related-work>Related work</h2><p>{text}</p><section id=search-methods><p>{text}</p></section></article>"
+    plain = f"Related work {text} {text}"
+    for around in ("div class='content-sidebar-wrap'", "div class='site no-sidebar'", "form action=/", "div class=sidebar", "div class='modal'"):
+        tag = around.split()[0]
+        for inner in (article, article.replace("article>", "main>"), article.replace("article>", "div>")):
+            page = f"<body><{around}><div class=menu>Menu of the site</div>{inner}<div id=comments class=comments-area><article><p>{text * 9}</p></article></div></{tag}></body>"
+            assert main_text.main_text(page) == plain, page
+
+
 def test_the_pipeline_keeps_clean_documents_and_passes_their_columns_on(spark, docs, texts, tmp_path):
     spark.createDataFrame([(1, " ".join(words(4, 40)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     left, kept = docs.withColumn("carried", F.lit(1)), []
