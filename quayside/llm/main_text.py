@@ -3,7 +3,8 @@
 Every element gets the density of its text: characters per tag, lowered by the share of them
 that are link text. The element whose children have the largest sum of densities lies in the
 article; the smallest density on its path to the body is the threshold below which an
-element is page furniture. The text of the densest subtree is then read block by block.
+element may be page furniture. The text is that of the <article> or <main> around the densest
+element or, on pages without them, of all blocks but menus and stray labels below the threshold.
 """
 
 from __future__ import annotations
@@ -42,6 +43,10 @@ FURNITURE_NAME = re.compile(rf"(?:{PLAIN_NAMES}[\s_-]+)*{FURNITURE_NAMES}(?:[\s_
 #: Names of readers' replies, which may be longer than the article and consist of <article> elements.
 REPLIES = re.compile(r"comment|respond|disqus|replies|reactions", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold running text, however short.
+RUNNING_TEXT = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+#: Characters from which any other block counts as running text.
+LONG_TEXT = 80
 WHITE = re.compile(r"\s+")
 
 
@@ -250,6 +255,37 @@ def _read(element: Element) -> str:
     return WHITE.sub(" ", "".join(parts)).strip()
 
 
+def _hide_sparse(path: list[Element], threshold: float) -> None:
+    """Takes menus and stray labels out of the page around the densest element, path[0].
+
+    A block below the threshold loses its own text if nearly all of it is links or, outside the
+    densest element, if it is short and no running text. The page's title stays, and so do
+    headings and paragraphs of the densest element. Blocks inside are judged by themselves.
+    """
+    on_path = set(path)
+    stack = [(path[-1], False, False)]
+    while stack:
+        element, dense, linked = stack.pop()
+        dense |= element is path[0]
+        linked |= element.tag == "a"
+        if element.tag in BLOCKS and element not in on_path and element.density < threshold:
+            title = element.tag == "h1" or (dense and (element.tag == "p" or element.tag in HEADINGS))
+            links = (linked or 10 * element.link_chars >= 9 * element.chars) and not title
+            if links or not (dense or element.tag in RUNNING_TEXT or element.chars >= LONG_TEXT):
+                element.children = [c for c in element.children if isinstance(c, Element) and _has_blocks(c)]
+        stack.extend((c, dense, linked) for c in element.children if isinstance(c, Element) and not c.hidden)
+
+
+def _has_blocks(element: Element) -> bool:
+    stack = [element]
+    while stack:
+        at = stack.pop()
+        if at.tag in BLOCKS and at.tag != "br":
+            return True
+        stack.extend(c for c in at.children if isinstance(c, Element))
+    return False
+
+
 def main_text(html: str) -> str:
     """The article of a page; empty if the page has no text besides furniture."""
     builder = _TreeBuilder()
@@ -263,10 +299,11 @@ def main_text(html: str) -> str:
     path = [best]
     while path[-1].parent is not None and path[-1].tag != "body":
         path.append(path[-1].parent)
-    threshold = min(e.density for e in path[-2:])
     named = [e for e in path if e.tag in ("article", "main")]
-    top = named[-1] if named else max((i, e) for i, e in enumerate(path) if i == 0 or (i < len(path) - 1 and e.density >= threshold))[1]
-    return _read(top)
+    if named:
+        return _read(named[-1])
+    _hide_sparse(path, min(e.density for e in path))
+    return _read(path[-1])
 
 
 def extract_main_text(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:

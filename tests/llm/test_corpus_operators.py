@@ -238,6 +238,22 @@ def test_elements_around_the_article_are_never_furniture():
             assert main_text.main_text(page) == plain, page
 
 
+def test_pages_without_article_tags_keep_all_text_but_menus():
+    long = [f"Paragraph {i} of the text tells a good deal about harbours, ships and the weather at sea." for i in range(20)]
+    short = [f"Line {i} is short." for i in range(10)]
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>Entry {i}</a></li>" for i in range(8)) + "</ul>"
+
+    def part(lines):
+        return "<div>" + "".join(f"<p>{x}</p>" for x in lines) + "</div>"
+
+    assert main_text.main_text(f"<body>{part(long[:10])}{part(long[10:])}</body>") == " ".join(long)
+    assert main_text.main_text(f"<body>{part(long)}{part(short)}</body>") == " ".join(long + short)
+    page = f"<body><div><div>{menu}</div><div><h1>Title</h1></div>{part(long)}<div>Copyright</div></div>{menu}</body>"
+    assert main_text.main_text(page) == " ".join(["Title", *long])
+    linked = "<h2><a href=#a>Linked heading</a></h2><p><a href=/b>Linked line</a></p>"
+    assert main_text.main_text(f"<body><div>{menu}{linked}{part(long)[5:]}</body>") == " ".join(["Linked heading Linked line", *long])
+
+
 def test_the_pipeline_keeps_clean_documents_and_passes_their_columns_on(spark, docs, texts, tmp_path):
     spark.createDataFrame([(1, " ".join(words(4, 40)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     left, kept = docs.withColumn("carried", F.lit(1)), []
