@@ -9,7 +9,9 @@ and full shingle sets confirm them.
 Equal sets are one node from the start. First each node is compared with its most similar
 predecessor only, which joins most of a group of copies with one pair per copy. Then the most
 similar pair between any two groups of a bucket is compared, and last all likely pairs that
-still lie in different groups. So no group is ever expanded into all pairs.
+still lie in different groups. So no group is ever expanded into all pairs. A bucket of over
+TASK_ROWS sets is split into blocks, and each pair of blocks that are not of one group is
+compared by itself, wherever there is a free core.
 
 The last comparison stays small by an exact bound: each set keeps the parity of its shingle
 hashes in every position of a bitmap, and two sets differ in at least as many shingles as
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.shared_windows import whole_buckets
@@ -32,6 +34,10 @@ from quayside.session import checkpoint_dir
 SLOTS, BAND = 64, 3
 #: Signatures of a bucket that are compared with each other at a time.
 BUCKET_BLOCK = 1024
+#: Sets of a bucket that are compared in one place; they take a few megabytes.
+TASK_ROWS = 8192
+#: Large buckets or blocks up to which their list is sent to every task.
+BROADCAST_LIMIT = 100_000
 #: Share of equal slots from which a pair is compared in full; four deviations below 0.8.
 LIKELY = 0.6
 #: Bits of a set's parity bitmap.
@@ -201,6 +207,51 @@ def _confirm(size: int, percent: int):
     return confirm
 
 
+def _listed(few: DataFrame) -> DataFrame:
+    """A short list, stored and marked for broadcast unless it has grown long."""
+    few = few.checkpoint()
+    return F.broadcast(few) if few.count() <= BROADCAST_LIMIT else few
+
+
+def deal_buckets(nodes: DataFrame, which: int) -> tuple[DataFrame, DataFrame | None]:
+    """One row per node and band, where `band` stands for sets to be compared together; and the nodes of split buckets.
+
+    For NEAREST, a split bucket's nodes are dealt out at random: the later comparisons bring
+    the parts together. For those, groups of over half of TASK_ROWS have blocks of their own,
+    smaller ones stay whole in common blocks, and two blocks of the same group never meet.
+    """
+    rows = nodes.withColumn("band", F.explode("bands")).drop("bands")
+    keys = nodes.select("digest", "root", F.explode("bands").alias("band"))
+    large = _listed(keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > TASK_ROWS))
+    if large.isEmpty():
+        return rows, None
+    split = keys.join(large, "band").select("digest").distinct()
+
+    def share(key: str, parts: Column) -> Column:
+        return F.pmod(F.xxhash64(key, "band"), parts)
+
+    def parts(size: str, limit: int) -> Column:
+        return F.ceil(F.col(size) / limit).cast("long")
+
+    if which == NEAREST:
+        part = F.xxhash64("band", share("digest", parts("size", TASK_ROWS)))
+        return rows.join(large, "band", "left").withColumn("band", F.when(F.col("size").isNull(), F.col("band")).otherwise(part)).drop("size"), split
+    half = TASK_ROWS // 2
+    groups = _listed(keys.join(large, "band").groupBy("band", "root").agg(F.count(F.lit(1)).alias("own")).where(F.col("own") > half))
+    rest = _listed(large.join(groups.groupBy("band").agg(F.sum("own").alias("owned")), "band", "left").select("band", (F.col("size") - F.coalesce("owned", F.lit(0))).alias("rest")))
+    number = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("no")
+    own = groups.select("band", "root", parts("own", half).alias("parts")).select("band", "root", number).withColumn("block", F.xxhash64("band", "root", "no"))
+    common = rest.where("rest > 0").select("band", F.lit(None).cast("long").alias("root"), parts("rest", half).alias("parts")).select("band", "root", number).withColumn("block", F.xxhash64("band", "no"))
+    blocks_of = own.unionByName(common).select("band", "root", "block").checkpoint()
+    other = blocks_of.select("band", F.col("root").alias("other_root"), F.col("block").alias("other"))
+    meet = blocks_of.join(other, "band").where("block <= other and not coalesce(root = other_root, false)")
+    cells = _listed(meet.select(F.xxhash64("block", "other").alias("cell"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block")))
+    placed = rows.join(rest, "band").join(groups, ["band", "root"], "left")
+    block = F.when(F.col("own").isNull(), F.xxhash64("band", share("root", parts("rest", half)))).otherwise(F.xxhash64("band", "root", share("digest", parts("own", half))))
+    dealt = placed.withColumn("block", block).join(cells, "block").withColumn("band", F.col("cell")).select(rows.columns)
+    return rows.join(large, "band", "left_anti").select(rows.columns).unionByName(dealt), split
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) of every node in the links (a, b): all nodes of a component share one root.
 
@@ -237,12 +288,17 @@ def near_duplicate_groups(texts: DataFrame, size: int = 5, percent: int = 80) ->
         .groupBy("digest")
         .agg(F.min(F.struct("place", "twin")).alias("at"), F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("parity").alias("parity"), F.first("bands").alias("bands"))
         .select("digest", "at.place", "at.twin", "n", "signature", "parity", "bands")
+        .checkpoint()
     )
 
     def likely(grouped: DataFrame, which: int) -> DataFrame:
         parity = F.lit(b"").alias("parity") if which == NEAREST else "parity"
-        rows = grouped.select("digest", "place", "root", "n", "signature", parity, F.explode("bands").alias("band"))
-        return rows.repartition("band").sortWithinPartitions("band").mapInArrow(_pairs(which, percent), "a long, b long, alike int")
+        rows, split = deal_buckets(grouped.select("digest", "place", "root", "n", "signature", parity, "bands"), which)
+        pairs = rows.repartition("band").sortWithinPartitions("band").mapInArrow(_pairs(which, percent), "a long, b long, alike int")
+        if which != NEAREST or split is None:
+            return pairs
+        # Nodes whose partners lie in another part are compared later.
+        return pairs.unionByName(split.select(F.col("digest").alias("a"), F.col("digest").alias("b"), F.lit(0).alias("alike")))
 
     best = likely(nodes.withColumn("root", F.col("digest")), NEAREST).groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b")).checkpoint()
     used = best.select(F.col("a").alias("digest")).unionByName(best.select(F.col("b").alias("digest"))).distinct()

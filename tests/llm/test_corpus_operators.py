@@ -128,6 +128,31 @@ def test_large_buckets_lose_no_likely_pair_between_groups():
     assert {a for a, _ in pairs(near_duplicates.NEAREST)} == set(range(n))
 
 
+def test_no_place_compares_a_whole_large_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TASK_ROWS", 40)
+    root = {i: -1 if i < 150 else i - i % 3 for i in range(230)}
+    nodes = spark.createDataFrame([(i, r, [7, 1000 + i // 2]) for i, r in root.items()], "digest long, root long, bands array<long>")
+    for which in (near_duplicates.NEAREST, near_duplicates.ALL):
+        rows, split = near_duplicates.deal_buckets(nodes, which)
+        together = {}
+        for row in rows.collect():
+            together.setdefault(row["band"], set()).add(row["digest"])
+        assert max(map(len, together.values())) <= 80
+        assert split.count() == 230
+        assert all({i, i + 1} <= together[1000 + i // 2] for i in range(0, 230, 2))
+    met = {(a, b) for x in together.values() for a in x for b in x}
+    assert all((a, b) in met for a in root for b in root if root[a] != root[b])
+
+
+def test_split_buckets_give_the_same_groups(spark, monkeypatch):
+    text = words(300, 400)
+    rows = [(i, " ".join([*text[: 5 * i], "changed", *text[5 * i :]])) for i in range(60)] + [(100, " ".join(words(301, 300)))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "TASK_ROWS", 16)
+    found = near_duplicates.near_duplicate_groups(keyed_texts(documents, "doc_id", "text"), size=4).collect()
+    assert {r["place"]: r["component"] for r in found} == {k: 0 if k < 100 else k for k, _ in rows}
+
+
 def test_parity_bitmaps_never_differ_more_than_their_sets():
     rng = np.random.default_rng(5)
     common = rng.integers(0, 2**63, 3000).astype(np.uint64)
