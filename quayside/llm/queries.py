@@ -10,10 +10,13 @@ from quayside.llm import (
     benchmark_overlap,
     byte_pairs,
     context_mixing,
+    exact_whitening,
     language_mixture,
     main_text,
     near_duplicates,
     paragraph_sketch,
+    periodic_runs,
+    preference_ranking,
     repeated_bytes,
     repeated_passages,
 )
@@ -125,3 +128,45 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("carried.doc_id", F.explode("overlaps").alias("o")).select(
         "doc_id", "o.item_id", F.col("o.start").alias("first_word"), (F.col("o.end") - F.col("o.start")).alias("n_words"), F.col("o.equal").alias("n_equal")
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels outside fold 2 of 4."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").where(fold(4) != 2)
+    model = preference_ranking.learn_ranking(docs, labels, ["doc_id"])
+    scored = preference_ranking.score_quality(docs, model, ["doc_id"])
+    return scored.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened coordinates of every usable embedding, one row each, with the quality of the fit."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", exact_whitening.integer_entries("embedding", 256).alias("entries"))
+    fitted = exact_whitening.fit_whitening(vectors)
+    columns = "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(share)) for share in fitted.explained]).cast("array<double>")
+    return (
+        exact_whitening.whiten(vectors, fitted)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .withColumns({"component": F.col("at") + 1, "n": F.lit(fitted.n).cast("long"), "explained": F.get(explained, F.col("at")), "identity_error": F.lit(fitted.identity_error)})
+        .select(*columns)
+    )
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, and digests of all its runs and of its text without their repeats."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("slow"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.back")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.slow")).alias("period"),
+        F.floor(F.lit(1000) * F.col("longest.length") / -F.col("longest.slow")).alias("exponent_milli"),
+        hex_digest(F.concat_ws("", listed)).alias("runs_sha256"),
+        hex_digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
