@@ -19,6 +19,7 @@ from quayside.operators.latest import order_struct
 
 CHANGE_TYPE = "change_type"
 WRITES = ("insert", "update")
+REMOVES = ("update", "delete")
 
 
 def ts_literal(value: _dt.datetime | str) -> Column:
@@ -82,6 +83,40 @@ def classify_changes(
     return joined.withColumn(CHANGE_TYPE, label)
 
 
+def classify_log(
+    batch: DataFrame,
+    target: DataFrame,
+    deleted: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Label each row of a one-row-per-key change log that may delete keys.
+
+    ``order`` starts with the version and holds the boolean column ``deleted``, so that a deletion
+    wins over a write of the same version. ``target`` has the stored rows and ``deleted`` the
+    deletions remembered from earlier runs, in the same columns. The greatest of all three decides:
+    ``insert`` or ``update`` if it is the batch's write, ``delete`` if it is a deletion and a
+    row is stored, ``absent`` if it is one and none is, ``unchanged`` if the batch repeats the stored
+    row and ``stale`` if it is older. A deletion whose run stopped before its row was removed is thus
+    carried out by the next run that sees the key.
+    """
+    key, order = list(key), list(order)
+    wanted = list(dict.fromkeys([*order, *carry]))
+    current = target.select(*key, *[F.col(c).alias(f"target_{c}") for c in wanted], F.struct(*order).alias("_stored"))
+    gone = deleted.groupBy(*key).agg(F.max(F.struct(*order)).alias("_gone"))
+    joined = batch.withColumn("_new", F.struct(*order)).join(current, key, "left").join(gone, key, "left")
+    greatest = F.greatest("_new", "_stored", "_gone")
+    label = (
+        F.when(greatest["deleted"], F.when(F.col("_stored").isNull(), "absent").otherwise("delete"))
+        .when(F.col("_stored").isNull(), "insert")
+        .when(F.col("_new") > F.col("_stored"), "update")
+        .when(F.col("_new") == F.col("_stored"), "unchanged")
+        .otherwise("stale")
+    )
+    return joined.withColumn(CHANGE_TYPE, label).drop("_new", "_stored", "_gone")
+
+
 def upsert(target: DataFrame, classified: DataFrame, key: Sequence[str]) -> DataFrame:
     """Target rows whose key is not inserted or updated, plus the inserted and updated rows."""
     changes = classified.where(F.col(CHANGE_TYPE).isin(*WRITES)).select(*target.columns)

@@ -35,10 +35,10 @@ def _row_columns(mapping: FeedMapping, source_id: str) -> list[Column]:
     derived = dict(mapping.derived)
     cols: list[Column] = []
     for name in mapping.row_columns:
-        if name == "source_id":
-            cols.append(F.lit(source_id).alias(name))
-        elif name in values:
+        if name in values:
             cols.append(values[name].alias(name))
+        elif name == "source_id":
+            cols.append(F.lit(source_id).alias(name))
         elif name in derived:
             cols.append(derived[name](values).alias(name))
         else:
@@ -65,33 +65,37 @@ def _failed(mapping: FeedMapping) -> Column:
 
 def _reasons(mapping: FeedMapping) -> Column:
     """'<column>:missing' / '<column>:invalid' for every problem of the row, in target order."""
-    parts: list[Column] = []
+    parts: list[Column] = [F.when(found(), F.lit(reason)) for reason, found in mapping.checks]
     for t in mapping.targets:
         if t.required and t.source:
-            parts.append(F.when(_missing(t), F.lit(f"{t.name}:missing")))
+            missing = _missing(t)
+            if mapping.deletes and t.name not in (*mapping.key, *mapping.version):
+                missing = missing & ~F.coalesce(mapping.deletes(), F.lit(False))
+            parts.append(F.when(missing, F.lit(f"{t.name}:missing")))
         if t.convertible:
             parts.append(F.when(_did_not_convert(t), F.lit(f"{t.name}:invalid")))
     return F.array_compact(F.array(*parts))
 
 
-def annotate(raw: DataFrame, mapping: FeedMapping, source_id: str = "partner") -> DataFrame:
-    """Raw columns + ``_row`` (typed warehouse row without load_id) + ``reasons``.
+def annotate(raw: DataFrame, mapping: FeedMapping, source_id: str = "partner", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw columns + ``_row`` (typed warehouse row without load_id) + ``reasons``, and ``carry`` as it is.
 
     Columns are matched by name, so reordered deliveries and extra columns are handled;
     a missing required source column fails here with a clear message. The typed values
     are computed in one projection and only referenced by the next, so every parse runs
     once per row.
     """
-    raw = _select_feed_columns(raw, mapping)
-    typed = raw.select(*mapping.feed_columns, *_typed_values(mapping))
+    raw = _select_feed_columns(raw, mapping, carry)
+    typed = raw.select(*mapping.feed_columns, *carry, *_typed_values(mapping))
     return typed.select(
         *mapping.feed_columns,
+        *carry,
         F.struct(*_row_columns(mapping, source_id)).alias(ROW),
         _reasons(mapping).alias(REASONS),
     )
 
 
-def _select_feed_columns(raw: DataFrame, mapping: FeedMapping) -> DataFrame:
+def _select_feed_columns(raw: DataFrame, mapping: FeedMapping, carry: tuple[str, ...] = ()) -> DataFrame:
     present = set(raw.columns)
     required = {t.source for t in mapping.targets if t.source and t.required}
     absent_required = sorted(required - present)
@@ -103,7 +107,7 @@ def _select_feed_columns(raw: DataFrame, mapping: FeedMapping) -> DataFrame:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*cols, *carry)
 
 
 def conform(raw: DataFrame, mapping: FeedMapping, source_id: str = "partner") -> DataFrame:

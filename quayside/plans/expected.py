@@ -654,7 +654,7 @@ SELECT {ORDER_ROW}, CAST(NULL AS BIGINT) AS load_id FROM valid_orders
 
 APPEND_EVENTS_SQL = """
 WITH t AS (SELECT * FROM events WHERE ts < TIMESTAMP '2024-01-16 00:00:00'),
-     b AS (SELECT * FROM events WHERE ts >= TIMESTAMP '2024-01-15 00:00:00')
+     b AS (SELECT * FROM events WHERE ts >= TIMESTAMP '2024-01-15 00:00:00' OR ts IS NULL)
 SELECT * FROM t
 UNION ALL
 SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.event_id = b.event_id)

@@ -23,7 +23,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.changes import CHANGE_TYPE, WRITES, classify_changes, extract_increment
+from quayside.operators.changes import CHANGE_TYPE, REMOVES, WRITES, classify_changes, extract_increment
 from quayside.operators.latest import latest_per_key
 from quayside.operators.mapping import REASONS, ROW, annotate, rejected_rows, valid_rows
 from quayside.sources.warehouse import LoadRecord, Warehouse, now
@@ -172,30 +172,75 @@ def run_load(
         staged = wh.stage(
             _new_contents(current, classified, table, touched, rows_valid), load_id, "table", table.partition_by
         )
-    emptied = sorted(set(touched) - set(staged_partitions(staged, table)))
-    _stage_emptied(wh, load_id, table.partition_by, emptied)
-
     watermark = previous_watermark if keep_watermark else _greater(previous_watermark, max_valid)
     record = LoadRecord(
         load_id, source_id, table_name, watermark, rows_read, rows_valid, rows_read - rows_valid, started_at, now()
     )
-    wh.spark.createDataFrame([(replace_source, record_files)], "replace_source boolean, record_files boolean").coalesce(
+    files = annotated.select("file_name") if record_files else None
+    return _publish_and_log(wh, record, staged, changes, touched, replace_source, files, stop_before_log)
+
+
+def _publish_and_log(
+    wh: Warehouse,
+    record: LoadRecord,
+    staged: DataFrame,
+    changes: dict[str, int],
+    touched: list[tuple],
+    replace_source: bool = False,
+    files: DataFrame | None = None,
+    stop_before_log: bool = False,
+) -> LoadResult:
+    """The last steps of a run, whose whole output is staged: publish it, then append its log row."""
+    table, load_id = WAREHOUSE_TABLES[record.table_name], record.load_id
+    emptied = sorted(set(touched) - set(staged_partitions(staged, table)), key=str)
+    _stage_emptied(wh, load_id, table.partition_by, emptied)
+    wh.spark.createDataFrame([(replace_source, files is not None)], "replace_source boolean, record_files boolean").coalesce(
         1
     ).write.mode("overwrite").parquet(wh.stage_path(load_id, "run"))
     wh.stage_log(record)
     result = LoadResult(
-        load_id, source_id, table_name, rows_read, rows_valid, rows_read - rows_valid, watermark, changes, touched
+        load_id, record.source_id, record.table_name, record.rows_read, record.rows_valid, record.rows_rejected,
+        record.watermark, changes, touched,
     )
     if stop_before_log:
         return result
-    publish_run(wh, table_name, source_id, load_id, staged, replace_source, emptied)
-    if record_files:
-        wh.record_files(source_id, table_name, annotated.select("file_name"), load_id)
+    publish_run(wh, record.table_name, record.source_id, load_id, staged, replace_source, emptied)
+    if files is not None:
+        wh.record_files(record.source_id, record.table_name, files, load_id)
     if not wh.is_logged(load_id):
         wh.append_log(record)
     return result
 
 
+def store_changes(
+    wh: Warehouse,
+    classified: DataFrame,
+    table_name: str,
+    source_id: str,
+    load_id: int,
+    *,
+    rows_read: int,
+    rows_valid: int,
+    watermark: _dt.datetime | None,
+    started_at: _dt.datetime | None = None,
+    stop_before_log: bool = False,
+) -> LoadResult:
+    """Apply a classified batch to a table: inserts, updates and deletions of one source's keys.
+
+    ``classified`` has the table's columns, ``change_type``, and each partition column of the
+    stored row as ``target_<column>``. Only partitions that gain, change or lose a row are rewritten.
+    """
+    table = WAREHOUSE_TABLES[table_name]
+    current = wh.read_table(table_name).where(F.col("source_id") == source_id)
+    classified = wh.stage(classified, load_id, "batch")
+    changes, touched = _change_summary(classified, table.partition_by)
+    staged = wh.stage(_new_contents(current, classified, table, touched, sum(changes.values())), load_id, "table", table.partition_by)
+    record = LoadRecord(
+        load_id, source_id, table_name, watermark, rows_read, rows_valid, rows_read - rows_valid, started_at or now(), now()
+    )
+    return _publish_and_log(wh, record, staged, changes, touched, stop_before_log=stop_before_log)
+
+
 def publish_run(
     wh: Warehouse, table_name: str, source_id: str, load_id: int, staged: DataFrame, replace_source: bool,
     emptied: list[tuple] = (),
@@ -244,8 +289,8 @@ def resume_pending(wh: Warehouse) -> list[int]:
 def _change_summary(classified: DataFrame, partition_by: tuple[str, ...]) -> tuple[dict[str, int], list[tuple]]:
     """Keys per change type and the partitions the run rewrites, from one small aggregation.
 
-    A partition is rewritten if it receives an inserted or updated row, or loses an
-    updated key that moved out of it (an order date moved to another year). The result
+    A partition is rewritten if it receives an inserted or updated row, or loses a deleted key
+    or an updated one that moved out of it (an order date moved to another year). The result
     has one row per change type and partition pair, so it stays small.
     """
     old = {c: f"target_{c}" for c in partition_by if c != "source_id"}
@@ -257,7 +302,7 @@ def _change_summary(classified: DataFrame, partition_by: tuple[str, ...]) -> tup
         changes[kind] = changes.get(kind, 0) + int(r["n"])
         if kind in WRITES:
             touched.add(tuple(r[c] for c in partition_by))
-        if kind == "update":
+        if kind in REMOVES:
             touched.add(tuple(r[old.get(c, c)] for c in partition_by))
     return changes, sorted(touched, key=lambda t: tuple(str(v) for v in t))
 
@@ -295,7 +340,7 @@ def _new_contents(
     """Full new contents of the touched partitions: kept rows plus inserted/updated rows."""
     changes = classified.where(F.col(CHANGE_TYPE).isin(*WRITES)).select(*table.columns)
     in_touched = current.where(partition_filter(table.partition_by, touched))
-    replaced = changes.select(*table.key)
+    replaced = classified.where(F.col(CHANGE_TYPE).isin(*WRITES, *REMOVES)).select(*table.key)
     if batch_rows is not None and batch_rows <= BROADCAST_KEYS_LIMIT:
         replaced = F.broadcast(replaced)
     kept = in_touched.join(replaced, list(table.key), "left_anti")

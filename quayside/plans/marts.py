@@ -97,7 +97,7 @@ def append_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping event batches appended to an immutable table by key."""
     events = spark.read.schema(EVENTS_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/events.parquet")
     target = events.where(F.col("ts") < ts_literal(EVENT_TARGET_BEFORE))
-    batch = events.where(F.col("ts") >= ts_literal(EVENT_BATCH_FROM))
+    batch = events.where((F.col("ts") >= ts_literal(EVENT_BATCH_FROM)) | F.col("ts").isNull())
     return append_new(target, batch, ["event_id"])
 
 

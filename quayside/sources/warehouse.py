@@ -5,7 +5,10 @@ Layout under one root folder::
     tables/<wh table>/source_id=.../order_year=.../part-*.parquet
     load_log/                      one row per completed run (append only)
     source_specs/                  registered sources
-    quarantine/<table>/load_id=N/  rejected raw rows with reasons, one folder per run
+    quarantine/<feed>/load_id=N/   rejected raw rows with reasons, one folder per run
+    reviews/<feed>/load_id=N/      outcome of a later look at quarantined rows
+    deleted/<wh table>/load_id=N/  keys and versions of rows that a source deleted
+    refusals/                      deliveries refused as a whole, and loads that failed
     staging/<load_id>/<name>/      everything a run computes, written before publishing
     staged_log/                    log rows of fully staged runs (committed or not)
     processed_files/               delivery files already loaded, with their load_id
@@ -36,6 +39,8 @@ from quayside.specs import (
 )
 
 
+REVIEWS_SCHEMA = "reject_key string, reasons array<string>, load_id bigint"
+REFUSALS_SCHEMA = "source_id string, table_name string, taken_at timestamp_ntz, reason string, refused_at timestamp_ntz"
 PROCESSED_SCHEMA = "source_id string, table_name string, file_name string, load_id bigint"
 
 
@@ -97,9 +102,17 @@ class Warehouse:
         return wh
 
     # ---------------------------------------------------------------- tables
-    def read_table(self, table_name: str) -> DataFrame:
+    def append(self, table_name: str, rows: DataFrame) -> None:
+        """Add rows to a table as new files; no stored file is read, replaced or removed."""
+        spec = WAREHOUSE_TABLES[table_name]
+        self._write_partitioned(rows.select(*spec.columns), spec, self.table_path(table_name), "append")
+
+    def read_table(self, table_name: str, may_lack: bool = False) -> DataFrame:
+        """The rows of a table; with ``may_lack``, none if nothing was ever written to it."""
         spec = WAREHOUSE_TABLES[table_name]
         path = self.table_path(table_name)
+        if may_lack:
+            return self._read_or_empty(path, spec.schema).select(*spec.columns)
         return (
             self.spark.read.schema(spec.schema)
             .option("basePath", path)
@@ -173,6 +186,10 @@ class Warehouse:
         """Store a run's rejected rows; rewriting the same run's folder keeps a retry idempotent."""
         rejects.drop("load_id").write.mode("overwrite").parquet(self._path("quarantine", table_name, f"load_id={load_id}"))
 
+    def quarantine_runs(self, name: str, rejects: DataFrame) -> None:
+        """Store the rejected rows of several runs, told apart by their ``load_id``, in one write."""
+        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self._path("quarantine", name))
+
     def read_quarantine(self, table_name: str) -> DataFrame:
         """Rejected rows with their reasons, one row for each run (``load_id``) that extracted them.
 
@@ -194,6 +211,37 @@ class Warehouse:
             raise FileNotFoundError(f"nothing was quarantined for {table_name}")
         return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
+    def open_rejects(self, name: str) -> DataFrame:
+        """Quarantined rows that no review has closed, with the reasons of the latest review, if any.
+
+        Adds ``reject_key``, which rows sent with equal content share. A row that is sent and
+        rejected again after its review is open again.
+        """
+        rejects = self.read_quarantine(name)
+        raw = sorted(c for c in rejects.columns if c not in ("reasons", "load_id"))
+        keyed = rejects.withColumn("reject_key", F.sha2(F.to_json(F.struct(*raw)), 256))
+        reviews = self._read_or_empty(self._path("reviews", name), REVIEWS_SCHEMA)
+        latest = reviews.groupBy("reject_key").agg(F.max(F.struct("load_id", "reasons")).alias("review"))
+        reviewed = F.coalesce(F.col("review.load_id") > F.col("load_id"), F.lit(False))
+        return (
+            keyed.join(latest, "reject_key", "left")
+            .withColumn("reasons", F.when(reviewed, F.col("review.reasons")).otherwise(F.col("reasons")))
+            .where(F.size("reasons") > 0)
+            .drop("review")
+        )
+
+    def record_reviews(self, name: str, load_id: int, reviews: DataFrame) -> None:
+        """Store what a run found for quarantined rows: (reject_key, reasons), no reasons if now valid."""
+        reviews.select("reject_key", "reasons").write.mode("overwrite").parquet(self._path("reviews", name, f"load_id={load_id}"))
+
+    # -------------------------------------------------------------- deletions
+    def deletions(self, table_name: str, schema) -> DataFrame:
+        """Keys that sources have deleted, with the version of the deletion."""
+        return self._read_or_empty(self._path("deleted", WAREHOUSE_TABLES[table_name].name), schema)
+
+    def record_deletions(self, table_name: str, load_id: int, deletions: DataFrame) -> None:
+        deletions.write.mode("overwrite").parquet(self._path("deleted", WAREHOUSE_TABLES[table_name].name, f"load_id={load_id}"))
+
     # --------------------------------------------------------------- load log
     def load_log(self) -> DataFrame:
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self._path("load_log"))
@@ -261,8 +309,21 @@ class Warehouse:
     def append_log(self, record: LoadRecord) -> None:
         self._log_frame(record).write.mode("append").parquet(self._path("load_log"))
 
-    def _log_frame(self, record: LoadRecord) -> DataFrame:
-        return self.spark.createDataFrame([tuple(asdict(record).values())], LOAD_LOG_SCHEMA).coalesce(1)
+    def append_logs(self, records: list[LoadRecord]) -> None:
+        """Log several finished runs in one write."""
+        self._log_frame(*records).write.mode("append").parquet(self._path("load_log"))
+
+    def _log_frame(self, *records: LoadRecord) -> DataFrame:
+        return self.spark.createDataFrame([tuple(asdict(r).values()) for r in records], LOAD_LOG_SCHEMA).coalesce(1)
+
+    def record_refusal(self, source_id: str, table_name: str, taken_at: _dt.datetime | None, reason: str) -> None:
+        """Log a delivery that was refused as a whole, or a source whose load failed."""
+        self.spark.createDataFrame([(source_id, table_name, taken_at, reason, _now())], REFUSALS_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self._path("refusals"))
+
+    def refusals(self) -> DataFrame:
+        return self._read_or_empty(self._path("refusals"), REFUSALS_SCHEMA)
 
     def _staged_log(self) -> DataFrame:
         return self._read_or_empty(self._path("staged_log"), LOAD_LOG_SCHEMA)
@@ -279,13 +340,14 @@ class Warehouse:
     def pending_runs(self) -> list[LoadRecord]:
         """Runs whose output is fully staged but was never logged, and that no later run replaced.
 
-        A later run of the same table started from the same watermark, so it has loaded what
-        the stopped run would have; publishing the older staged partitions would undo it.
+        A later run of the same source and table started from the same watermark, so it has loaded
+        what the stopped run would have; publishing the older staged partitions would undo it.
+        Runs of other sources write other partitions and replace nothing.
         """
-        latest = self.load_log().groupBy("table_name").agg(F.max("load_id").alias("latest"))
+        latest = self.load_log().groupBy("source_id", "table_name").agg(F.max("load_id").alias("latest"))
         pending = (
             self._staged_log()
-            .join(latest, "table_name", "left")
+            .join(latest, ["source_id", "table_name"], "left")
             .where(F.col("latest").isNull() | (F.col("load_id") > F.col("latest")))
             .drop("latest")
             .select(*LOAD_LOG_SCHEMA.fieldNames())

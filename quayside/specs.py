@@ -113,6 +113,51 @@ WH_PRODUCTS_SCHEMA = _schema(
     ("load_id", LongType()),
 )
 
+WH_PAYMENTS_SCHEMA = _schema(
+    ("payment_id", LongType()),
+    ("source_id", StringType()),
+    ("order_id", LongType()),
+    ("kind", StringType()),
+    ("amount", MONEY),
+    ("paid_on", DateType()),
+    ("received_at", TimestampNTZType()),
+    ("load_id", LongType()),
+)
+
+PAYMENTS_SCHEMA = StructType([f for f in WH_PAYMENTS_SCHEMA.fields if f.name != "load_id"])
+
+ORDER_CHANGES_SCHEMA = _schema(
+    ("op", StringType()),
+    ("order_id", LongType()),
+    ("customer_id", LongType()),
+    ("product_id", LongType()),
+    ("status", StringType()),
+    ("total", MONEY),
+    ("order_date", DateType()),
+    ("done_date", DateType()),
+    ("changed_at", TimestampNTZType()),
+    ("rev", IntegerType()),
+    ("received_at", TimestampNTZType()),
+)
+
+BAZAAR_SALES_SCHEMA = _schema(
+    ("sale_no", LongType()),
+    ("buyer_email", StringType()),
+    ("buyer_name", StringType()),
+    ("buyer_city", StringType()),
+    ("buyer_birth", DateType()),
+    ("product", StringType()),
+    ("category", StringType()),
+    ("price", MONEY),
+    ("quantity", IntegerType()),
+    ("state", StringType()),
+    ("sold_on", DateType()),
+    ("closed_on", DateType()),
+    ("changed_at", TimestampNTZType()),
+    ("rev", IntegerType()),
+    ("received_at", TimestampNTZType()),
+)
+
 LOAD_LOG_SCHEMA = _schema(
     ("load_id", LongType()),
     ("source_id", StringType()),
@@ -169,6 +214,8 @@ WAREHOUSE_TABLES: dict[str, TableSpec] = {
     "orders": TableSpec("wh_orders", WH_ORDERS_SCHEMA, ("source_id", "order_id"), ("source_id", "order_year")),
     "customers": TableSpec("wh_customers", WH_CUSTOMERS_SCHEMA, ("source_id", "customer_id"), ("source_id",)),
     "products": TableSpec("wh_products", WH_PRODUCTS_SCHEMA, ("source_id", "product_id"), ("source_id",)),
+    # Payments never change, so a run adds a partition of its own and leaves the others alone.
+    "payments": TableSpec("wh_payments", WH_PAYMENTS_SCHEMA, ("payment_id",), ("load_id",)),
 }
 
 
@@ -191,7 +238,11 @@ class Target:
 
 @dataclass(frozen=True)
 class FeedMapping:
-    """How one landing feed maps onto one warehouse table."""
+    """How one landing feed maps onto one warehouse table.
+
+    ``deletes`` marks the rows of a change log that delete their key; they need a key and a version
+    alone. ``checks`` names further reasons to reject a row, each with its condition on raw columns.
+    """
 
     table_name: str
     feed_schema: StructType
@@ -201,6 +252,8 @@ class FeedMapping:
     tie_break: tuple[str, ...]
     change_column: str = "changed_at"
     derived: tuple[tuple[str, Callable[[dict[str, Column]], Column]], ...] = field(default_factory=tuple)
+    deletes: Callable[[], Column] | None = None
+    checks: tuple[tuple[str, Callable[[], Column]], ...] = ()
 
     @property
     def table(self) -> TableSpec:
@@ -275,6 +328,44 @@ PRODUCTS_MAPPING = FeedMapping(
     tie_break=("price", "title", "category"),
 )
 
+ORDER_CHANGES_MAPPING = FeedMapping(
+    table_name="orders",
+    feed_schema=ORDER_CHANGES_SCHEMA,
+    targets=(
+        Target("order_id", _raw("order_id"), "order_id", True),
+        Target("customer_id", _raw("customer_id"), "customer_id", True),
+        Target("product_id", _raw("product_id"), "product_id", True),
+        Target("status", lambda: F.upper(P.strip(F.col("status"))), "status", True, blank_is_missing=True),
+        Target("total", _raw("total"), "total", True),
+        Target("order_date", _raw("order_date"), "order_date", True),
+        Target("done_date", _raw("done_date")),
+        Target("changed_at", _raw("changed_at"), "changed_at", True),
+        Target("rev", _raw("rev"), "rev", True),
+    ),
+    derived=(("order_year", lambda typed: F.year(typed["order_date"])),),
+    key=("order_id",),
+    version=("changed_at", "rev"),
+    tie_break=("total", "status", "customer_id", "product_id", "order_date", "done_date"),
+    deletes=lambda: F.col("op") == "D",
+    checks=(
+        ("op:missing", lambda: F.col("op").isNull()),
+        ("op:invalid", lambda: ~F.col("op").isin("I", "U", "D")),
+    ),
+)
+
+PAYMENTS_MAPPING = FeedMapping(
+    table_name="payments",
+    feed_schema=PAYMENTS_SCHEMA,
+    targets=tuple(
+        Target(c, _raw(c), c, c not in ("paid_on", "received_at")) for c in PAYMENTS_SCHEMA.fieldNames()
+    ),
+    key=("payment_id",),
+    version=("received_at",),
+    tie_break=("source_id", "order_id", "kind", "amount", "paid_on"),
+    change_column="received_at",
+    checks=(("kind:invalid", lambda: ~F.col("kind").isin("charge", "refund")),),
+)
+
 MAPPINGS: dict[str, FeedMapping] = {
     "orders": ORDERS_MAPPING,
     "customers": CUSTOMERS_MAPPING,

@@ -2,11 +2,18 @@
 
 import pytest
 
+from quayside.plans import bazaar, corrections, jobs, marts, payments, persons, purchases, reports, source_changes
 from quayside.plans import expected as X
-from quayside.plans import jobs, marts, reports
+from quayside.plans import expected_changes as Y
 from quayside.testing import frames_match
 from tests.conftest import duck
 
+
+def bazaar_orders(spark, tables_dir):
+    """The added orders without the ids that the load gave to buyers and products."""
+    return bazaar.add_bazaar_source(spark, tables_dir).drop("customer_id", "product_id")
+
+
 CASES = {
     "read_order_feed": (reports.read_order_feed, X.READ_ORDER_FEED_SQL),
     "conform_orders": (reports.conform_orders, X.CONFORMED_ORDERS_SQL),
@@ -64,6 +71,13 @@ CASES = {
     "full_reload_orders": (jobs.full_reload_orders, X.FULL_RELOAD_SQL),
     "file_based_increments": (jobs.file_based_increments, X.FILE_BASED_SQL),
     "add_partner_source": (jobs.add_partner_source, X.ADD_PARTNER_SQL),
+    "delete_propagation": (source_changes.delete_propagation, Y.DELETE_PROPAGATION_SQL),
+    "quarantine_reprocessing": (corrections.quarantine_reprocessing, Y.QUARANTINE_REPROCESSING_SQL),
+    "add_bazaar_source": (bazaar_orders, Y.BAZAAR_ORDERS_SQL),
+    "append_payments": (payments.append_payments, Y.APPEND_PAYMENTS_SQL),
+    "reconcile_order_payments": (payments.reconcile_order_payments, Y.RECONCILE_PAYMENTS_SQL),
+    "cross_source_customer_match": (persons.cross_source_customer_match, Y.PERSONS_SQL),
+    "orders_with_attributes_at_purchase": (purchases.orders_with_attributes_at_purchase, Y.PURCHASE_ATTRIBUTES_SQL),
 }
 
 # Jobs that run whole loads take longest; they are checked on the smallest scale only.
