@@ -7,9 +7,22 @@ are checked against the declared column names and types before the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Timestamp text accepted in CSV (space separator) and JSON (ISO 'T' separator) deliveries.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -48,6 +61,41 @@ def _check(actual: StructType, declared: StructType, path: str) -> None:
         )
 
 
+# Values that Spark puts into a column which a file lacks, by type: the lowest ones, so that the statistics of
+# files that have the column rule them out without a look at its rows.
+_ABSENT = {
+    StringType: "'\u0000absent'",
+    IntegerType: "-2147483648",
+    LongType: "-9223372036854775808L",
+    DoubleType: "-1.7976931348623157E308D",
+    DateType: "DATE'0001-01-01'",
+    TimestampNTZType: "TIMESTAMP_NTZ'0001-01-01 00:00:00.000001'",
+}
+# Parquet filters on these types are not pushed down, so they get a scan of their own columns.
+_UNFILTERED = (TimestampNTZType,)
+
+
+def _check_every_file(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail if a single file lacks a declared column that others have; merged footers would hide it."""
+
+    def marker(f: StructField) -> str | None:
+        if isinstance(f.dataType, DecimalType):
+            return f"CAST('-{'9' * (f.dataType.precision - f.dataType.scale)}' AS {f.dataType.simpleString()})"
+        return _ABSENT.get(type(f.dataType))
+
+    marked = {f.name: marker(f) for f in schema.fields if marker(f)}
+    fields = [StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": marked[f.name]}) if f.name in marked else f for f in schema.fields]
+    rows = spark.read.schema(StructType(fields)).parquet(path)
+    for slow in (False, True):
+        lacking = {f.name: F.col(f.name) == F.expr(marked[f.name]) for f in schema.fields if f.name in marked and isinstance(f.dataType, _UNFILTERED) == slow}
+        if not lacking:
+            continue
+        found = rows.where(reduce(or_, lacking.values())).select("_metadata.file_path", *[c.alias(n) for n, c in lacking.items()]).limit(1).collect()
+        if found:
+            absent = sorted(name for name in lacking if found[0][name])
+            raise SchemaMismatch(f"{found[0]['file_path']}: missing {absent}")
+
+
 def read_feed(
     spark: SparkSession,
     path: str,
@@ -57,18 +105,21 @@ def read_feed(
 ) -> DataFrame:
     """Read ``path`` in ``fmt`` with ``schema``; the result has exactly the declared columns.
 
-    With ``strict`` the merged Parquet footers of all files must match the schema exactly;
+    With ``strict`` the columns of every Parquet file must match the schema exactly;
     without it, extra columns are allowed (they are ignored) but a declared column must
     still be present. In JSON lines a text column must hold text: numbers, booleans, lists
     and objects there fail the run.
     """
     fmt = fmt.lower()
     if fmt == "parquet":
-        footer = spark.read.option("mergeSchema", str(strict)).parquet(path).schema
+        files = spark.read.option("mergeSchema", str(strict)).parquet(path)
+        footer = files.schema
         if strict:
             _check(footer, schema, path)
         else:
             _check(StructType([f for f in footer.fields if f.name in schema.fieldNames()]), schema, path)
+        if len(files.inputFiles()) > 1:
+            _check_every_file(spark, path, schema)
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     if fmt == "csv":
         # Quoted empty text stays empty; an unquoted empty field is NULL.

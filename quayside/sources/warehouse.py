@@ -121,10 +121,8 @@ class Warehouse:
         )
 
     def _write_partitioned(self, df: DataFrame, spec: TableSpec, path: str, mode: str) -> None:
-        # REBALANCE lets AQE size the write tasks: small partitions are coalesced and a
-        # hot partition is split over several tasks instead of landing on one.
         (
-            df.hint("rebalance", *spec.partition_by)
+            _by_partition(df, spec.partition_by)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*spec.partition_by)
@@ -134,12 +132,18 @@ class Warehouse:
     def publish(self, table_name: str, staged: DataFrame, emptied: list[tuple] = ()) -> None:
         """Replace the table partitions present in ``staged`` (which holds their full contents).
 
+        Staged files are already divided by partition and well sized, so they are copied as they are,
+        without a shuffle.
+
         ``emptied`` lists partitions the run rewrote to nothing (every key left them); they
         are overwritten with an empty file, since dynamic overwrite only replaces
         partitions that appear in the data.
         """
         spec = WAREHOUSE_TABLES[table_name]
-        self._write_partitioned(staged.select(*spec.columns), spec, self.table_path(table_name), "overwrite")
+        (
+            staged.select(*spec.columns).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(*spec.partition_by).parquet(self.table_path(table_name))
+        )
         data_schema = StructType([f for f in spec.schema.fields if f.name not in spec.partition_by])
         for values in emptied:
             sub = "/".join(f"{c}={v}" for c, v in zip(spec.partition_by, values, strict=True))
@@ -153,7 +157,7 @@ class Warehouse:
         rest = [c for c in spec.partition_by if c != "source_id"]
         target = f"{self.table_path(table_name)}/source_id={source_id}"
         data = staged.where(F.col("source_id") == source_id).drop("source_id")
-        writer = data.hint("rebalance", *rest).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if rest:
             writer = writer.partitionBy(*rest)
         writer.parquet(target)
@@ -168,7 +172,7 @@ class Warehouse:
         path = self.stage_path(load_id, name)
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = _by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
         writer.parquet(path)
         return self.read_staged(load_id, name, df.schema)
 
@@ -368,6 +372,15 @@ class Warehouse:
         )
 
 
+def _by_partition(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows dealt by partition for a write.
+
+    REBALANCE lets AQE size the write tasks: small partitions are coalesced and a hot partition is
+    split over several tasks instead of landing on one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def _conform_to(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

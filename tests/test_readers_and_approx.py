@@ -23,6 +23,18 @@ def test_parquet_with_a_wrong_type_is_refused(spark):
         read_feed(spark, path, ORDER_FEED_SCHEMA)
 
 
+@pytest.mark.parametrize("column", ["note", "received_at", "rev"])
+def test_one_file_without_a_declared_column_is_refused(spark, data_root, column):
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "order_feed.parquet"))
+    path = work_dir(spark, "deliveries")
+    rows.limit(40).coalesce(1).write.parquet(path)
+    rows.limit(40).coalesce(1).write.mode("append").parquet(path)
+    assert read_feed(spark, path, ORDER_FEED_SCHEMA).count() == 80
+    rows.limit(5).drop(column).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match=column):
+        read_feed(spark, path, ORDER_FEED_SCHEMA)
+
+
 def test_malformed_csv_line_fails_the_run(spark, tmp_path):
     # A made-up delivery whose second data line has an unparsable rev.
     header = ",".join(ORDER_FEED_SCHEMA.fieldNames())

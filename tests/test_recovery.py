@@ -2,6 +2,8 @@
 
 import datetime as dt
 import logging
+import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ from quayside.specs import ORDER_FEED_SCHEMA, ORDERS_MAPPING, SOURCE_SPECS_SCHEM
 from tests.test_loads import D, feed_row, make_warehouse
 
 
+@contextmanager
+def stages_run(spark):
+    """Counts the stages of the jobs started within; a shuffle adds one."""
+    group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, group)
+    yield lambda: sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def feed(spark, *rows):
     return spark.createDataFrame(list(rows), ORDER_FEED_SCHEMA)
 
@@ -38,6 +49,26 @@ def test_an_interrupted_full_reload_drops_rows_absent_from_it(spark):
     assert revisions(wh) == {2: 1}
 
 
+def test_a_load_of_another_source_does_not_hide_a_stopped_one(spark):
+    wh = make_warehouse(spark)
+    L.add_source(wh, feed(spark, feed_row("1", D(2024, 3, 1))), ORDERS_MAPPING, "partner")
+    stopped = L.full_reload(wh, feed(spark, feed_row("2", D(2024, 3, 1))), ORDERS_MAPPING, "partner", stop_before_log=True)
+    L.add_source(wh, feed(spark, feed_row("5", D(2024, 3, 1))), ORDERS_MAPPING, "outlet")
+    assert L.resume_pending(wh) == [stopped.load_id]
+    assert revisions(wh) == {2: 1} and revisions(wh, "outlet") == {5: 1}
+
+
+def test_staged_partitions_are_published_without_a_shuffle(spark):
+    wh = make_warehouse(spark)
+    rows = spark.range(200).selectExpr("'partner' source_id", "id order_id", "id customer_id", "id product_id", "'DONE' status", "cast(1 as decimal(18,2)) total", "date'2024-01-01' order_date", "date'2024-01-01' done_date", "cast(2020 + id % 3 as int) order_year", "timestamp_ntz'2024-01-01 00:00:00' changed_at", "1 rev", "cast(5 as bigint) load_id")
+    staged = wh.stage(rows.repartition(4), 5, "table", ("source_id", "order_year"))
+    assert len(staged.inputFiles()) == 3  # one well-sized file per partition, not one per task
+    with stages_run(spark) as stages:
+        wh.publish("orders", staged)
+    assert stages() == 1
+    assert len(revisions(wh)) == 200
+
+
 def test_a_backfill_clears_a_partition_that_the_feed_no_longer_fills(spark):
     wh = make_warehouse(spark)
     L.add_source(wh, feed(spark, feed_row("1", D(2024, 3, 1))), ORDERS_MAPPING, "partner")
