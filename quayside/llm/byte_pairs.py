@@ -87,7 +87,7 @@ class BytePairEncoder(dict):
         self.queue = RankQueue(max(ranks.values()) + 1)
 
     def __reduce__(self) -> tuple:
-        return BytePairEncoder, (self.ranks, self.pattern)
+        return _worker_encoder, (self.ranks, self.pattern)
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", self.merge(piece.encode())).tobytes()
@@ -141,12 +141,23 @@ class BytePairEncoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
+#: The encoder that this Python worker used last.
+_LAST: list[BytePairEncoder] = []
+
+
+def _worker_encoder(ranks: dict[bytes, int], pattern: str) -> BytePairEncoder:
+    """The encoder of a worker, which later jobs with the same ranks go on using, so that it holds only one."""
+    if not _LAST or _LAST[0].pattern != pattern or _LAST[0].ranks != ranks:
+        _LAST[:] = [BytePairEncoder(ranks, pattern)]
+    return _LAST[0]
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The `keys` columns of every row and `token_ids`; a NULL or empty text has no ids.
 
     The rank table must hold every single byte. It reaches the executors as one broadcast,
     whose size is that of the vocabulary. A Python worker keeps the encoder, and the
-    pre-tokens it remembers, from one task to the next.
+    pre-tokens it remembers, from one task or job to the next.
     """
     shared = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks, pattern))
 

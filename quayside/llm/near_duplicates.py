@@ -214,15 +214,19 @@ def _listed(few: DataFrame) -> DataFrame:
 
 
 def deal_buckets(nodes: DataFrame, which: int) -> tuple[DataFrame, DataFrame | None]:
-    """One row per node and band, where `band` stands for sets to be compared together; and the nodes of split buckets.
+    """One row per node and shared band, where `band` stands for sets to be compared together; and the nodes of split buckets.
 
     For NEAREST, a split bucket's nodes are dealt out at random: the later comparisons bring
     the parts together. For those, groups of over half of TASK_ROWS have blocks of their own,
     smaller ones stay whole in common blocks, and two blocks of the same group never meet.
     """
-    rows = nodes.withColumn("band", F.explode("bands")).drop("bands")
     keys = nodes.select("digest", "root", F.explode("bands").alias("band"))
-    large = _listed(keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > TASK_ROWS))
+    # Only buckets in which different groups meet have anything to compare. They are found by their keys
+    # alone, so that signatures travel to these buckets and no others.
+    apart = F.count(F.lit(1)) > 1 if which == NEAREST else F.min("root") < F.max("root")
+    mixed = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size"), apart.alias("apart")).where("apart").select("band", "size").checkpoint()
+    rows = keys.select("digest", "band").join(mixed.select("band"), "band").join(nodes.drop("bands"), "digest").select(*nodes.drop("bands").columns, "band")
+    large = _listed(mixed.where(F.col("size") > TASK_ROWS))
     if large.isEmpty():
         return rows, None
     split = keys.join(large, "band").select("digest").distinct()
