@@ -11,11 +11,12 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,9 +153,12 @@ def _worker_encoder(ranks: dict[bytes, int], pattern: str) -> BytePairEncoder:
     return _LAST[0]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text: str = "text", pattern: str = SPLIT_PATTERN, check: bool = False) -> DataFrame:
     """The `keys` columns of every row and `token_ids`; a NULL or empty text has no ids.
 
+    With `check`, `decodes` tells whether the ids decode to the text again; this takes no
+    further pass over the rows, nor further Python workers.
+
     The rank table must hold every single byte. It reaches the executors as one broadcast,
     whose size is that of the vocabulary. A Python worker keeps the encoder, and the
     pre-tokens it remembers, from one task or job to the next.
@@ -163,6 +167,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
+        token = {rank: token for token, rank in encoder.ranks.items()}.__getitem__ if check else None
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -170,10 +175,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text
                 first = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
                 ids = list_column(np.concatenate(lists), first, pa.int32())
                 names = [n for n in part.schema.names if n != "encoded_text"]
-                yield pa.record_batch([*(part.column(n) for n in names), ids], names=[*names, "token_ids"])
+                columns, added = [ids], ["token_ids"]
+                if check:
+                    sent = pc.fill_null(part.column("encoded_text").cast(pa.binary()), b"").to_pylist()
+                    columns.append(pa.array([a == b for a, b in zip(_decoded(ids, token), sent, strict=True)], pa.bool_()))
+                    added.append("decodes")
+                yield pa.record_batch([*(part.column(n) for n in names), *columns], names=[*names, *added])
 
     rows = docs.select(*[F.col(k) for k in keys], F.col(text).alias("encoded_text"))
-    return rows.mapInArrow(encode, extended_schema(rows, ["encoded_text"], "token_ids array<int>"))
+    return rows.mapInArrow(encode, extended_schema(rows, ["encoded_text"], "token_ids array<int>" + (", decodes boolean" if check else "")))
+
+
+def _decoded(ids: pa.Array, token: Callable[[int], bytes]) -> list[bytes]:
+    return [b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids]
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -185,9 +199,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                ids = part.column("token_ids")
-                decoded = [b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids]
-                yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"])
+                yield pa.record_batch([*part.columns, pa.array(_decoded(part.column("token_ids"), token), pa.binary())], names=[*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, extended_schema(encoded, [], "decoded binary"))
 

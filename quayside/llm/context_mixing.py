@@ -78,8 +78,8 @@ class Vocabulary:
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
-    word, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
+    word, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     codes = np.where(np.arange(len(n)) < (1 << CODE_BITS) - 1, np.arange(len(n)) + 1, 0)
     order = np.argsort(word)
     coded = n[codes > 0]
@@ -132,7 +132,7 @@ def count_contexts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         slot = np.flatnonzero(flat)
         yield pa.record_batch([pa.array(slot, pa.int32()), pa.array(flat[slot])], names=["slot", "n"])
 
-    summed = texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    summed = texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(CONTEXTS * 2 * SLOTS, np.int64)
     table[summed["slot"].to_numpy()] = summed["n"].to_numpy()
     return table.reshape(CONTEXTS, 2 * SLOTS)
@@ -184,7 +184,7 @@ def fit_mixing(table: np.ndarray, vocabulary: Vocabulary, sample: pa.Array, rate
     """
     own = np.zeros_like(table)
     parts = []
-    for _, _, data, offsets in blocks(sample):
+    for _, _, data, offsets in blocks(sample, 1 << 17):  # small ones, for the sake of the Spark driver's memory
         hashes, first = tokens(data, offsets)
         codes = vocabulary.look_up(hashes)[0]
         _tally(own, codes, first)

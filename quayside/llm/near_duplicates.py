@@ -260,21 +260,29 @@ def connected(links: DataFrame) -> DataFrame:
     """(node, root) of every node in the links (a, b): all nodes of a component share one root.
 
     Alternates hanging larger and smaller neighbours below the smallest one until nothing
-    changes; each round is written to the checkpoint folder.
+    changes; each round is written to the checkpoint folder. Up to BROADCAST_LIMIT links, the
+    smallest neighbours are sent to every task instead of shuffling the links to them.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().checkpoint()
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        edges = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct().checkpoint()
         now = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-        state = now
+        state, few = now, now[0] <= BROADCAST_LIMIT
+        if few:
+            edges = edges.coalesce(1)  # a short list needs no more tasks
+
+        def told(least: DataFrame, few: bool = few) -> DataFrame:
+            return F.broadcast(least) if few else least
+
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.where("v > u").join(told(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(told(least), "u")
+        edges = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
+        edges = (edges.coalesce(1) if few else edges).checkpoint()
 
 
 def near_duplicate_groups(texts: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

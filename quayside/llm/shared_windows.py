@@ -287,7 +287,7 @@ def whole_buckets(batches: Iterator[pa.RecordBatch], by: str, rows: int = 20_000
     held: list[pa.RecordBatch] = []
     count = 0
     for batch in batches:
-        held.append(batch)
+        held.append(_wide(batch))
         count += len(batch)
         if count < rows:
             continue
@@ -300,3 +300,9 @@ def whole_buckets(batches: Iterator[pa.RecordBatch], by: str, rows: int = 20_000
         held, count = [together], len(together)
     if count:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def _wide(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch whose texts have offsets of 64 bits, as those of a bucket may exceed 2 GiB together."""
+    wide = {pa.binary(): pa.large_binary(), pa.string(): pa.large_string()}
+    return batch.cast(pa.schema([field.with_type(wide.get(field.type, field.type)) for field in batch.schema]))

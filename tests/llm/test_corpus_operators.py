@@ -23,6 +23,7 @@ from quayside.llm import (
     paragraph_sketch,
     repeated_bytes,
     repeated_passages,
+    shared_windows,
 )
 from quayside.llm.shared_windows import keyed_texts
 
@@ -139,7 +140,9 @@ def test_no_place_compares_a_whole_large_bucket(spark, monkeypatch):
             together.setdefault(row["band"], set()).add(row["digest"])
         assert max(map(len, together.values())) <= 80
         assert split.count() == 230
-        assert all({i, i + 1} <= together[1000 + i // 2] for i in range(0, 230, 2))
+        # In a small bucket all sets meet, unless they are of one group, whose sets have nothing left to compare.
+        apart = [i for i in range(0, 230, 2) if which == near_duplicates.NEAREST or root[i] != root[i + 1]]
+        assert apart and all({i, i + 1} <= together[1000 + i // 2] for i in apart)
     met = {(a, b) for x in together.values() for a in x for b in x}
     assert all((a, b) in met for a in root for b in root if root[a] != root[b])
 
@@ -183,6 +186,20 @@ def test_tokens_equal_the_published_encoder_and_decode(docs, texts):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_encoding_tells_whether_the_ids_decode(spark):
+    ranks = byte_pairs.read_ranks(byte_pairs.tokenizer_file())
+    rows = spark.createDataFrame([(1, "Zwei Wörter 🙂"), (2, None), (3, "")], "doc_id long, text string")
+    found = byte_pairs.encode_texts(rows, ranks, ["doc_id"], check=True).collect()
+    assert [(r.doc_id, r.decodes, len(r.token_ids) > 0) for r in found] == [(1, True, True), (2, True, False), (3, True, False)]
+
+
+def test_no_row_of_a_bucket_is_lost_when_its_texts_need_wide_offsets():
+    # Made-up rows of one bucket, in several batches.
+    batches = [pa.record_batch({"band": pa.array([7] * 3), "packed": pa.array([b"x" * 9] * 3, pa.binary())}) for _ in range(5)]
+    parts = list(shared_windows.whole_buckets(iter(batches), "band", rows=4))
+    assert [len(p) for p in parts] == [15] and parts[0].schema.field("packed").type == pa.large_binary()
+
+
 def test_word_frequencies_and_mixed_scores(docs, texts):
     counts = Counter(t for text in texts.values() for t in [*tokens(text), None])
     total, distinct = sum(counts.values()), len(counts)
