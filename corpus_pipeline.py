@@ -46,9 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
     ranks = byte_pairs.read_ranks(byte_pairs.tokenizer_file())
-    encoded = byte_pairs.encode_texts(docs, ranks, ["doc_id", "lang", "source", "text"])
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return byte_pairs.decode_tokens(encoded, ranks).select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("decodes"))
+    encoded = byte_pairs.encode_texts(docs, ranks, ["doc_id", "lang", "source"], check=True)
+    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "decodes")
 
 
 STAGES = [
