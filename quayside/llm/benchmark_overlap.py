@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,17 @@ BLOCK_CHARS = 32_000_000
 _FILTER_BITS = 22
 
 
+def short_masks(n: int) -> list[tuple[int, ...]]:
+    """Masks for an item of n words, fewer than LEAST_WORDS: however the replaced words lie, one mask avoids them.
+
+    With m words to be replaced at most, the positions are dealt into m + 2 groups (one, if m
+    is 0), and each mask leaves out m of them.
+    """
+    replaced = n - -(-n * PERCENT // 100)
+    groups = replaced + 2 if replaced else 1
+    return [tuple(i for i in range(n) if i % groups in kept) for kept in combinations(range(groups), groups - replaced)]
+
+
 def _seeds(hashes: np.ndarray, mask: tuple[int, ...], number: int) -> np.ndarray:
     """The seed that starts at each word, as far as the mask fits."""
     n = max(0, len(hashes) - mask[-1])
@@ -37,14 +49,65 @@ def _seeds(hashes: np.ndarray, mask: tuple[int, ...], number: int) -> np.ndarray
     return mix(out)
 
 
+def _with_previous(seeds: np.ndarray, starts: np.ndarray, border: int) -> np.ndarray:
+    """A hash of each seed and the one before it; `border` stands for that of a text's first seed."""
+    before = np.concatenate([np.zeros(min(1, len(seeds)), np.uint64), seeds[:-1]])
+    before[starts] = border
+    return mix(seeds + mix(before))
+
+
+def _runs(low: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each `low` on, `count` of them, in a row."""
+    return np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+@dataclass
+class Seeds:
+    """The places of a mask's seeds in the benchmark, sorted by seed and the seed before it."""
+
+    mask: tuple[int, ...]
+    number: int
+    values: np.ndarray
+    places: np.ndarray
+    pairs: np.ndarray
+    pair_first: np.ndarray
+    pair_count: np.ndarray
+
+    @staticmethod
+    def build(mask: tuple[int, ...], number: int, words: np.ndarray, at: np.ndarray, starts: np.ndarray) -> Seeds:
+        """Indexes the places `at`, of which `starts` are the first of their item."""
+        found = _seeds(words, mask, number)
+        pairs = _with_previous(found, starts[starts < len(found)], 1)
+        at = at[np.lexsort((pairs[at], found[at]))]
+        known, first, count = np.unique(pairs[at], return_index=True, return_counts=True)
+        return Seeds(mask, number, found[at], at, known, first, count)
+
+    def matches(self, seeds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in a document, out of `at`, and in the benchmark where equal seeds begin.
+
+        Where the seeds before them are equal too, the same alignment has been met already.
+        Leaving those out keeps repeated words from pairing every place with every other.
+        """
+        low, high = np.searchsorted(self.values, seeds[at], "left"), np.searchsorted(self.values, seeds[at], "right")
+        at, low, high = at[high > low], low[high > low], high[high > low]
+        if not len(at):
+            return at, at
+        pairs = _with_previous(seeds, np.zeros(1, np.int64), 2)[at]
+        near = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        same = self.pairs[near] == pairs
+        skip, resume = np.where(same, self.pair_first[near], high), np.where(same, self.pair_first[near] + self.pair_count[near], high)
+        here = np.concatenate([np.repeat(at, skip - low), np.repeat(at, high - resume)])
+        return here, self.places[np.concatenate([_runs(low, skip - low), _runs(resume, high - resume)])]
+
+
 @dataclass
 class SeedIndex:
-    """Benchmark words in a row, where each item starts, and the sorted seeds of each mask."""
+    """Benchmark words in a row, where each item starts, and the seeds of each mask."""
 
     ids: list[int]
     words: np.ndarray
     first: np.ndarray
-    seeds: list[tuple[np.ndarray, np.ndarray]]
+    seeds: list[Seeds]
     present: np.ndarray
 
     @staticmethod
@@ -52,29 +115,38 @@ class SeedIndex:
         parts = [split_words(data, offsets, lower=True) for _, _, data, offsets in blocks(pa.array(texts, pa.string()))]
         words = np.concatenate([p.hashes for p in parts]) if parts else np.zeros(0, np.uint64)
         first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.first) for p in parts]))]) if parts else np.zeros(1, np.int64)
-        item = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        length = np.diff(first)
+        item = np.repeat(np.arange(len(length)), length)
         seeds, present = [], np.zeros(1 << _FILTER_BITS, bool)
-        for number, mask in enumerate(MASKS):
-            found = _seeds(words, mask, number)
-            at = np.flatnonzero(item[: len(found)] == item[mask[-1] : mask[-1] + len(found)])
-            at = at[np.argsort(found[at], kind="stable")]
-            seeds.append((found[at], at))
-            present[found[at] >> np.uint64(64 - _FILTER_BITS)] = True
+        for mask in MASKS:
+            last = np.arange(max(0, len(words) - mask[-1])) + mask[-1]
+            at = np.flatnonzero((item[: len(last)] == item[last]) & (length[item[last]] >= LEAST_WORDS))
+            seeds.append(Seeds.build(mask, len(seeds), words, at, first[:-1]))
+        for n in np.unique(length[(length > 0) & (length < LEAST_WORDS)]).tolist():
+            for mask in short_masks(n):
+                at = first[:-1][length == n]
+                seeds.append(Seeds.build(mask, len(seeds), words, at, at))
+        seeds = [found for found in seeds if len(found.values)]
+        for found in seeds:
+            present[found.values >> np.uint64(64 - _FILTER_BITS)] = True
         return SeedIndex(ids, words, first, seeds, present)
 
+    def likely(self, hashes: np.ndarray) -> np.ndarray:
+        """Per word, how many masks may have a hit there."""
+        out = np.zeros(len(hashes) + 1, np.int64)
+        for known in self.seeds:
+            seeds = _seeds(hashes, known.mask, known.number)
+            out[: len(seeds)] += self.present[seeds >> np.uint64(64 - _FILTER_BITS)]
+        return out
+
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Distinct (item, shift): where a document's words may run along an item's."""
-        found = []
-        for number, mask in enumerate(MASKS):
-            seeds = _seeds(hashes, mask, number)
-            at = np.flatnonzero(self.present[seeds >> np.uint64(64 - _FILTER_BITS)])
-            values, places = self.seeds[number]
-            low, high = np.searchsorted(values, seeds[at], "left"), np.searchsorted(values, seeds[at], "right")
-            count = high - low
-            index = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            there = places[index]
+        found = [np.zeros((0, 2), np.int64)]
+        for known in self.seeds:
+            seeds = _seeds(hashes, known.mask, known.number)
+            here, there = known.matches(seeds, np.flatnonzero(self.present[seeds >> np.uint64(64 - _FILTER_BITS)]))
             item = np.searchsorted(self.first, there, "right") - 1
-            found.append(np.stack([item, np.repeat(at, count) - (there - self.first[item])], axis=1))
+            found.append(np.stack([item, here - (there - self.first[item])], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def overlap(self, hashes: np.ndarray, item: int, shift: int) -> tuple[int, int, int] | None:
@@ -97,7 +169,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     """(carried, overlaps): every row of `docs` as a struct, and its benchmark passages.
 
     An overlap holds `item_id`, the range of words `start` to `end` and the number of `equal`
-    ones. NULL and empty texts, and items shorter than the shortest mask, have none.
+    ones. Items of fewer than LEAST_WORDS words are found as a whole, however short. NULL and
+    empty texts have no overlaps. Repeated rows of `docs` are compared one by one.
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col(item_text).isNotNull() & F.col(item).isNotNull()).select(F.col(item).cast("long").alias("id"), F.col(item_text).alias("text")).distinct()
@@ -117,11 +190,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
                     words = split_words(data, offsets, lower=True)
                     own = [[] for _ in range(len(offsets) - 1)]
                     if len(index.words):
-                        likely = np.zeros(len(words.hashes) + 1, np.int64)
-                        for number, mask in enumerate(MASKS):
-                            seeds = _seeds(words.hashes, mask, number)
-                            likely[: len(seeds)] += index.present[seeds >> np.uint64(64 - _FILTER_BITS)]
-                        total = np.concatenate([[0], np.cumsum(likely)])
+                        total = np.concatenate([[0], np.cumsum(index.likely(words.hashes))])
                         for row in np.flatnonzero(total[words.first[1:]] > total[words.first[:-1]]).tolist():
                             hashes = words.hashes[words.first[row] : words.first[row + 1]]
                             for at, shift in index.hits(hashes).tolist():

@@ -53,11 +53,11 @@ def trigram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return flat.reshape(rows, BUCKETS).astype(np.float32)
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", max_languages: int = 200) -> LanguageModel:
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Counts the trigrams of every labelled document, by language.
 
-    Rows without a language or text teach nothing. The model holds `max_languages` languages
-    at most, those with the most trigrams, so its size does not depend on the data.
+    Rows without a language or text teach nothing. The model holds every language, at 8 kB
+    each, so its size depends on the number of languages, not of documents.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,14 +76,12 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     counts = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    by_lang = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.collect_list(F.struct("bucket", "n")).alias("buckets"))
-    found = sorted(by_lang.orderBy(F.desc("total"), "lang").limit(max_languages).collect(), key=lambda row: row["lang"])
-    probabilities = np.full((len(found), BUCKETS), 0.5)
-    for i, row in enumerate(found):
-        for bucket, n in row["buckets"]:
-            probabilities[i, bucket] += n
+    found = counts.toArrow()
+    languages, which = np.unique(np.array(found["lang"].to_pylist(), object).astype(str), return_inverse=True)
+    probabilities = np.full((len(languages), BUCKETS), 0.5)
+    probabilities[which, found["bucket"].to_numpy()] += found["n"].to_numpy()
     probabilities /= probabilities.sum(axis=1, keepdims=True)
-    return LanguageModel([row["lang"] for row in found], probabilities.astype(np.float32))
+    return LanguageModel(languages.tolist(), probabilities.astype(np.float32))
 
 
 def _refine(counts: np.ndarray, share: np.ndarray, model: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +93,17 @@ def _refine(counts: np.ndarray, share: np.ndarray, model: np.ndarray, rounds: in
     return share, (counts * np.log(share @ model + 1e-20)).sum(axis=1)
 
 
-def mixture(counts: np.ndarray, model: np.ndarray, penalty: float = 8.0) -> np.ndarray:
-    """Per row, the shares of the languages that it is made of; each costs `penalty` nats."""
-    share = np.full((len(counts), len(model)), 1 / len(model), np.float32)
+def mixture(counts: np.ndarray, model: np.ndarray, penalty: float = 8.0, at_once: int = 200) -> np.ndarray:
+    """Per row, the shares of the languages that it is made of; each costs `penalty` nats.
+
+    More than `at_once` languages are first tried in blocks of so many; those that remain of
+    every block then compete with each other.
+    """
+    if len(model) > at_once:
+        share = np.concatenate([mixture(counts, model[i : i + at_once], penalty, at_once) for i in range(0, len(model), at_once)], axis=1)
+        share /= np.maximum(share.sum(axis=1, keepdims=True), 1e-20)
+    else:
+        share = np.full((len(counts), len(model)), 1 / len(model), np.float32)
     share, likelihood = _refine(counts, share, model, 12)
     open_rows = np.arange(len(counts))
     for _ in range(len(model) - 1):
@@ -137,7 +143,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keys: list[str], t
     """The `keys` columns of every row with `lang_pred` and `score`, the share of that language.
 
     `lang_pred` is `und`, with score 0, for a text that is NULL or has no letter, and for every
-    text when the model knows no language. Repeated rows are predicted one by one.
+    text when the model knows no language. A text whose letters form no trigram gets the first
+    language by name, with score 0. Repeated rows are predicted one by one.
     """
     rows = docs.select(*[F.col(k) for k in keys], F.col(text).alias("identified_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     return rows.mapInArrow(_identifier(model), extended_schema(rows, ["identified_text", "has_letter"], "lang_pred string, score double"))

@@ -1,5 +1,6 @@
 """The corpus operators against brute force, on texts made up for these tests."""
 
+import itertools
 import math
 import random
 import re
@@ -26,6 +27,7 @@ from quayside.llm import (
     shared_windows,
 )
 from quayside.llm.shared_windows import keyed_texts
+from quayside.llm.words import blocks, split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -220,6 +222,15 @@ def test_languages_are_told_apart_and_mixtures_follow_the_larger_part(spark):
     assert found == ["aa", "bb", "und", "und"]
 
 
+def test_languages_beyond_one_block_are_told_apart():
+    draw = np.random.default_rng(5)
+    model = draw.dirichlet(np.full(300, 0.05), 45)
+    counts = np.stack([draw.multinomial(400, row) for row in model]).astype(np.float32)
+    share = language_mixture.mixture(counts, model.astype(np.float32), at_once=10)
+    assert share.argmax(axis=1).tolist() == list(range(45))
+    np.testing.assert_allclose(share.sum(axis=1), 1, rtol=1e-3)
+
+
 def test_clauses_are_read_with_their_surroundings():
     lexicon = abuse_grammar.Lexicon(abuse_grammar.INSULTS)
     kinds = abuse_grammar.clause_kinds("You are an idiot. This is not stupid! He said scum. I will hurt you. Kill the lights.", lexicon)
@@ -261,6 +272,44 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, texts):
     assert found == {1: [5], 2: [], 3: [], 4: []}
 
 
+def overlaps_by_brute_force(document, item):
+    """Shifts at which some window of the item has enough equal words."""
+    width, found = min(benchmark_overlap.LEAST_WORDS, len(item)), set()
+    for shift in range(-len(item) + width, len(document) - width + 1):
+        equal = [0 <= shift + i < len(document) and document[shift + i] == w for i, w in enumerate(item)]
+        inside = [i for i in range(len(item)) if 0 <= shift + i < len(document)]
+        if any(sum(equal[i : i + width]) * 100 >= benchmark_overlap.PERCENT * width for i in inside if i + width - 1 in inside):
+            found.add(shift)
+    return found
+
+
+def test_short_items_are_found_wherever_words_are_replaced():
+    for n in range(1, benchmark_overlap.LEAST_WORDS):
+        item = [f"w{i}" for i in range(n)]
+        index = benchmark_overlap.SeedIndex.build([7], [" ".join(item)])
+        for replaced in itertools.combinations(range(n), n - math.ceil(n * benchmark_overlap.PERCENT / 100)):
+            document = ["before", *("other" if i in replaced else w for i, w in enumerate(item)), "after"]
+            hashes = word_hashes(document)
+            assert {shift for at, shift in index.hits(hashes).tolist() if index.overlap(hashes, at, shift)} == overlaps_by_brute_force(document, item) == {1}
+
+
+def test_repeated_words_are_compared_once_per_alignment():
+    for period in (1, 2, 5):
+        document, item = [f"w{i % period}" for i in range(60)], [f"w{i % period}" for i in range(31)]
+        index = benchmark_overlap.SeedIndex.build([1], [" ".join(item)])
+        hashes = word_hashes(document)
+        assert {shift for at, shift in index.hits(hashes).tolist() if index.overlap(hashes, at, shift)} == overlaps_by_brute_force(document, item)
+    many = word_hashes(["again"] * 200_000)
+    known = benchmark_overlap.SeedIndex.build([1], ["again " * 20_000]).seeds[0]
+    seeds = benchmark_overlap._seeds(many, known.mask, known.number)
+    assert len(known.matches(seeds, np.arange(len(seeds)))[0]) < 220_000
+
+
+def word_hashes(found):
+    ((_, _, data, offsets),) = blocks(pa.array([" ".join(found)]), 1 << 30)
+    return split_words(data, offsets, lower=True).hashes
+
+
 def test_main_text_leaves_page_furniture_out():
     body = "A long enough sentence about harbours &amp; ships, <b>with</b> markup."
     page = f"<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>Accept</div><div id=content><h2>Head</h2><p>{body}<p>{body}</div><div class=comments><p>{body}</div><footer>F</footer>"
