@@ -13,6 +13,9 @@ from quayside.llm import benchmark_overlap, byte_pairs, language_mixture, near_d
 from quayside.llm.shared_windows import keyed_texts
 from quayside.session import work_dir
 
+#: Equal words from which a benchmark passage counts as contamination.
+LEAST_EQUAL_WORDS = 5
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without any language: NULL texts and texts without a letter."""
@@ -38,9 +41,13 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
+    """Drops documents that hold a passage of the benchmark with at least LEAST_EQUAL_WORDS of its words.
+
+    Shorter items, such as an answer of one word, also occur in clean documents.
+    """
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return benchmark_overlap.find_overlaps(docs, benchmark).where(F.size("overlaps") == 0).select("carried.*")
+    found = benchmark_overlap.find_overlaps(docs, benchmark)
+    return found.where(~F.exists("overlaps", lambda o: o["equal"] >= LEAST_EQUAL_WORDS)).select("carried.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
