@@ -4,7 +4,8 @@ Five small transducers read the words of a clause in step: one looks for insults
 threats, one for whom the clause is aimed at, one for negation and one for reported speech.
 Their product is one automaton; the state in which it ends names the kind of clause ("an
 insult, aimed at someone, in reported speech"). Each kind weighs as much as labelled
-documents show, so an isolated word never decides by itself.
+documents show. A single insult that is aimed at nobody never makes a text toxic by itself,
+nor do any number of negated or reported clauses.
 
 The insult lexicon starts from a few English words and learns further words and word
 beginnings from the labelled documents: those that occur in many different surroundings in
@@ -36,18 +37,20 @@ REPORTS = frozenset("said says called calls calling wrote writes told quote quot
 THREATS = frozenset("kill killing murder hurt destroy beat stab shoot burn hang strangle töten umbringen verletzen schlagen tuer frapper brûler détruire matar golpear quemar destruir".split())
 INSULTS = frozenset("idiot idiots moron morons stupid loser losers scum trash pathetic worthless disgusting clown".split())
 
+#: Log-odds that a text cannot exceed by one mild clause: a probability of a quarter.
+MILD = math.log(0.25 / 0.75)
 #: Odds at which a lexicon entry may be a coincidence.
 CHANCE = 1e-7
 
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+(?:['’]\p{L}+)?|[.!?;:\n]+")
 
 #: Each transducer: (state, symbol) -> state; a pair that is not listed keeps the state.
-_INSULT = {(0, INSULT): 1}
+_INSULT = {(0, INSULT): 1, (1, INSULT): 2}  # once, repeatedly
 _THREAT = {(0, THREAT): 1, (1, TARGET): 2}  # a threat needs somebody after its verb
 _TARGET = {(0, TARGET): 1}
 _NEGATION = {(0, NEGATION): 1, (1, OTHER): 2, (2, OTHER): 0, (1, INSULT): 3, (2, INSULT): 3, (1, THREAT): 3, (2, THREAT): 3}  # reaches over one word
 _REPORT = {(0, REPORT): 1, (1, INSULT): 2, (1, THREAT): 2}  # reports what follows it
-_PARTS = ((_INSULT, 2), (_THREAT, 3), (_TARGET, 2), (_NEGATION, 4), (_REPORT, 3))
+_PARTS = ((_INSULT, 3), (_THREAT, 3), (_TARGET, 2), (_NEGATION, 4), (_REPORT, 3))
 
 
 @cache
@@ -65,7 +68,7 @@ def composed() -> tuple[dict[tuple[int, int], int], list[str]]:
         insult, threat, target, negation, report = state
         if not insult and threat < 2:
             return ""
-        marks = [("threat", threat == 2), ("insult", insult), ("aimed", target), ("negated", negation == 3), ("reported", report == 2)]
+        marks = [("threat", threat == 2), ("insult", insult), ("repeated", insult == 2), ("aimed", target), ("negated", negation == 3), ("reported", report == 2)]
         return "+".join(name for name, on in marks if on)
 
     return steps, [kind(state) for state in states]
@@ -115,21 +118,41 @@ def clause_kinds(text: str, lexicon: Lexicon) -> list[str]:
     return [*found, kinds[state]] if kinds[state] else found
 
 
+def is_excused(kind: str) -> bool:
+    """Whether a clause denies or reports its insult or threat."""
+    return "negated" in kind or "reported" in kind
+
+
+def is_mild(kind: str) -> bool:
+    """Whether a clause is excused, or has a single insult that is aimed at nobody."""
+    return is_excused(kind) or kind == "insult"
+
+
 @dataclass
 class ToxicityModel:
-    """An insult lexicon, the log-odds of each clause kind, and those of a text without any."""
+    """An insult lexicon, the weight of each clause kind, and the log-odds of a text without any."""
 
     lexicon: Lexicon
     weights: dict[str, float]
     base: float
 
     def score(self, text: str | None) -> float:
-        """Probability that a text is toxic: its heaviest clause decides, further ones add less and less."""
-        found = sorted((self.weights.get(kind, 1.0) for kind in clause_kinds(text or "", self.lexicon)), reverse=True)[:8]
-        logit = self.base + sum(w / 2**i for i, w in enumerate(found)) if found else self.base
+        """Probability that a text is toxic: its heaviest clause decides, further ones add less and less.
+
+        Of the excused clauses only the heaviest counts, and only if it outweighs all others.
+        """
+        found = [(is_excused(kind), self.weight(kind)) for kind in clause_kinds(text or "", self.lexicon)]
+        meant = sorted((w for excused, w in found if not excused), reverse=True)
+        logit = self.base + max(sum(w * 0.5**i for i, w in enumerate(meant)), max((w for excused, w in found if excused), default=0.0))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, logit))))
 
 
+    def weight(self, kind: str) -> float:
+        """What a clause adds to the log-odds; a kind without labelled examples is toxic unless it is mild."""
+        known = self.weights.get(kind, 0.0 if is_excused(kind) else -self.base)
+        return min(known, MILD - self.base) if is_mild(kind) else known
+
+
 def _picked(labels: DataFrame, toxic: str, keys: list[str], limit: int) -> DataFrame:
     """Keys of up to `limit` toxic and four times as many other labelled rows, by a hash of their key."""
     rows = labels.where(F.col(toxic).isNotNull()).select(*keys, F.col(toxic).cast("int").alias("label"))
@@ -137,13 +160,13 @@ def _picked(labels: DataFrame, toxic: str, keys: list[str], limit: int) -> DataF
     return rows.where("label = 1").orderBy(order).limit(limit).unionByName(rows.where("label = 0").orderBy(order).limit(4 * limit))
 
 
-def learn_lexicon(sample: DataFrame, toxic_share: float) -> Lexicon:
+def learn_lexicon(sample: DataFrame, toxic_share: float, most_words: int = 10_000) -> Lexicon:
     """Words and word beginnings that mark toxic texts, from (text, label) rows.
 
     Each different surrounding (previous and next word) counts once, so a text copied many
     times adds nothing. An entry has so many of them in toxic texts that chance would hardly
     put them all there, and at most a twentieth as many in others. A beginning (4 to 6
-    letters) must also continue in at least three ways.
+    letters) must also continue in at least three ways. The `most_words` most frequent entries are kept.
     """
     least = max(4, math.ceil(math.log(CHANCE) / math.log(min(max(toxic_share, 0.01), 0.5))))
 
@@ -172,7 +195,7 @@ def learn_lexicon(sample: DataFrame, toxic_share: float) -> Lexicon:
         .select("word", "toxic", "other", F.lit(True).alias("beginning"))
     )
     chosen = words.withColumn("beginning", F.lit(False)).unionByName(beginnings).where((F.col("toxic") >= least) & (F.col("toxic") >= 20 * F.col("other")))
-    top = chosen.orderBy(F.desc("toxic"), "word", "beginning").limit(10_000).collect()
+    top = chosen.orderBy(F.desc("toxic"), "word", "beginning").limit(most_words).collect()
     found = frozenset(row["word"] for row in top if row["beginning"])
     return Lexicon(INSULTS | {row["word"] for row in top if not row["beginning"]}, found, tuple(sorted({len(b) for b in found})))
 
@@ -194,13 +217,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, keys: list[str], text: st
 
     counted = {(row["kind"], row["label"]): row["count"] for row in sample.mapInArrow(kinds, "kind string, label int").groupBy("kind", "label").count().collect()}
     toxic_kinds = {kind for kind, _ in counted}
-    n = {label: sum(c for (_, at), c in counted.items() if at == label) + 1 for label in (0, 1)}
     base = max(-6.0, min(-2.0, math.log((counted.get(("", 1), 0) + 0.5) / (counted.get(("", 0), 0) + 0.5))))
-    weights = {
-        kind: max(0.0, math.log((counted.get((kind, 1), 0) + 0.5) / n[1]) - math.log((counted.get((kind, 0), 0) + 0.5) / n[0])) - base / 2
-        for kind in toxic_kinds
-        if kind
-    }
+    odds = {kind: math.log((counted.get((kind, 1), 0) + 0.5) / (counted.get((kind, 0), 0) + 0.5)) for kind in toxic_kinds if kind}
+    weights = {kind: known - base if known > 0 else 0.0 for kind, known in odds.items()}  # kinds of mostly harmless texts never add up
     return ToxicityModel(lexicon, weights, base)
 
 
