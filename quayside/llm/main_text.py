@@ -182,29 +182,35 @@ def _hide_furniture(page: _TreeBuilder) -> None:
     only stay if there is no other text.
     """
 
-    def whole(element: Element) -> tuple[bool, int]:
-        """Whether an element has an article with text, and all its characters, without replies."""
+    whole: dict[Element, tuple[bool, int]] = {}  # whether there is an article with text, and all characters, without replies
+    for element in reversed(page.doubtful):  # inner elements come first
         found = _visible(element)
-        inner = [whole(x) for x, _ in found.doubtful if x not in page.replies]
-        return found.article_chars > 0 or element.tag in ("article", "main") or any(a for a, _ in inner), found.chars + sum(n for _, n in inner)
+        inner = [whole[x] for x, _ in found.doubtful if x not in page.replies]
+        whole[element] = found.article_chars > 0 or element.tag in ("article", "main") or any(a for a, _ in inner), found.chars + sum(n for _, n in inner)
 
     for element in page.mains:
         while element is not None:
             element.doubtful = False
             element = element.parent
-    shown = not page.doubtful
-    while not shown:
-        now = _visible(page.root)
+    now = _visible(page.root)
+    while now.doubtful:
         rest = now.article_chars or now.chars
-        others = [(*whole(x), x) for x, inside in now.doubtful if x not in page.replies and (inside or not now.article_chars)]
-        holds, most, largest = max(others, key=lambda x: x[:2], default=(False, 0, page.root))
+        others = [(*whole[x], x, inside) for x, inside in now.doubtful if x not in page.replies and (inside or not now.article_chars)]
+        holds, most, largest, inside = max(others, key=lambda x: x[:2], default=(False, 0, page.root, False))
         if most > rest or (holds and not now.article_chars):
             largest.doubtful = False
+            now.doubtful.remove((largest, inside))
+            if largest.tag != "a":
+                more = _visible(largest, inside)
+                now.chars += more.chars
+                now.article_chars += more.article_chars
+                now.doubtful += more.doubtful
         elif not now.chars and any(x in page.replies for x, _ in now.doubtful):
             for x, _ in now.doubtful:
                 x.doubtful = x not in page.replies
+            now = _visible(page.root)
         else:
-            shown = True
+            break
     for element in page.doubtful:
         element.hidden |= element.doubtful
 
