@@ -125,25 +125,30 @@ def add_likeness(rows: DataFrame, name: str, left: str, right: str, left_cells:
 
     `left` and `right` name the paragraph digests, from which larger tables are built if the
     stored fingerprints differ in too many paragraphs. Digests are then dealt into groups with
-    tables of their own, so that work grows in proportion to the texts. Should even the second,
+    tables of their own, by way of larger groups, so that no group searches the whole text. Should even the second,
     larger attempt fail, the digests are compared directly. Two texts without paragraphs are alike.
     """
     total = F.size(left) + F.size(right)
-    rows = rows.withColumn("_of", F.greatest(F.ceil(total / GROUP_DIGESTS), F.lit(1)).cast("long"))
+    rows = rows.withColumn("_outer", F.greatest(F.ceil(F.sqrt(F.ceil(total / GROUP_DIGESTS))), F.lit(1)).cast("long"))
+    rows = rows.withColumn("_of", F.col("_outer") * F.greatest(F.ceil(F.ceil(total / GROUP_DIGESTS) / F.col("_outer")), F.lit(1)).cast("long"))
     rows = _with_once(rows, {"_apart": F.size(differing(F.col(left_cells), F.col(right_cells), F.lit(STORED_WIDTH).cast("long")))})
     for factor in (2, 5):
         rows = rows.withColumn("_width", (F.ceil(total * factor / F.col("_of") / 3) + 5).cast("long"))
 
-        def apart_in(group: Column) -> Column:
-            own = [F.filter(side, lambda d: F.pmod(d, F.col("_of")) == group) for side in (left, right)]
+        def apart_in(part: Column, group: Column) -> Column:
+            own = [F.filter(part[side], lambda d: F.pmod(d, F.col("_of")) == group) for side in ("left", "right")]
             width = F.col("_width")
             return F.size(differing(sketch(own[0], width), sketch(own[1], width), width))
 
-        groups = F.when(F.col("_apart").isNull(), F.transform(F.sequence(F.lit(0).cast("long"), F.col("_of") - 1), apart_in))
+        def apart_in_outer(outer: Column) -> Column:
+            own = [F.filter(side, lambda d: F.pmod(d, F.col("_outer")) == outer).alias(name) for side, name in ((left, "left"), (right, "right"))]
+            return _let(F.struct(*own), lambda part: F.transform(F.sequence(outer, F.col("_of") - 1, F.col("_outer")), lambda group: apart_in(part, group)))
+
+        groups = F.when(F.col("_apart").isNull(), F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), F.col("_outer") - 1), apart_in_outer)))
         rows = _with_once(rows, {"_apart": F.coalesce("_apart", F.aggregate(groups, F.lit(0), lambda a, n: a + n))})
     apart = F.coalesce("_apart", F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)))
     likeness = F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart))
-    return rows.withColumn(name, likeness).drop("_of", "_apart", "_width")
+    return rows.withColumn(name, likeness).drop("_outer", "_of", "_apart", "_width")
 
 
 def with_next(docs: DataFrame, order: str, text: str, rows_per_group: int = 2000, most_groups: int = 10_000) -> DataFrame:
