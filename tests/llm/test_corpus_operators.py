@@ -212,6 +212,59 @@ def test_word_frequencies_and_mixed_scores(docs, texts):
         assert row["score"] < 0
 
 
+def trained_bits():
+    learner = context_mixing.Learner()
+    hashes = np.concatenate([word_hashes(words(i, 400)) for i in range(30)])
+    known, n = np.unique(hashes, return_counts=True)
+    codes = np.where(n >= np.sort(n)[-100], np.arange(len(n)) % 256 + 1, 0)
+    vocabulary = context_mixing.Vocabulary(known, n, codes, len(hashes), len(known), np.ones(256))
+    for part in np.split(hashes, 30):
+        learner.learn(vocabulary.look_up(part)[0], part, np.array([0, 150, 400]))
+    return context_mixing.combine(learner.sums()), vocabulary, hashes
+
+
+def test_probabilities_of_all_next_words_add_up_to_one():
+    model, _, hashes = trained_bits()
+    size = 1 << context_mixing.CODE_BITS
+    codes, classes = np.arange(1, size + 1), np.arange(1 << context_mixing.CLASS_BITS, dtype=np.uint64) << np.uint64(64 - context_mixing.CLASS_BITS)
+    last = [*((c, np.uint64(5)) for c in codes), *((0, c) for c in classes)]
+    rows = len(last)
+    own = np.array([[1, 0, c] for c, _ in last]).ravel()
+    texts = np.array([[hashes[0], hashes[1], h] for _, h in last], np.uint64).ravel()
+    found = model.log_likelihood(own, texts, np.arange(0, 3 * rows + 1, 3)).reshape(rows, 3)
+    assert math.isclose(np.exp(found[:, 2]).sum(), 1, rel_tol=1e-4)
+    assert len(np.unique(found[:, 0])) == len(np.unique(found[:, 1])) == 1
+
+
+def scramble(x):
+    return int(context_mixing.mix(np.array([x % 2**64], np.uint64))[0])
+
+
+def test_bit_predictions_equal_a_plain_loop():
+    model, vocabulary, hashes = trained_bits()
+    text = hashes[:40]
+    codes = vocabulary.look_up(text)[0]
+    expected = []
+    for i, (code, word) in enumerate(zip(codes.tolist(), text.tolist(), strict=True)):
+        last, earlier = int(text[i - 1]) if i else 0, int(text[i - 2]) if i > 1 else 0
+        contexts = [scramble(c + k) >> 32 for k, c in enumerate((0, last, scramble(last) + earlier, earlier))]
+        second = (1, 8, code - 1) if code else (9, 8, word >> 56)
+        total = 0.0
+        for top, width, value in ((0, 1, int(code == 0)), second):
+            for step in range(width):
+                node = ((value | 1 << width) >> (width - step)) + (top << 20)
+                slots = [((c ^ (node * 0x9E3779B1 % 2**32)) * 0x85EBCA6B % 2**32) >> (32 - context_mixing.SLOT_BITS) for c in contexts]
+                gate = (top + step) * 16 + int(model.seen[0][slots[1]]) * 4 + int(model.seen[1][slots[2]])
+                logit = sum(float(model.odds[k][slot] * model.weights[k][gate]) for k, slot in enumerate(slots))
+                place = min(max((logit + 6) * 2, 0), 23.99)
+                table = model.refined[top + step]
+                refined = (logit + table[int(place)] + (place - int(place)) * (table[int(place) + 1] - table[int(place)])) / 2
+                bit = value >> (width - 1 - step) & 1
+                total -= math.log(1 + math.exp(-refined if bit else refined))
+        expected.append(total)
+    np.testing.assert_allclose(model.log_likelihood(codes, text, np.array([0, 40])), expected, rtol=1e-3)
+
+
 def test_languages_are_told_apart_and_mixtures_follow_the_larger_part(spark):
     kinds = {"aa": ("ba", "ko", "ri"), "bb": ("zu", "pel", "xin")}
     labelled = spark.createDataFrame([(" ".join(words(i, 60, kinds[k])), k) for i in range(12) for k in kinds] + [(None, "aa"), ("x", None)], "text string, lang string")
@@ -237,6 +290,18 @@ def test_clauses_are_read_with_their_surroundings():
     assert kinds == ["insult+aimed", "insult+negated", "insult+aimed+reported", "threat+aimed"]
 
 
+def test_single_mild_and_excused_clauses_never_make_a_text_toxic():
+    lexicon = abuse_grammar.Lexicon(abuse_grammar.INSULTS)
+    for base in (-6.0, -2.0):
+        for weights in ({}, {"insult": 7.0, "insult+negated": 7.0, "insult+aimed": 7.0}):
+            model = abuse_grammar.ToxicityModel(lexicon, weights, base)
+            assert model.score("The stupid lamp broke again.") < 0.3
+            assert model.score("This is not stupid. " * 2000) < 0.3
+            assert model.score("You are an idiot.") >= 0.3
+            assert model.score("I will kill you.") >= 0.3
+            assert model.score(None) == model.score("") < 0.3
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rows = [(i, " ".join([*words(i, 20), *(["grumfle", "snorkish"] if i % 4 == 0 else []), *words(i + 500, 20)]), int(i % 4 == 0)) for i in range(160)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -329,6 +394,11 @@ def test_elements_around_the_article_are_never_furniture():
             assert main_text.main_text(page) == plain, page
 
 
+def test_deeply_nested_pages_do_not_fail():
+    page = "<html><body>" + '<div class="sidebar">' * 5000 + "<p>The only text of this page.</p>" + "</div>" * 5000 + "</body></html>"
+    assert main_text.main_text(page) == "The only text of this page."
+
+
 def test_pages_without_article_tags_keep_all_text_but_menus():
     long = [f"Paragraph {i} of the text tells a good deal about harbours, ships and the weather at sea." for i in range(20)]
     short = [f"Line {i} is short." for i in range(10)]
