@@ -27,14 +27,14 @@ from quayside.llm.words import blocks, mix, split_words
 from quayside.session import checkpoint_dir
 
 CODE_BITS, CLASS_BITS = 8, 8
-SLOT_BITS = 19
+SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 CONTEXTS = 4
 #: Most frequent words whose counts go to every task; the counts of others are joined.
 SHARED_WORDS = 100_000
 END = np.uint64(0x5DEECE66D1234567)
 #: Bytes of text that are predicted from the same counts while learning.
-LEARNED_AT_ONCE = 1 << 18
+LEARNED_AT_ONCE = 1 << 20
 _DEPTHS = 1 + CODE_BITS + CLASS_BITS
 _GATES = _DEPTHS * 16
 _STEPS = 24
@@ -183,7 +183,7 @@ class Learner:
         self.used = np.zeros(_GATES)
         self.outcomes = np.zeros((_DEPTHS, _STEPS + 1, 2))
 
-    def learn(self, codes: np.ndarray, hashes: np.ndarray, first: np.ndarray, rate: float = 0.15, step: int = 4096) -> None:
+    def learn(self, codes: np.ndarray, hashes: np.ndarray, first: np.ndarray, rate: float = 0.15, step: int = 16_384) -> None:
         """Predicts the bits of a block, corrects the weights by the errors, then counts the block."""
         counted: list[list[np.ndarray]] = [[] for _ in range(CONTEXTS)]
         weights = self.model.weights
