@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from quayside.plans.expected import (
+    ADD_ORDERS_SQL,
     CUSTOMER_ROW,
     CUSTOMER_TIE,
     NEXT_LOAD_ID,
@@ -194,3 +195,57 @@ SELECT person, list(member ORDER BY member) AS members, {', '.join(_newest(c) fo
 FROM person JOIN ranked USING (member) GROUP BY person
 """
 )
+
+# The rows without load_id, which tells the adding run from the withdrawing one.
+WITHDRAWN_DELIVERIES_SQL = _with(TYPED_ORDERS) + f"""
+SELECT {ORDER_ROW} FROM wh_orders
+UNION ALL
+SELECT {ORDER_ROW} FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, rev DESC, {ORDER_TIE}) AS rn
+  FROM valid_orders WHERE file_name NOT BETWEEN 'orders_20240301.csv' AND 'orders_20240331.csv') WHERE rn = 1
+"""
+
+SALES_RESTATEMENTS_SQL = _with(TYPED_ORDERS) + f""",
+dates AS (SELECT CAST(unnest(generate_series(DATE '2023-02-01', DATE '2025-06-01', INTERVAL 1 MONTH)) AS DATE) AS report_date),
+known AS (
+  SELECT * FROM (
+    SELECT report_date, o.*, row_number() OVER (PARTITION BY report_date, order_id ORDER BY changed_at DESC, rev DESC, {ORDER_TIE}) AS rn
+    FROM dates JOIN valid_orders o ON o.received_at < report_date) WHERE rn = 1
+),
+sums AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS sales_month, report_date, count(*) FILTER (status <> 'CANCELLED') AS orders,
+    coalesce(sum(total) FILTER (status <> 'CANCELLED'), 0) AS revenue
+  FROM known GROUP BY ALL
+),
+grid AS (SELECT sales_month, report_date FROM (SELECT sales_month, min(report_date) AS start FROM sums GROUP BY 1) JOIN dates ON report_date >= start),
+filled AS (
+  SELECT sales_month, report_date, coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue FROM grid LEFT JOIN sums USING (sales_month, report_date)
+)
+SELECT *, revenue - coalesce(lag(revenue) OVER (PARTITION BY sales_month ORDER BY report_date), 0) AS revision FROM filled
+"""
+
+_PERSON_ORDERS = f"""
+WITH persons AS ({PERSONS_SQL}),
+stored AS ({ADD_ORDERS_SQL}),
+member AS (SELECT person, unnest(members) AS member FROM persons),
+theirs AS (SELECT person, o.* FROM member JOIN stored o ON member = o.source_id || ':' || o.customer_id)
+"""
+
+CUSTOMER_360_SQL = _PERSON_ORDERS + f""",
+balances AS ({RECONCILE_PAYMENTS_SQL}),
+owed AS (SELECT t.*, b.balance FROM theirs t LEFT JOIN balances b ON b.source_id = t.source_id AND b.order_id = t.order_id AND t.source_id <> 'partner'),
+origin AS (SELECT person, list(DISTINCT split_part(member, ':', 1) ORDER BY split_part(member, ':', 1)) AS sources FROM member GROUP BY 1)
+SELECT p.person, any_value(p.full_name) AS full_name, any_value(sources) AS sources, count(o.order_id) AS orders,
+  coalesce(sum(total) FILTER (status <> 'CANCELLED'), 0) AS spent, min(order_date) AS first_order, max(order_date) AS last_order,
+  substr(min(CAST(order_date AS VARCHAR) || o.source_id), 11) AS first_source, coalesce(sum(balance), 0) AS balance
+FROM persons p JOIN origin USING (person) LEFT JOIN owed o ON o.person = p.person GROUP BY p.person
+"""
+
+COHORT_RETENTION_SQL = _PERSON_ORDERS + """,
+sold AS (SELECT * FROM theirs WHERE status <> 'CANCELLED'),
+cohort AS (SELECT person, date_trunc('month', min(order_date)) AS cohort_month, substr(min(CAST(order_date AS VARCHAR) || source_id), 11) AS first_source FROM sold GROUP BY 1),
+size AS (SELECT cohort_month, first_source, count(*) AS persons FROM cohort GROUP BY ALL)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, first_source, CAST(date_diff('month', cohort_month, order_date) AS INTEGER) AS months_later,
+  any_value(persons) AS persons, count(DISTINCT person) AS active, count(DISTINCT person) FILTER (source_id <> first_source) AS moved, sum(total) AS spent
+FROM sold JOIN cohort USING (person) JOIN size USING (cohort_month, first_source) GROUP BY ALL
+"""

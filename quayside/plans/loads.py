@@ -135,9 +135,9 @@ def run_load(
         load_id = wh.log_state(source_id, table_name)[0]
 
     if staged_extract is None:
-        annotated = _stage_extract(wh, extracted, mapping, source_id, load_id)
+        annotated = _stage_extract(wh, wh.without_withdrawn(extracted, source_id, table_name), mapping, source_id, load_id)
     else:
-        annotated = staged_extract
+        annotated = wh.without_withdrawn(staged_extract, source_id, table_name)
     rows_read, rows_valid, max_valid = _extract_stats(annotated, mapping)
     wh.quarantine(
         table_name, load_id, rejected_rows(annotated, mapping).withColumn("load_id", F.lit(load_id).cast("bigint"))

@@ -365,12 +365,35 @@ class Warehouse:
         return files.where((F.col("source_id") == source_id) & (F.col("table_name") == table_name)).select("file_name", "load_id")
 
     def record_files(self, source_id: str, table_name: str, files: DataFrame, load_id: int) -> None:
+        self._record_files("processed_files", source_id, table_name, files, load_id)
+
+    def _record_files(self, kind: str, source_id: str, table_name: str, files: DataFrame, load_id: int) -> None:
         (
             files.select("file_name").distinct()
             .select(F.lit(source_id).alias("source_id"), F.lit(table_name).alias("table_name"), "file_name", F.lit(load_id).cast("bigint").alias("load_id"))
-            .write.mode("append").parquet(self._path("processed_files"))
+            .write.mode("append").parquet(self._path(kind))
         )
 
+    # ------------------------------------------------------- withdrawn files
+    def withdrawn_files(self, source_id: str, table_name: str) -> DataFrame:
+        """Delivery files that a source took back, with the load_id of the run that withdrew them."""
+        files = self._read_or_empty(self._path("withdrawn_files"), PROCESSED_SCHEMA)
+        return files.where((F.col("source_id") == source_id) & (F.col("table_name") == table_name)).select("file_name", "load_id")
+
+    def record_withdrawn(self, source_id: str, table_name: str, files: DataFrame, load_id: int) -> None:
+        """Log files as withdrawn; those logged before keep their row."""
+        known = self.withdrawn_files(source_id, table_name).select("file_name")
+        self._record_files("withdrawn_files", source_id, table_name, files.join(known, "file_name", "left_anti"), load_id)
+
+    def without_withdrawn(self, deliveries: DataFrame, source_id: str, table_name: str) -> DataFrame:
+        """The rows that did not come with a withdrawn file."""
+        if "file_name" not in deliveries.columns:
+            return deliveries
+        withdrawn = self.withdrawn_files(source_id, table_name).select("file_name")
+        if withdrawn.isEmpty():
+            return deliveries
+        return deliveries.join(withdrawn, "file_name", "left_anti").select(*deliveries.columns)
+
 
 def _by_partition(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Rows dealt by partition for a write.

@@ -2,7 +2,9 @@
 
 import pytest
 
-from quayside.plans import bazaar, corrections, jobs, marts, payments, persons, purchases, reports, source_changes
+from quayside.plans import (
+    bazaar, corrections, jobs, marts, payments, person_reports, persons, purchases, reports, restatements, source_changes, withdrawals,
+)
 from quayside.plans import expected as X
 from quayside.plans import expected_changes as Y
 from quayside.testing import frames_match
@@ -14,6 +16,11 @@ def bazaar_orders(spark, tables_dir):
     return bazaar.add_bazaar_source(spark, tables_dir).drop("customer_id", "product_id")
 
 
+def withdrawn_orders(spark, tables_dir):
+    """The orders after the withdrawal, without the ids of the runs that wrote them."""
+    return withdrawals.withdraw_deliveries(spark, tables_dir).drop("load_id")
+
+
 CASES = {
     "read_order_feed": (reports.read_order_feed, X.READ_ORDER_FEED_SQL),
     "conform_orders": (reports.conform_orders, X.CONFORMED_ORDERS_SQL),
@@ -78,6 +85,10 @@ CASES = {
     "reconcile_order_payments": (payments.reconcile_order_payments, Y.RECONCILE_PAYMENTS_SQL),
     "cross_source_customer_match": (persons.cross_source_customer_match, Y.PERSONS_SQL),
     "orders_with_attributes_at_purchase": (purchases.orders_with_attributes_at_purchase, Y.PURCHASE_ATTRIBUTES_SQL),
+    "withdraw_deliveries": (withdrawn_orders, Y.WITHDRAWN_DELIVERIES_SQL),
+    "monthly_sales_restatements": (restatements.monthly_sales_restatements, Y.SALES_RESTATEMENTS_SQL),
+    "customer_360": (person_reports.customer_360, Y.CUSTOMER_360_SQL),
+    "cohort_retention": (person_reports.cohort_retention, Y.COHORT_RETENTION_SQL),
 }
 
 # Jobs that run whole loads take longest; they are checked on the smallest scale only.
