@@ -41,6 +41,7 @@ from quayside.specs import (
 
 REVIEWS_SCHEMA = "reject_key string, reasons array<string>, load_id bigint"
 REFUSALS_SCHEMA = "source_id string, table_name string, taken_at timestamp_ntz, reason string, refused_at timestamp_ntz"
+PUBLICATIONS_SCHEMA = "table_name string, load_id bigint"
 PROCESSED_SCHEMA = "source_id string, table_name string, file_name string, load_id bigint"
 
 
@@ -394,6 +395,20 @@ class Warehouse:
             return deliveries
         return deliveries.join(withdrawn, "file_name", "left_anti").select(*deliveries.columns)
 
+    # ------------------------------------------------------ published changes
+    def published_until(self, table_name: str) -> int | None:
+        """The last load whose changes of a table were published."""
+        return self._read_or_empty(self._path("publications"), PUBLICATIONS_SCHEMA).where(F.col("table_name") == table_name).agg(F.max("load_id")).first()[0]
+
+    def published(self, table_name: str, schema: str) -> DataFrame:
+        """All published changes of a table, with the last load that each publication covers as ``load_id``."""
+        return self._read_or_empty(self._path("published", WAREHOUSE_TABLES[table_name].name), f"{schema}, load_id bigint")
+
+    def publish_until(self, table_name: str, changes: DataFrame, load_id: int) -> None:
+        """Write the changes up to a load, then log the publication."""
+        changes.write.mode("overwrite").parquet(self._path("published", WAREHOUSE_TABLES[table_name].name, f"load_id={load_id}"))
+        self.spark.createDataFrame([(table_name, load_id)], PUBLICATIONS_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("publications"))
+
 
 def _by_partition(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Rows dealt by partition for a write.
