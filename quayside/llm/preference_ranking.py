@@ -1,18 +1,22 @@
 """Text quality as a ranking learned from preferences.
 
-Each labelled good text is preferred to a number of labelled bad ones. A Bradley-Terry
+Each labelled good text is preferred to every labelled bad one. A Bradley-Terry
 model gives every text a strength, a weighted sum of its features, such that the difference of two
 strengths is the log-odds of the first being preferred; the weights minimise the logistic
 loss on feature differences. The strength above which a text counts as good is the quantile
 that leaves as large a share of the labelled texts above it as are labelled good.
 
+The loss of a pair depends on its two strengths alone. Texts are therefore summed up by
+strength, at fixed points, and all pairs are compared as pairs of points: the work grows with
+the number of texts, not of pairs, and only sums of a fixed size reach the driver.
+
 The features describe form, not content: which characters a text consists of, how long its words
 and lines are, and how much of it is repeated. They hold for any language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.order_stats import kth_smallest
 from quayside.llm.words import blocks, extended_schema, prefix_sums, run_hashes, split_words
 
 #: Character classes whose shares are features.
@@ -32,6 +37,11 @@ for _number, _characters in enumerate(_CLASSES, 1):
 _REPEATS = (1, 2, 5)
 FEATURES = 2 * len(_CLASSES) + len(_REPEATS) + 5
 
+#: The strengths at which texts are summed up; one between two points counts at both, by nearness.
+_POINTS = np.linspace(-64, 64, 1025)
+#: Steps per unit of strength that the threshold is found in.
+_STEPS = 1 << 22
+
 
 def _distinct_share(rows: np.ndarray, hashes: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Share of distinct values among each row's values; 1 without any."""
@@ -78,57 +88,131 @@ class Ranking:
     weights: np.ndarray
     threshold: float
 
+    def scaled(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.spread, -8, 8)
+
     def strengths(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.mean) / self.spread, -8, 8) @ self.weights
+        return self.scaled(features) @ self.weights
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, opponents: int = 64, ridge: float = 1e-3) -> np.ndarray:
-    """Bradley-Terry weights from rows of good and bad features, by Newton's method.
+#: A function of features and whether each text is preferred, whose results for several blocks of texts add up.
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-    Each row of the larger side meets `opponents` rows of the other (all, if there are
-    fewer), dealt in turn so that every row takes part equally often.
-    """
-    fewer, most = sorted((len(good), len(bad)))
-    rounds = min(opponents, fewer)
-    rows = np.arange(most)
-    weights = np.zeros(good.shape[1])
+
+def _by_strength(weights: np.ndarray) -> Measure:
+    """Number of texts and sums of their features, for the other and the preferred texts, at each point."""
+
+    def measure(features: np.ndarray, preferred: np.ndarray) -> np.ndarray:
+        at = np.interp(features @ weights, _POINTS, np.arange(len(_POINTS)))
+        low = np.minimum(at.astype(int), len(_POINTS) - 2)
+        slots = np.concatenate([low, low + 1]) + np.tile(preferred * len(_POINTS), 2)
+        near = np.concatenate([1 - (at - low), at - low])
+        columns = [near, *(near * np.tile(column, 2) for column in features.T)]
+        return np.stack([np.bincount(slots, column, 2 * len(_POINTS)) for column in columns], axis=1)
+
+    return measure
+
+
+def _products(weights: np.ndarray, pull: np.ndarray) -> Measure:
+    """Sums of products of features, each text weighted by the `pull` of its side at its strength."""
+
+    def measure(features: np.ndarray, preferred: np.ndarray) -> np.ndarray:
+        strength = features @ weights
+        own = np.where(preferred, np.interp(strength, _POINTS, pull[1]), np.interp(strength, _POINTS, pull[0]))
+        return (features * own[:, None]).T @ features
+
+    return measure
+
+
+def _fit(total: Callable[[Measure, tuple[int, ...]], np.ndarray], size: int, ridge: float) -> np.ndarray:
+    """Bradley-Terry weights by Newton's method; `total` adds up a measure, of the given shape, over all texts."""
+    lost = 1 / (1 + np.exp(_POINTS[:, None] - _POINTS))  # a preferred text at the row's point, another at the column's
+    curve = lost * (1 - lost)
+    weights = np.zeros(size)
     for _ in range(25):
-        gradient, curvature = ridge * weights, ridge * np.eye(len(weights))
-        for shift in np.arange(rounds) * (fewer // rounds):
-            others = (rows + shift) % fewer
-            difference = good[others] - bad if len(good) == fewer else good - bad[others]
-            lost = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-            gradient = gradient - lost @ difference / (rounds * most)
-            curvature = curvature + (difference * (lost * (1 - lost))[:, None]).T @ difference / (rounds * most)
+        other, good = total(_by_strength(weights), (2 * len(_POINTS), size + 1)).reshape(2, len(_POINTS), size + 1)
+        pairs = other[:, 0].sum() * good[:, 0].sum()
+        gradient = ridge * weights - ((lost @ other[:, 0]) @ good[:, 1:] - (good[:, 0] @ lost) @ other[:, 1:]) / pairs
+        pull = np.stack([good[:, 0] @ curve, curve @ other[:, 0]]) / pairs
+        across = good[:, 1:].T @ curve @ other[:, 1:] / pairs
+        curvature = total(_products(weights, pull), (size, size)) - across - across.T + ridge * np.eye(size)
         change = np.linalg.solve(curvature, gradient)
         weights = weights - change
-        if np.abs(change).max() < 1e-8:
+        if np.abs(change).max() < 1e-7:
             break
     return weights
 
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, keys: list[str], text: str = "text", label: str = "quality", limit: int = 20_000) -> Ranking | None:
-    """Learns from up to `limit` labelled texts, chosen by a hash of their key; None without both labels.
+def fit_preferences(good: np.ndarray, bad: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Bradley-Terry weights from rows of good and bad features, each good row preferred to each bad one."""
+    features, preferred = np.vstack([bad, good]), np.arange(len(bad) + len(good)) >= len(bad)
+    return _fit(lambda measure, _: measure(features, preferred), features.shape[1], ridge)
+
+
+def learn_ranking(docs: DataFrame, labels: DataFrame, keys: list[str], text: str = "text", label: str = "quality", ridge: float = 1e-3) -> Ranking | None:
+    """Learns from all labelled texts; None without both labels.
 
     Rows without text or label are not learned from.
     """
-    picked = labels.where(F.col(label).isNotNull()).select(*keys, F.col(label).cast("double").alias("preferred")).orderBy(F.xxhash64(*keys), *keys).limit(limit)
-    sample = docs.select(*keys, F.col(text).alias("text")).where("text IS NOT NULL").join(F.broadcast(picked), keys).select("text", "preferred")
-    rows = _with_features(sample, "text").collect()
-    features = np.array([row["features"] for row in rows], float).reshape(-1, FEATURES)
-    preferred = np.array([row["preferred"] for row in rows]) == 1
-    if preferred.all() or not preferred.any():
+    known = labels.where(F.col(label).isNotNull()).select(*keys, (F.col(label) == 1).alias("preferred"))
+    texts = docs.select(*keys, F.col(text).alias("text")).where("text IS NOT NULL")
+    # Features are much smaller than texts, so they are what is joined and kept for the passes to come.
+    examples = _with_features(texts, "text").join(known, keys).select("features", "preferred")
+    examples = examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism).persist()
+    try:
+        return _learn(examples, ridge)
+    finally:
+        examples.unpersist()
+
+
+def _learn(examples: DataFrame, ridge: float) -> Ranking | None:
+    def moments(features: np.ndarray, preferred: np.ndarray) -> np.ndarray:
+        return np.stack([np.full(FEATURES, len(features)), np.full(FEATURES, preferred.sum()), features.sum(axis=0), (features**2).sum(axis=0)])
+
+    (n, *_), (good, *_), sums, squares = _total(examples, moments, (4, FEATURES))
+    if good in (0, n):
         return None
-    mean, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3)
-    model = Ranking(mean, spread, np.zeros(FEATURES), 0.0)
-    scaled = np.clip((features - mean) / spread, -8, 8)
-    order = np.lexsort((*features.T, preferred))  # pairs do not depend on the order in which Spark returns rows
-    scaled, preferred = scaled[order], preferred[order]
-    model.weights = fit_preferences(scaled[preferred], scaled[~preferred])
-    model.threshold = float(np.quantile(scaled @ model.weights, 1 - preferred.mean()))
+    mean = sums / n
+    model = Ranking(mean, np.maximum(np.sqrt(np.maximum(squares / n - mean**2, 0)), 1e-3), np.zeros(FEATURES), 0.0)
+
+    def total(measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
+        return _total(examples, lambda features, preferred: measure(model.scaled(features), preferred), shape)
+
+    # Spark adds up in any order; rounding takes away what that changes.
+    weights = _fit(total, FEATURES, ridge).round(8)
+    model.weights = weights
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for features, _ in _examples(batches):
+            yield pa.record_batch([pa.array(np.floor(model.strengths(features) * _STEPS).astype(np.int64))], names=["strength"])
+
+    bad, n = int(n - good), int(n)
+    found = kth_smallest(examples.mapInArrow(steps, "strength long"), [], "strength", {"below": (bad, n), "above": (bad + 1, n)}).first()
+    model.threshold = (found["below"] + (found["above"] - found["below"]) * (1 - bad / n)) / _STEPS
     return model
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        yield batch.column("features").flatten().to_numpy().reshape(-1, FEATURES), batch.column("preferred").to_numpy(zero_copy_only=False)
+
+
+def _total(examples: DataFrame, measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
+    """A measure summed over all examples."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for features, preferred in _examples(batches):
+            sums += measure(features, preferred)
+        at = np.flatnonzero(sums)
+        yield pa.record_batch([pa.array(at, pa.int32()), pa.array(sums.ravel()[at])], names=["at", "value"])
+
+    found = examples.mapInArrow(add, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(int(np.prod(shape)))
+    sums[found.column("at").to_numpy()] = found.column("value").to_numpy()
+    return sums.reshape(shape)
+
+
 def _with_features(rows: DataFrame, text: str) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -115,6 +115,26 @@ def test_preferences_are_learned():
         assert won.mean() > 0.9 and abs(weights[0]) > 5 * np.abs(weights[1:]).max()
 
 
+def test_preferences_compare_all_pairs():
+    rng = np.random.default_rng(4)
+    good, bad = rng.normal([0.7, 0, 0], 1, (300, 3)), rng.normal([-0.3, 0.5, 0], 1, (170, 3))
+    weights = preference_ranking.fit_preferences(good, bad)
+    difference = (good[:, None] - bad).reshape(-1, 3)
+    lost = 1 / (1 + np.exp(difference @ weights))
+    assert np.abs(1e-3 * weights - lost @ difference / len(difference)).max() < 1e-3
+
+
+def test_ranking_learns_from_every_label(spark):
+    # Made-up texts: among many plain ones, a few shouted ones are good, and only they tell what is preferred.
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "if(id % 1000 = 7, 'WHAT A FINE DAY', 'what a fine day') AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 1000 = 7) AS quality")
+    model = preference_ranking.learn_ranking(docs, labels, ["doc_id"])
+    capitals = 24 / 24_000 * np.sqrt(12 / 15)
+    assert np.isclose(model.mean[0], capitals, rtol=1e-9)
+    scored = preference_ranking.score_quality(docs, model, ["doc_id"]).where("score >= 0.7")
+    assert scored.selectExpr("count(*)", "count_if(doc_id % 1000 = 7)").first() == (24, 24)
+
+
 def test_quality_of_held_out_texts(spark, data_root):
     tables = data_root / "sf0.01"
     docs, labels = (spark.read.parquet(str(tables / f"{name}.parquet")) for name in ("documents", "labels"))
