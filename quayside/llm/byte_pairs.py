@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding of text columns with a published rank table.
 
-A pre-token is merged with a rank queue: the linked-list positions of its byte pairs lie in
+A short pre-token is merged by searching its pairs for the lowest rank again and again, a
+long one with a rank queue: the linked-list positions of its byte pairs lie in
 one bucket per merge rank, and a hierarchical bitmap of the filled buckets yields the next
 rank by find-first-set. A merge costs the same however long the pre-token is, so a megabyte
-without any space encodes about as fast per byte as ordinary words do.
+without any space takes little longer per byte than a short one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,14 @@ from quayside.llm.words import extended_schema, list_column
 
 #: Splits a text into pre-tokens; merges never cross them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens remembered per Python worker; the memory is emptied when full. Longer ones are not remembered.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 32
+#: Pre-tokens remembered per Python worker. Longer ones are not remembered.
+REMEMBERED, REMEMBERED_LENGTH = 150_000, 32
+#: Misses after which a full memory is emptied, as the texts have changed.
+MOST_MISSES = 10 * REMEMBERED
+#: Bytes up to which a pre-token is merged without the rank queue.
+SHORT = 48
+#: Stands for the rank of a pair that is no token.
+NEVER = 1 << 62
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -78,6 +86,7 @@ class BytePairEncoder(dict):
     """Encodes texts by a rank table; as a dict, it holds the ids of pre-tokens met before.
 
     Ids are kept as the bytes of an int32 array, so that a text's ids are one joined string.
+    A full memory keeps what it holds: frequent pre-tokens are met first, and most others hardly recur.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -86,16 +95,21 @@ class BytePairEncoder(dict):
         self.pattern = pattern
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values()) + 1)
+        self.misses = 0
 
     def __reduce__(self) -> tuple:
-        return _worker_encoder, (self.ranks, self.pattern)
+        return BytePairEncoder, (self.ranks, self.pattern)
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", self.merge(piece.encode())).tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
+            if len(self) < REMEMBERED:
+                self[piece] = ids
+            else:
+                self.misses += 1
+                if self.misses >= MOST_MISSES:
+                    self.clear()
+                    self.misses = 0
         return ids
 
     def merge(self, piece: bytes) -> list[int]:
@@ -104,6 +118,8 @@ class BytePairEncoder(dict):
         rank = rank_of(piece)
         if rank is not None:
             return [rank]
+        if len(piece) <= SHORT:
+            return self._merge_short(piece)
         queue, size = self.queue, len(piece)
         push, pop = queue.push, queue.pop
         after = list(range(1, size + 1))  # start of the next token
@@ -138,21 +154,23 @@ class BytePairEncoder(dict):
             i = after[i]
         return out
 
+    def _merge_short(self, piece: bytes) -> list[int]:
+        rank_of = self.ranks.get
+        edges = list(range(len(piece) + 1))
+        pairs = [rank_of(piece[i : i + 2], NEVER) for i in range(len(piece) - 1)]  # rank of the pair that starts at each edge
+        while pairs and (lowest := min(pairs)) != NEVER:
+            i = pairs.index(lowest)
+            del edges[i + 1], pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank_of(piece[edges[i] : edges[i + 2]], NEVER)
+            if i:
+                pairs[i - 1] = rank_of(piece[edges[i - 1] : edges[i + 1]], NEVER)
+        return [self.ranks[piece[a:b]] for a, b in pairwise(edges)]
+
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
-#: The encoder that this Python worker used last.
-_LAST: list[BytePairEncoder] = []
-
-
-def _worker_encoder(ranks: dict[bytes, int], pattern: str) -> BytePairEncoder:
-    """The encoder of a worker, which later jobs with the same ranks go on using, so that it holds only one."""
-    if not _LAST or _LAST[0].pattern != pattern or _LAST[0].ranks != ranks:
-        _LAST[:] = [BytePairEncoder(ranks, pattern)]
-    return _LAST[0]
-
-
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text: str = "text", pattern: str = SPLIT_PATTERN, check: bool = False) -> DataFrame:
     """The `keys` columns of every row and `token_ids`; a NULL or empty text has no ids.
 
@@ -161,7 +179,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keys: list[str], text
 
     The rank table must hold every single byte. It reaches the executors as one broadcast,
     whose size is that of the vocabulary. A Python worker keeps the encoder, and the
-    pre-tokens it remembers, from one task or job to the next.
+    pre-tokens it remembers, from one task of the job to the next, and no longer.
     """
     shared = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks, pattern))
 

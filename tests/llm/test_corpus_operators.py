@@ -1,9 +1,12 @@
 """The corpus operators against brute force, on texts made up for these tests."""
 
+import gc
 import itertools
 import math
+import pickle
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -188,6 +191,28 @@ def test_tokens_equal_the_published_encoder_and_decode(docs, texts):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_encoder_of_a_job_is_given_up():
+    ranks = byte_pairs.read_ranks(byte_pairs.tokenizer_file())
+    sent = pickle.loads(pickle.dumps(byte_pairs.BytePairEncoder(ranks)))
+    held = weakref.ref(sent)
+    del sent
+    gc.collect()
+    assert held() is None
+
+
+def test_encoder_with_a_full_memory(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 20)
+    monkeypatch.setattr(byte_pairs, "MOST_MISSES", 70)
+    ranks = byte_pairs.read_ranks(byte_pairs.tokenizer_file())
+    encoder = byte_pairs.BytePairEncoder(ranks)
+    published = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(6)
+    for length in [*range(1, 60), 47, 48, 49, 500]:
+        text = " ".join("".join(rng.choices("aeinrstüß", k=length)) for _ in range(4))
+        assert encoder.encode(text).tolist() == published.encode_ordinary(text)
+        assert len(encoder) <= 20
+
+
 def test_encoding_tells_whether_the_ids_decode(spark):
     ranks = byte_pairs.read_ranks(byte_pairs.tokenizer_file())
     rows = spark.createDataFrame([(1, "Zwei Wörter 🙂"), (2, None), (3, "")], "doc_id long, text string")
