@@ -317,15 +317,22 @@ def incremental_vs_full_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_watermark_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys that end up wrong or missing when run 2 extracts strictly after the watermark."""
-    normal = incremental_load_orders(spark, tables_dir)
-    wh = open_warehouse(spark, tables_dir, "strict")
-    two_runs(wh, spark, tables_dir, ORDERS_MAPPING, strict_after_watermark=True)
-    strict = wh.read_table("orders")
-    a = strict.where(F.col("source_id") == PARTNER).select(
+    """Keys that end up wrong or missing when run 2 extracts strictly after the watermark.
+
+    Both variants of run 2 start from what run 1 left, so run 1 is done once. The strict one
+    runs on a copy of the partner's rows, which are all that a load of this source reads or changes.
+    """
+    wh = open_warehouse(spark, tables_dir, "lookback")
+    src = feed(spark, tables_dir, ORDERS_MAPPING)
+    L.incremental_load(wh, src, ORDERS_MAPPING, PARTNER, run_time=RUN_1)
+    after_run_1 = {"orders": _partner_rows(wh, "orders")}
+    strict = Warehouse.create(spark, work_dir(spark, "strict"), after_run_1, wh.load_log(), wh.source_specs())
+    L.incremental_load(wh, src, ORDERS_MAPPING, PARTNER, run_time=RUN_2)
+    L.incremental_load(strict, src, ORDERS_MAPPING, PARTNER, run_time=RUN_2, strict_after_watermark=True)
+    a = _partner_rows(strict, "orders").select(
         "order_id", F.col("changed_at").alias("strict_changed_at"), F.col("rev").alias("strict_rev")
     )
-    b = normal.where(F.col("source_id") == PARTNER).select(
+    b = _partner_rows(wh, "orders").select(
         "order_id", F.col("changed_at").alias("lookback_changed_at"), F.col("rev").alias("lookback_rev")
     )
     joined = a.join(b, "order_id", "full")

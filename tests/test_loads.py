@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.plans import jobs
 from quayside.plans import loads as L
 from quayside.session import work_dir
 from quayside.sources.warehouse import Warehouse
@@ -194,3 +195,25 @@ def test_a_run_repeated_with_its_load_id_is_logged_once(spark):
     assert wh.load_log().where("load_id = 500").count() == 1
     assert wh.read_quarantine("orders").count() == 1
     assert partner(wh) == table
+
+
+def test_watermark_loss_shares_the_first_run(spark, tmp_path, monkeypatch):
+    wh = make_warehouse(spark)
+    feed = [
+        feed_row("1", D(2024, 6, 20)),
+        feed_row("2", D(2024, 6, 18), received=D(2024, 7, 5)),  # arrives after run 1, changed before its watermark
+        feed_row("3", D(2024, 8, 1)),
+    ]
+    tables = {"order_feed": spark.createDataFrame(feed, ORDER_FEED_SCHEMA), "wh_orders": wh.read_table("orders"), "load_log": wh.load_log(), "source_specs": wh.source_specs()}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    runs, load = [], L.incremental_load
+
+    def counted(*args, **options):
+        runs.append((options["run_time"], options.get("strict_after_watermark", False)))
+        return load(*args, **options)
+
+    monkeypatch.setattr(L, "incremental_load", counted)
+    lost = jobs.strict_watermark_loss(spark, str(tmp_path)).collect()
+    assert [tuple(row) for row in lost] == [(2, None, None, D(2024, 6, 18), 1)]
+    assert sorted(runs) == [(jobs.RUN_1, False), (jobs.RUN_2, False), (jobs.RUN_2, True)]
